@@ -1,0 +1,530 @@
+"""DuckDB SQL stating what each report returns, over the raw feeds as views.
+
+Each constant is an independent statement of a report's definition, written
+directly against the landed feeds (``raw_order_lines`` and so on) rather than
+through the Spark code, so a test can run both and compare. The constants
+share a few common table expressions: the calendar and the counted facts.
+"""
+
+# Calendar: every day 2019-01-01 to 2026-01-20 with its yyyyMMdd key.
+_CAL = """cal AS (
+  SELECT CAST(d AS DATE) AS full_date, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+         CAST(year(d) AS INTEGER) AS year, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+         CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2026-01-21', INTERVAL 1 DAY) t(d)
+)"""
+
+# Counted facts: the rows the funnel measures count (calendar filter applied by joining cal).
+_WEB = "web AS (SELECT * FROM raw_web_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL)"
+_LEADS = "leads AS (SELECT * FROM raw_lead_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL)"
+_LINES = (
+    "lines AS (SELECT * FROM raw_order_lines "
+    "WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND revenue > 0)"
+)
+
+# Daily all-status revenue, zero-filled over the calendar.
+_DAILY_REVENUE = f"""{_CAL}, {_LINES},
+o AS (SELECT date_key, sum(revenue) AS revenue FROM lines GROUP BY date_key),
+daily AS (SELECT cal.*, CAST(coalesce(o.revenue, 0) AS DECIMAL(22,2)) AS revenue FROM cal LEFT JOIN o USING (date_key))"""
+
+# First sighting of a dimension row: lowest batch_no, then line_no.
+_FIRST_CUSTOMER = """cust AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_no, line_no) AS rn
+    FROM raw_customers WHERE customer_id IS NOT NULL) WHERE rn = 1
+)"""
+
+DAILY_FUNNEL = f"""
+WITH {_CAL}, {_WEB}, {_LEADS}, {_LINES},
+s AS (SELECT date_key, count(DISTINCT session_id) AS sessions FROM web GROUP BY date_key),
+l AS (SELECT date_key, count(DISTINCT lead_id) AS leads FROM leads GROUP BY date_key),
+o AS (SELECT date_key, count(DISTINCT order_id) AS orders, sum(revenue) AS revenue FROM lines GROUP BY date_key)
+SELECT cal.full_date, cal.date_key, cal.year, cal.week_of_year,
+       CAST(coalesce(s.sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(l.leads, 0) AS BIGINT) AS leads,
+       CAST(coalesce(o.orders, 0) AS BIGINT) AS orders, CAST(coalesce(o.revenue, 0) AS DECIMAL(22,2)) AS revenue
+FROM cal LEFT JOIN s USING (date_key) LEFT JOIN l USING (date_key) LEFT JOIN o USING (date_key)
+"""
+
+RUNNING_REVENUE = f"""
+WITH {_DAILY_REVENUE}
+SELECT full_date, revenue,
+       CAST(sum(revenue) OVER (ORDER BY full_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(32,2)) AS running_revenue
+FROM daily
+"""
+
+WOW_REVENUE = f"""
+WITH {_DAILY_REVENUE},
+w AS (SELECT year, week_of_year, min(full_date) AS full_date, sum(revenue) AS revenue FROM daily GROUP BY 1, 2),
+p AS (SELECT year, week_of_year, full_date, revenue, lag(revenue) OVER (ORDER BY year, week_of_year) AS last_week FROM w)
+SELECT full_date, CAST(revenue AS DECIMAL(32,2)) AS revenue, CAST(last_week AS DECIMAL(32,2)) AS last_week,
+       CAST(coalesce(revenue - last_week, revenue) AS DECIMAL(33,2)) AS wow_difference
+FROM p
+"""
+
+WOW_REVENUE_ISO_WEEKS = f"""
+WITH {_DAILY_REVENUE},
+w AS (SELECT CAST(full_date - (isodow(full_date) - 1) * INTERVAL 1 DAY AS DATE) AS week_start, sum(revenue) AS revenue
+      FROM daily GROUP BY 1),
+p AS (SELECT week_start, revenue, lag(revenue) OVER (ORDER BY week_start) AS last_week FROM w)
+SELECT week_start, CAST(revenue AS DECIMAL(32,2)) AS revenue, CAST(last_week AS DECIMAL(32,2)) AS last_week,
+       CAST(coalesce(revenue - last_week, revenue) AS DECIMAL(33,2)) AS wow_difference
+FROM p
+"""
+
+YOY_DAILY_REVENUE = f"""
+WITH {_DAILY_REVENUE},
+p AS (SELECT full_date, revenue,
+             lag(revenue) OVER (PARTITION BY month(full_date), day(full_date) ORDER BY year(full_date)) AS last_year
+      FROM daily)
+SELECT full_date, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(last_year AS DECIMAL(22,2)) AS last_year,
+       CAST(coalesce(revenue - last_year, revenue) AS DECIMAL(23,2)) AS yoy_difference
+FROM p
+"""
+
+YOY_ON_DATE = f"SELECT * FROM ({YOY_DAILY_REVENUE}) WHERE full_date = DATE '2024-02-29'"
+
+YOY_TWO_DATES = f"""
+WITH y AS ({YOY_DAILY_REVENUE}),
+a AS (SELECT * FROM y WHERE full_date = DATE '2024-11-29'),
+b AS (SELECT * FROM y WHERE full_date = DATE '2023-11-24')
+SELECT a.full_date AS first_date, b.full_date AS second_date, a.revenue AS first_revenue, b.revenue AS second_revenue,
+       a.yoy_difference AS first_yoy_difference, b.yoy_difference AS second_yoy_difference,
+       CAST(a.revenue - b.revenue AS DECIMAL(23,2)) AS revenue_gap,
+       CAST(a.yoy_difference - b.yoy_difference AS DECIMAL(24,2)) AS difference_gap
+FROM a CROSS JOIN b
+"""
+
+_YOY_BY_YEAR = f"""
+SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(sum(revenue) AS DECIMAL(32,2)) AS revenue,
+       CAST(sum(last_year) AS DECIMAL(32,2)) AS last_year, CAST(sum(yoy_difference) AS DECIMAL(33,2)) AS yoy_difference
+FROM ({YOY_DAILY_REVENUE}) y
+"""
+
+YOY_FOR_YEAR = _YOY_BY_YEAR + " WHERE year(full_date) = 2024 GROUP BY 1"
+YOY_TWO_YEARS = _YOY_BY_YEAR + " WHERE year(full_date) IN (2023, 2025) GROUP BY 1"
+
+_WEEK_INPUTS = f"""{_CAL}, {_LEADS}, {_LINES},
+l AS (SELECT date_key, count(DISTINCT lead_id) AS leads FROM leads GROUP BY date_key),
+o AS (SELECT date_key, count(DISTINCT order_id) AS orders, sum(revenue) AS revenue FROM lines GROUP BY date_key),
+daily AS (SELECT cal.full_date, coalesce(l.leads, 0) AS leads, coalesce(o.orders, 0) AS orders,
+                 coalesce(o.revenue, 0) AS revenue
+          FROM cal LEFT JOIN l USING (date_key) LEFT JOIN o USING (date_key))"""
+
+
+def _same_week(cs: str, ps: str) -> str:
+    return f"""
+WITH {_WEEK_INPUTS},
+r AS (SELECT DATE '{cs}' AS cs, DATE '{cs}' + 6 AS ce, DATE '{ps}' AS ps, DATE '{ps}' + 6 AS pe),
+t AS (SELECT r.cs, r.ce, r.ps, r.pe,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.cs AND r.ce THEN leads END), 0) AS BIGINT) AS leads,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.cs AND r.ce THEN orders END), 0) AS BIGINT) AS orders,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.cs AND r.ce THEN revenue END), 0) AS DECIMAL(32,2)) AS revenue,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.ps AND r.pe THEN leads END), 0) AS BIGINT) AS prior_leads,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.ps AND r.pe THEN orders END), 0) AS BIGINT) AS prior_orders,
+        CAST(coalesce(sum(CASE WHEN full_date BETWEEN r.ps AND r.pe THEN revenue END), 0) AS DECIMAL(32,2))
+          AS prior_revenue
+      FROM r LEFT JOIN daily ON true GROUP BY r.cs, r.ce, r.ps, r.pe)
+SELECT cs AS current_start, ce AS current_end, ps AS prior_start, pe AS prior_end,
+       leads, orders, revenue, prior_leads, prior_orders, prior_revenue,
+       leads - prior_leads AS leads_diff, orders - prior_orders AS orders_diff,
+       CAST(revenue - prior_revenue AS DECIMAL(33,2)) AS revenue_diff
+FROM t
+"""
+
+
+# 2024-11-27 is a Wednesday: its week starts Monday 2024-11-25; 365 days earlier is 2023-11-28,
+# and the Monday 364 days before 2024-11-25 is 2023-11-27.
+SAME_WEEK_LAST_YEAR = _same_week("2024-11-25", "2023-11-28")
+SAME_WEEK_LAST_YEAR_ALIGNED = _same_week("2024-11-25", "2023-11-27")
+
+REVENUE_ON_DATE = f"WITH {_DAILY_REVENUE} SELECT full_date, revenue FROM daily WHERE full_date = DATE '2024-11-29'"
+
+ORDERS_ON_DATE = f"""
+WITH {_CAL}, {_LINES},
+o AS (SELECT date_key, count(DISTINCT order_id) AS orders FROM lines GROUP BY date_key)
+SELECT cal.full_date, CAST(coalesce(o.orders, 0) AS BIGINT) AS orders
+FROM cal LEFT JOIN o USING (date_key) WHERE cal.full_date = DATE '2024-11-29'
+"""
+
+RUNNING_REVENUE_ON_DATE = (
+    f"SELECT full_date, running_revenue FROM ({RUNNING_REVENUE}) WHERE full_date = DATE '2024-11-29'"
+)
+LATEST_RUNNING_REVENUE = (
+    f"SELECT full_date, running_revenue FROM ({RUNNING_REVENUE}) ORDER BY full_date DESC LIMIT 1"
+)
+LATEST_WOW = f"SELECT * FROM ({WOW_REVENUE}) ORDER BY full_date DESC LIMIT 1"
+LATEST_YOY = f"SELECT * FROM ({YOY_DAILY_REVENUE}) ORDER BY full_date DESC LIMIT 1"
+
+# 2024-12-31 lies in calendar year 2024 and ISO week 1.
+WOW_FOR_DATE = f"""
+WITH {_DAILY_REVENUE},
+w AS (SELECT year, week_of_year, min(full_date) AS full_date, sum(revenue) AS revenue FROM daily GROUP BY 1, 2),
+p AS (SELECT year, week_of_year, full_date, revenue, lag(revenue) OVER (ORDER BY year, week_of_year) AS last_week FROM w)
+SELECT full_date, CAST(revenue AS DECIMAL(32,2)) AS revenue, CAST(last_week AS DECIMAL(32,2)) AS last_week,
+       CAST(coalesce(revenue - last_week, revenue) AS DECIMAL(33,2)) AS wow_difference
+FROM p WHERE year = 2024 AND week_of_year = 1
+"""
+
+TOTAL_REVENUE = f"""
+WITH {_DAILY_REVENUE}
+SELECT CAST(sum(revenue) AS DECIMAL(32,2)) AS revenue, max(full_date) AS snapshot FROM daily
+"""
+
+REVENUE_FOR_YEAR = f"""
+WITH {_DAILY_REVENUE}
+SELECT year, CAST(sum(revenue) AS DECIMAL(32,2)) AS revenue FROM daily WHERE year = 2024 GROUP BY year
+"""
+
+DAILY_COMPLETED_REVENUE = f"""
+WITH {_CAL}, {_LINES}
+SELECT cal.full_date, cal.year, CAST(sum(revenue) AS DECIMAL(22,2)) AS daily_revenue
+FROM lines JOIN cal USING (date_key) WHERE order_status = 'completed'
+GROUP BY cal.full_date, cal.year
+"""
+
+WEEKLY_COMPLETED_REVENUE = f"""
+WITH {_CAL}, {_LINES}
+SELECT cal.year, cal.week_of_year, min(cal.full_date) AS week_start_date,
+       CAST(sum(revenue) AS DECIMAL(22,2)) AS weekly_revenue
+FROM lines JOIN cal USING (date_key) WHERE order_status = 'completed'
+GROUP BY cal.year, cal.week_of_year
+"""
+
+YTD_REVENUE = f"""
+SELECT full_date, year, daily_revenue,
+       CAST(sum(daily_revenue) OVER (PARTITION BY year ORDER BY full_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(32,2)) AS running_total_revenue
+FROM ({DAILY_COMPLETED_REVENUE}) d
+"""
+
+# Percentages round half away from zero: computed on integer cents to avoid binary ties.
+YOY_WEEKLY_REVENUE = f"""
+WITH w AS ({WEEKLY_COMPLETED_REVENUE}),
+p AS (SELECT *, lag(weekly_revenue) OVER (PARTITION BY week_of_year ORDER BY year) AS prior FROM w)
+SELECT year, week_of_year, week_start_date, weekly_revenue,
+       CAST(prior AS DECIMAL(22,2)) AS prior_year_same_week_revenue,
+       CAST(weekly_revenue - prior AS DECIMAL(23,2)) AS yoy_delta,
+       CASE WHEN prior IS NULL OR prior = 0 THEN NULL
+            ELSE round(CAST(weekly_revenue - prior AS DECIMAL(38,6)) * 100 / CAST(prior AS DECIMAL(38,6)), 1)::DOUBLE
+       END AS yoy_pct_change
+FROM p
+"""
+
+CLEAN_CUSTOMERS = """
+SELECT customer_id, trim(customer_name, ' ') AS customer_name, trim(segment, ' ') AS segment,
+       trim(region, ' ') AS region, signup_date, batch_no, line_no
+FROM raw_customers
+"""
+
+CLEAN_CHANNELS = """
+SELECT trim(channel_name, ' ') AS channel_name, trim(channel_category, ' ') AS channel_category, batch_no, line_no
+FROM raw_channels
+"""
+
+CLEAN_PRODUCTS = """
+SELECT product_id, trim(product_name, ' ') AS product_name, trim(category, ' ') AS category, unit_price,
+       batch_no, line_no
+FROM raw_products WHERE unit_price > 0
+"""
+
+CLEAN_WEB_EVENTS = "SELECT * FROM raw_web_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL"
+CLEAN_LEAD_EVENTS = "SELECT * FROM raw_lead_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL"
+CLEAN_ORDERS = (
+    "SELECT * FROM raw_order_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND revenue > 0"
+)
+
+_EVENT_DATE = """CASE WHEN length(CAST(date_key AS VARCHAR)) = 8
+     THEN CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) END"""
+
+DERIVE_EVENT_DATE = f"SELECT *, {_EVENT_DATE} AS event_date FROM raw_web_events"
+
+LINE_REVENUE = """
+SELECT order_id, quantity, unit_price, revenue, CAST(quantity * unit_price AS DECIMAL(12,2)) AS line_revenue
+FROM raw_order_lines
+"""
+
+ORDER_LINES_ON_DAY = f"SELECT *, {_EVENT_DATE} AS event_date FROM raw_order_lines WHERE date_key = 20241129"
+
+FACT_WITH_CALENDAR = f"""
+WITH {_CAL}
+SELECT o.order_id, o.date_key, o.customer_id, o.channel_name, o.product_id, o.quantity, o.revenue, o.order_status,
+       cal.full_date, cal.year, cal.quarter, cal.month, cal.week_of_year
+FROM raw_order_lines o JOIN cal USING (date_key)
+"""
+
+DAILY_SESSIONS = (
+    f"WITH {_WEB} SELECT date_key, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions FROM web GROUP BY date_key"
+)
+DAILY_LEADS = (
+    f"WITH {_LEADS} SELECT date_key, CAST(count(DISTINCT lead_id) AS BIGINT) AS leads FROM leads GROUP BY date_key"
+)
+DAILY_ORDERS = f"""
+WITH {_LINES}
+SELECT date_key, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue
+FROM lines GROUP BY date_key
+"""
+
+ORDER_HEADERS = f"""
+WITH {_LINES}
+SELECT order_id, date_key, customer_id, channel_name, CAST(sum(revenue) AS DECIMAL(22,2)) AS order_total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_items, max(order_status COLLATE "binary") AS order_status
+FROM lines GROUP BY order_id, date_key, customer_id, channel_name
+"""
+
+STAGE_EVENTS = f"""
+WITH {_WEB}, {_LEADS}, {_LINES}
+SELECT date_key, customer_id, 'web_visit' AS stage FROM web
+UNION ALL SELECT date_key, customer_id, 'lead_created' FROM leads WHERE lead_status = 'created'
+UNION ALL SELECT date_key, customer_id, 'opportunity' FROM leads WHERE lead_status = 'opportunity'
+UNION ALL SELECT date_key, customer_id, 'order' FROM lines WHERE order_status = 'completed'
+"""
+
+WEEKLY_STAGE_COUNTS = f"""
+WITH {_CAL}, st AS ({STAGE_EVENTS})
+SELECT cal.year, cal.week_of_year, st.stage, min(cal.full_date) AS week_start_date,
+       CAST(count(DISTINCT st.customer_id) AS BIGINT) AS distinct_customers
+FROM st JOIN cal USING (date_key)
+GROUP BY cal.year, cal.week_of_year, st.stage
+"""
+
+WEEKLY_STAGE_PIVOT = f"""
+SELECT year, week_of_year, week_start_date,
+       CAST(max(CASE WHEN stage = 'web_visit' THEN distinct_customers END) AS BIGINT) AS web_visits,
+       CAST(max(CASE WHEN stage = 'lead_created' THEN distinct_customers END) AS BIGINT) AS leads,
+       CAST(max(CASE WHEN stage = 'opportunity' THEN distinct_customers END) AS BIGINT) AS opportunities,
+       CAST(max(CASE WHEN stage = 'order' THEN distinct_customers END) AS BIGINT) AS order_count
+FROM ({WEEKLY_STAGE_COUNTS}) c
+GROUP BY year, week_of_year, week_start_date
+"""
+
+
+def _pct(num: str, den: str) -> str:
+    return (
+        f"CASE WHEN {den} IS NULL OR {den} = 0 OR {num} IS NULL THEN NULL "
+        f"ELSE round(CAST({num} AS DECIMAL(38,6)) * 100 / CAST({den} AS DECIMAL(38,6)), 1)::DOUBLE END"
+    )
+
+
+_CONVERSION_COLUMNS = f"""year, week_of_year, week_start_date, web_visits, leads, opportunities, order_count,
+       {_pct('leads', 'web_visits')} AS visit_to_lead_pct,
+       {_pct('opportunities', 'leads')} AS lead_to_opportunity_pct,
+       {_pct('order_count', 'opportunities')} AS opportunity_to_order_pct"""
+
+WEEKLY_CONVERSION = f"SELECT {_CONVERSION_COLUMNS} FROM ({WEEKLY_STAGE_PIVOT}) p"
+
+WEEKLY_CONVERSION_MERGED_WEEKS = f"""
+SELECT {_CONVERSION_COLUMNS} FROM (
+  SELECT year, week_of_year, min(week_start_date) AS week_start_date,
+         CAST(max(CASE WHEN stage = 'web_visit' THEN distinct_customers END) AS BIGINT) AS web_visits,
+         CAST(max(CASE WHEN stage = 'lead_created' THEN distinct_customers END) AS BIGINT) AS leads,
+         CAST(max(CASE WHEN stage = 'opportunity' THEN distinct_customers END) AS BIGINT) AS opportunities,
+         CAST(max(CASE WHEN stage = 'order' THEN distinct_customers END) AS BIGINT) AS order_count
+  FROM ({WEEKLY_STAGE_COUNTS}) c GROUP BY year, week_of_year) p
+"""
+
+WOW_STAGE_COUNTS = f"""
+WITH c AS ({WEEKLY_STAGE_COUNTS}),
+p AS (SELECT *, lag(distinct_customers) OVER (PARTITION BY stage ORDER BY year, week_of_year) AS prior FROM c)
+SELECT year, week_of_year, stage, week_start_date, distinct_customers,
+       CAST(prior AS BIGINT) AS prior_week_customers, CAST(distinct_customers - prior AS BIGINT) AS wow_delta,
+       {_pct('(distinct_customers - prior)', 'prior')} AS wow_pct_change
+FROM p
+"""
+
+WOW_STAGE_COUNTS_GAP_FILLED = f"""
+WITH {_CAL}, c AS ({WEEKLY_STAGE_COUNTS}),
+weeks AS (SELECT DISTINCT year, week_of_year FROM cal),
+stages AS (SELECT * FROM (VALUES ('web_visit'), ('lead_created'), ('opportunity'), ('order')) s(stage)),
+g AS (SELECT w.year, w.week_of_year, s.stage, CAST(coalesce(c.distinct_customers, 0) AS BIGINT) AS distinct_customers
+      FROM weeks w CROSS JOIN stages s
+      LEFT JOIN c ON c.year = w.year AND c.week_of_year = w.week_of_year AND c.stage = s.stage),
+p AS (SELECT *, lag(distinct_customers) OVER (PARTITION BY stage ORDER BY year, week_of_year) AS prior FROM g)
+SELECT year, week_of_year, stage, distinct_customers, CAST(prior AS BIGINT) AS prior_week_customers,
+       CAST(distinct_customers - prior AS BIGINT) AS wow_delta,
+       {_pct('(distinct_customers - prior)', 'prior')} AS wow_pct_change
+FROM p
+"""
+
+FUNNEL_KPIS = f"""
+WITH {_CAL}, {_WEB}, {_LEADS}, {_LINES},
+w AS (SELECT count(DISTINCT session_id) AS sessions FROM web JOIN cal USING (date_key)),
+l AS (SELECT count(DISTINCT lead_id) AS leads FROM leads JOIN cal USING (date_key)),
+o AS (SELECT count(DISTINCT order_id) AS orders, sum(revenue) AS revenue FROM lines JOIN cal USING (date_key))
+SELECT CAST(sessions AS BIGINT) AS sessions, CAST(leads AS BIGINT) AS leads, CAST(orders AS BIGINT) AS orders,
+       CAST(coalesce(revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       CASE WHEN sessions = 0 THEN NULL ELSE orders::DOUBLE / sessions END AS conversion_rate
+FROM w, l, o
+"""
+
+FUNNEL_PROGRESSION = f"""
+WITH {_CAL}, {_WEB}, {_LEADS}, {_LINES},
+n AS (
+  SELECT 1 AS step, 'visits' AS stage, count(DISTINCT session_id) AS c FROM web JOIN cal USING (date_key)
+  UNION ALL SELECT 2, 'leads', count(DISTINCT lead_id) FROM leads JOIN cal USING (date_key)
+  UNION ALL SELECT 3, 'opportunities', count(DISTINCT lead_id) FROM leads JOIN cal USING (date_key)
+            WHERE lead_status = 'opportunity'
+  UNION ALL SELECT 4, 'orders', count(DISTINCT order_id) FROM lines JOIN cal USING (date_key))
+SELECT CAST(step AS INTEGER) AS step, stage, CAST(c AS BIGINT) AS count,
+       CASE WHEN lag(c) OVER (ORDER BY step) = 0 THEN NULL ELSE 100.0 * c / lag(c) OVER (ORDER BY step) END::DOUBLE
+         AS pct_of_previous,
+       CASE WHEN first_value(c) OVER (ORDER BY step) = 0 THEN NULL
+            ELSE 100.0 * c / first_value(c) OVER (ORDER BY step) END::DOUBLE AS pct_of_first
+FROM n
+"""
+
+RUNNING_REVENUE_VS_LAST_YEAR = f"""
+WITH {_DAILY_REVENUE},
+y AS (SELECT full_date, sum(revenue) OVER (PARTITION BY year ORDER BY full_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd FROM daily)
+SELECT c.full_date, CAST(c.ytd AS DECIMAL(32,2)) AS running_revenue, CAST(p.ytd AS DECIMAL(32,2)) AS last_year_running
+FROM y c LEFT JOIN y p ON p.full_date = CAST(c.full_date - INTERVAL 1 YEAR AS DATE)
+WHERE year(c.full_date) = 2024
+"""
+
+REVENUE_YOY_GROWTH = f"""
+WITH {_DAILY_REVENUE},
+y AS (SELECT year, sum(revenue) AS revenue FROM daily GROUP BY year),
+p AS (SELECT year, revenue, lag(revenue) OVER (ORDER BY year) AS last_year FROM y)
+SELECT year, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(last_year AS DECIMAL(22,2)) AS last_year,
+       CAST(revenue - last_year AS DECIMAL(23,2)) AS change,
+       CASE WHEN last_year IS NULL OR last_year = 0 THEN NULL
+            ELSE 100.0 * CAST(revenue - last_year AS DOUBLE) / CAST(last_year AS DOUBLE) END AS growth_pct
+FROM p
+"""
+
+MONTHLY_REVENUE_COMPARISON = f"""
+WITH {_DAILY_REVENUE},
+m AS (SELECT year, month, sum(revenue) AS revenue FROM daily GROUP BY year, month)
+SELECT c.year, c.month, CAST(c.revenue AS DECIMAL(22,2)) AS revenue, CAST(p.revenue AS DECIMAL(22,2)) AS last_year,
+       CAST(c.revenue - p.revenue AS DECIMAL(23,2)) AS change
+FROM m c LEFT JOIN m p ON p.year = c.year - 1 AND p.month = c.month
+"""
+
+_DIM_FACTS = f"""{_CAL}, {_WEB}, {_LEADS}, {_LINES},
+cw AS (SELECT web.* FROM web JOIN cal USING (date_key)),
+cl AS (SELECT leads.* FROM leads JOIN cal USING (date_key)),
+co AS (SELECT lines.* FROM lines JOIN cal USING (date_key))"""
+
+CUSTOMER_FUNNEL = f"""
+WITH {_DIM_FACTS}, {_FIRST_CUSTOMER},
+s AS (SELECT customer_id, count(DISTINCT session_id) AS n FROM cw GROUP BY 1),
+l AS (SELECT customer_id, count(DISTINCT lead_id) AS n FROM cl GROUP BY 1),
+o AS (SELECT customer_id, count(DISTINCT order_id) AS n, sum(revenue) AS r FROM co GROUP BY 1)
+SELECT c.customer_id, trim(c.customer_name, ' ') AS customer_name, trim(c.segment, ' ') AS segment,
+       trim(c.region, ' ') AS region, c.signup_date,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS website_sessions, CAST(coalesce(l.n, 0) AS BIGINT) AS total_leads,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS total_orders, CAST(coalesce(o.r, 0) AS DECIMAL(22,2)) AS total_revenue
+FROM cust c LEFT JOIN s USING (customer_id) LEFT JOIN l USING (customer_id) LEFT JOIN o USING (customer_id)
+"""
+
+TOP_CUSTOMERS = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, customer_id COLLATE "binary") AS INTEGER) AS rank,
+       customer_id, customer_name, segment, region, website_sessions, total_leads, total_orders, total_revenue
+FROM ({CUSTOMER_FUNNEL}) f
+ORDER BY total_revenue DESC, customer_id COLLATE "binary" LIMIT 10
+"""
+
+CHANNEL_PERFORMANCE = f"""
+WITH {_DIM_FACTS},
+ch AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_name ORDER BY batch_no, line_no) AS rn FROM raw_channels) WHERE rn = 1),
+s AS (SELECT channel_name, count(DISTINCT session_id) AS n FROM cw GROUP BY 1),
+l AS (SELECT channel_name, count(DISTINCT lead_id) AS n FROM cl GROUP BY 1),
+o AS (SELECT channel_name, count(DISTINCT order_id) AS n, sum(revenue) AS r FROM co GROUP BY 1)
+SELECT ch.channel_name, trim(ch.channel_category, ' ') AS channel_category,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS sessions, CAST(coalesce(l.n, 0) AS BIGINT) AS leads,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS orders, CAST(coalesce(o.r, 0) AS DECIMAL(22,2)) AS revenue
+FROM ch LEFT JOIN s USING (channel_name) LEFT JOIN l USING (channel_name) LEFT JOIN o USING (channel_name)
+"""
+
+PRODUCT_SALES = f"""
+WITH {_CAL}, {_LINES},
+p AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY batch_no, line_no) AS rn
+  FROM raw_products WHERE product_id IS NOT NULL) WHERE rn = 1 AND unit_price > 0),
+o AS (SELECT product_id, sum(quantity) AS u, count(DISTINCT order_id) AS n, sum(revenue) AS r
+      FROM lines JOIN cal USING (date_key) GROUP BY 1)
+SELECT p.product_id, trim(p.product_name, ' ') AS product_name, trim(p.category, ' ') AS category,
+       CAST(coalesce(o.u, 0) AS BIGINT) AS units_sold, CAST(coalesce(o.n, 0) AS BIGINT) AS orders,
+       CAST(coalesce(o.r, 0) AS DECIMAL(22,2)) AS revenue
+FROM p LEFT JOIN o USING (product_id)
+"""
+
+TOP_PRODUCTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id COLLATE "binary") AS INTEGER) AS rank, *
+FROM ({PRODUCT_SALES}) s
+ORDER BY revenue DESC, product_id COLLATE "binary" LIMIT 10
+"""
+
+REVENUE_BY_REGION = f"""
+WITH {_CAL}, {_LINES}, {_FIRST_CUSTOMER},
+r AS (SELECT trim(c.region, ' ') AS region, sum(l.revenue) AS revenue
+      FROM lines l JOIN cal USING (date_key) JOIN cust c USING (customer_id) GROUP BY 1)
+SELECT region, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS share
+FROM r
+"""
+
+SIGNUP_COHORT_ACTIVITY = f"""
+WITH {_CAL}, {_WEB}, {_FIRST_CUSTOMER},
+c AS (SELECT customer_id, date_trunc('month', signup_date) AS cohort_month FROM cust WHERE signup_date IS NOT NULL),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (SELECT DISTINCT web.customer_id, date_trunc('month', cal.full_date) AS activity_month
+      FROM web JOIN cal USING (date_key)),
+j AS (SELECT c.cohort_month, a.activity_month, count(*) AS active_customers
+      FROM a JOIN c USING (customer_id) WHERE a.activity_month >= c.cohort_month GROUP BY 1, 2)
+SELECT CAST(j.cohort_month AS DATE) AS cohort_month, CAST(j.activity_month AS DATE) AS activity_month,
+       CAST(date_diff('month', j.cohort_month, j.activity_month) AS INTEGER) AS months_since,
+       CAST(sz.cohort_size AS BIGINT) AS cohort_size, CAST(j.active_customers AS BIGINT) AS active_customers
+FROM j JOIN sz USING (cohort_month)
+"""
+
+SLICE_STAR = f"""
+WITH {_DIM_FACTS}, {_FIRST_CUSTOMER},
+eu AS (SELECT customer_id FROM cust WHERE trim(region, ' ') = 'Europe'),
+f AS (
+  SELECT 'web' AS fact, date_key, customer_id, channel_name, session_id AS item_id,
+         CAST(NULL AS VARCHAR) AS product_id, CAST(NULL AS DECIMAL(12,2)) AS revenue FROM cw
+  UNION ALL SELECT 'lead', date_key, customer_id, channel_name, lead_id, NULL, NULL FROM cl
+  UNION ALL SELECT 'order', date_key, customer_id, channel_name, order_id, product_id, revenue FROM co)
+SELECT f.* FROM f
+WHERE f.date_key BETWEEN 20240101 AND 20241231 AND f.channel_name = 'Search Ads'
+  AND f.customer_id IN (SELECT customer_id FROM eu)
+"""
+
+METRIC_REQUESTS = f"""
+WITH {_DAILY_REVENUE},
+rr AS (SELECT full_date, sum(revenue) OVER (ORDER BY full_date) AS running_revenue FROM daily),
+w0 AS (SELECT year, week_of_year, min(full_date) AS full_date, sum(revenue) AS revenue FROM daily GROUP BY 1, 2),
+w AS (SELECT *, lag(revenue) OVER (ORDER BY year, week_of_year) AS last_week FROM w0),
+y0 AS (SELECT full_date, revenue,
+              lag(revenue) OVER (PARTITION BY month(full_date), day(full_date) ORDER BY year(full_date)) AS last_year
+       FROM daily),
+yy AS (SELECT year(full_date) AS year, sum(revenue) AS revenue, sum(last_year) AS last_year,
+              sum(coalesce(revenue - last_year, revenue)) AS diff FROM y0 GROUP BY 1),
+q AS (SELECT request_id,
+        CASE WHEN m IS NULL OR m = '' OR m IN ('running_total', 'running-total', 'running') THEN 'running_total'
+             WHEN m IN ('wow', 'week_over_week', 'week-over-week') THEN 'wow'
+             WHEN m IN ('yoy', 'year_over_year', 'year-over-year') THEN 'yoy'
+             ELSE 'unsupported' END AS metric,
+        coalesce(ask_date, DATE '2024-01-15') AS d, ask_year
+      FROM (SELECT *, lower(trim(metric, ' ' || chr(9))) AS m FROM metric_asks) a)
+SELECT q.request_id, q.metric,
+  CASE WHEN q.metric = 'running_total' THEN rr.full_date WHEN q.metric = 'wow' THEN w.full_date
+       WHEN q.metric = 'yoy' AND q.ask_year IS NULL THEN y0.full_date END AS full_date,
+  CASE WHEN q.metric = 'yoy' AND q.ask_year IS NOT NULL THEN CAST(yy.year AS INTEGER) END AS year,
+  CAST(CASE WHEN q.metric = 'wow' THEN w.revenue WHEN q.metric = 'yoy' AND q.ask_year IS NOT NULL THEN yy.revenue
+            WHEN q.metric = 'yoy' THEN y0.revenue END AS DECIMAL(32,2)) AS revenue,
+  CAST(CASE WHEN q.metric = 'wow' THEN w.last_week WHEN q.metric = 'yoy' AND q.ask_year IS NOT NULL THEN yy.last_year
+            WHEN q.metric = 'yoy' THEN y0.last_year END AS DECIMAL(32,2)) AS prior,
+  CAST(CASE WHEN q.metric = 'wow' THEN coalesce(w.revenue - w.last_week, w.revenue)
+            WHEN q.metric = 'yoy' AND q.ask_year IS NOT NULL THEN yy.diff
+            WHEN q.metric = 'yoy' THEN coalesce(y0.revenue - y0.last_year, y0.revenue) END AS DECIMAL(33,2)) AS difference,
+  CAST(CASE WHEN q.metric = 'running_total' THEN rr.running_revenue END AS DECIMAL(32,2)) AS running_revenue
+FROM q
+LEFT JOIN rr ON rr.full_date = q.d
+LEFT JOIN w ON w.year = year(q.d) AND w.week_of_year = weekofyear(q.d)
+LEFT JOIN y0 ON y0.full_date = q.d
+LEFT JOIN yy ON yy.year = q.ask_year
+"""
