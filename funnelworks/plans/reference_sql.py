@@ -528,3 +528,206 @@ LEFT JOIN w ON w.year = year(q.d) AND w.week_of_year = weekofyear(q.d)
 LEFT JOIN y0 ON y0.full_date = q.d
 LEFT JOIN yy ON yy.year = q.ask_year
 """
+
+# --- quality checks -----------------------------------------------------------------------
+
+_REQUIRED = {
+    "raw_channels": ["channel_name", "channel_category"],
+    "raw_customers": ["customer_id", "customer_name", "segment", "region", "signup_date"],
+    "raw_products": ["product_id", "product_name", "category", "unit_price"],
+    "raw_web_events": ["date_key", "customer_id", "channel_name", "event_timestamp", "session_id"],
+    "raw_lead_events": ["lead_id", "date_key", "customer_id", "channel_name", "event_timestamp", "lead_status"],
+    "raw_order_lines": ["order_id", "date_key", "customer_id", "channel_name", "product_id", "quantity",
+                        "unit_price", "revenue", "order_status"],
+}
+
+CHECK_NOT_NULL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations "
+    f"FROM {t}"
+    for t, cols in _REQUIRED.items()
+    for c in cols
+)
+
+_LENGTHS = {"customer_id": 20, "product_id": 20, "lead_id": 20, "order_id": 20, "segment": 20,
+            "channel_category": 20, "customer_name": 120, "product_name": 120, "region": 50, "category": 50,
+            "channel_name": 50, "session_id": 40, "page_url": 200}
+_COLUMNS = {
+    "raw_channels": ["channel_name", "channel_category"],
+    "raw_customers": ["customer_id", "customer_name", "segment", "region"],
+    "raw_products": ["product_id", "product_name", "category"],
+    "raw_web_events": ["customer_id", "channel_name", "session_id", "page_url"],
+    "raw_lead_events": ["lead_id", "customer_id", "channel_name", "lead_status"],
+    "raw_order_lines": ["order_id", "customer_id", "channel_name", "product_id", "quantity", "order_status"],
+}
+
+
+def _domain_rules(table: str) -> list[tuple[str, str]]:
+    cols = _COLUMNS[table]
+    rules = []
+    if "lead_status" in cols:
+        rules.append(("lead_status_domain", "lead_status NOT IN ('created', 'qualified', 'opportunity')"))
+    if "order_status" in cols:
+        rules.append(("order_status_domain", "order_status NOT IN ('completed', 'cancelled', 'refunded')"))
+    if "quantity" in cols:
+        rules.append(("quantity_positive", "quantity <= 0"))
+    for c, n in _LENGTHS.items():
+        if c in cols:
+            rules.append((f"{c}_length", f"length({c}) > {n}"))
+    return rules
+
+
+CHECK_DOMAINS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{name}' AS rule, CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS violations "
+    f"FROM {t}"
+    for t in _COLUMNS
+    for name, test in _domain_rules(t)
+)
+
+CHECK_UNIQUE = """
+SELECT 'raw_customers' AS table_name, customer_id AS key_value, CAST(count(*) AS BIGINT) AS copies
+FROM raw_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_channels', channel_name, count(*) FROM raw_channels
+WHERE channel_name IS NOT NULL GROUP BY channel_name HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_products', product_id, count(*) FROM raw_products
+WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+"""
+
+_FK_TARGETS = {"customer_id": "raw_customers", "channel_name": "raw_channels", "product_id": "raw_products"}
+_FK_COLUMNS = {
+    "raw_web_events": ["date_key", "customer_id", "channel_name"],
+    "raw_lead_events": ["date_key", "customer_id", "channel_name"],
+    "raw_order_lines": ["date_key", "customer_id", "channel_name", "product_id"],
+}
+
+
+def _fk_test(column: str) -> str:
+    if column == "date_key":
+        return "date_key NOT IN (SELECT date_key FROM cal)"
+    return f"{column} NOT IN (SELECT {column} FROM {_FK_TARGETS[column]} WHERE {column} IS NOT NULL)"
+
+
+CHECK_FOREIGN_KEYS = f"WITH {_CAL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {_fk_test(c)}) AS BIGINT) AS orphans FROM {t}"
+    for t, cols in _FK_COLUMNS.items()
+    for c in cols
+)
+
+# Star-load gate: dimensions checked at first sighting, facts row by row, violations > 0 only.
+_FIRSTS = {
+    "raw_customers": "customer_id",
+    "raw_channels": "channel_name",
+    "raw_products": "product_id",
+}
+
+
+def _gate_source(table: str) -> str:
+    if table in _FIRSTS:
+        k = _FIRSTS[table]
+        return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {k} "
+                f"ORDER BY batch_no, line_no) AS rn FROM {table} WHERE {k} IS NOT NULL) WHERE rn = 1)")
+    return table
+
+
+def _gate_fk(column: str) -> str:
+    if column == "date_key":
+        return "date_key NOT IN (SELECT date_key FROM cal)"
+    return f"{column} NOT IN (SELECT {column} FROM {_FK_TARGETS[column]} WHERE {column} IS NOT NULL)"
+
+
+_GATE_PARTS = []
+for _t, _cols in _REQUIRED.items():
+    _src = _gate_source(_t)
+    for _c in _cols:
+        _GATE_PARTS.append(
+            f"SELECT '{_t}' AS table_name, 'not_null:{_c}' AS rule, count(*) FILTER (WHERE {_c} IS NULL) AS v FROM {_src} x"
+        )
+    for _name, _test in _domain_rules(_t):
+        _GATE_PARTS.append(f"SELECT '{_t}', '{_name}', count(*) FILTER (WHERE {_test}) FROM {_src} x")
+    for _c in _FK_COLUMNS.get(_t, []):
+        _GATE_PARTS.append(
+            f"SELECT '{_t}', 'fk:{_c}', count(*) FILTER (WHERE {_c} IS NOT NULL AND {_gate_fk(_c)}) FROM {_src} x"
+        )
+
+VALIDATED_STAR_LOAD = (
+    f"WITH {_CAL}, g AS (\n" + "\nUNION ALL\n".join(_GATE_PARTS) + "\n)\n"
+    "SELECT table_name, rule, CAST(v AS BIGINT) AS violations FROM g WHERE v > 0"
+)
+
+DIM_INSERT_NEW = """
+SELECT customer_id, customer_name, segment, region, signup_date, batch_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_no, line_no) AS rn
+  FROM raw_customers WHERE customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+# --- tables and loads --------------------------------------------------------------------
+
+TABLE_ROW_COUNTS = """
+SELECT 'raw_channels' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM raw_channels
+UNION ALL SELECT 'raw_customers', count(*) FROM raw_customers
+UNION ALL SELECT 'raw_products', count(*) FROM raw_products
+UNION ALL SELECT 'raw_web_events', count(*) FROM raw_web_events
+UNION ALL SELECT 'raw_lead_events', count(*) FROM raw_lead_events
+UNION ALL SELECT 'raw_order_lines', count(*) FROM raw_order_lines
+UNION ALL SELECT 'metric_asks', count(*) FROM metric_asks
+"""
+
+TABLE_PREVIEW = """
+SELECT * FROM raw_customers ORDER BY customer_id COLLATE "binary", batch_no, line_no LIMIT 5
+"""
+
+RAW_FEED_CSV_ROUNDTRIP = "SELECT * FROM raw_customers"
+RELATIONAL_EXPORT_ROUNDTRIP = "SELECT * FROM raw_products"
+
+BRONZE_BACKFILL_BY_YEAR = f"""
+WITH f AS (
+  SELECT 'web_events' AS table_name, {_EVENT_DATE} AS event_date FROM raw_web_events
+  UNION ALL SELECT 'lead_events', {_EVENT_DATE} FROM raw_lead_events
+  UNION ALL SELECT 'order_lines', {_EVENT_DATE} FROM raw_order_lines)
+SELECT table_name, CAST(year(event_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows_loaded
+FROM f WHERE event_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PARTITION_REGRAIN = f"""
+SELECT * FROM (SELECT *, {_EVENT_DATE} AS event_date FROM raw_order_lines) WHERE event_date IS NOT NULL
+"""
+
+SILVER_REFRESH = f"""
+WITH {_CAL}
+SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM cal
+UNION ALL SELECT 'dim_customer', count(DISTINCT customer_id) FROM raw_customers
+UNION ALL SELECT 'dim_channel', count(DISTINCT channel_name) FROM raw_channels
+UNION ALL SELECT 'dim_product', count(*) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY batch_no, line_no) AS rn
+  FROM raw_products WHERE product_id IS NOT NULL) WHERE rn = 1 AND unit_price > 0
+UNION ALL SELECT 'fact_web_events', count(*) FROM raw_web_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL
+UNION ALL SELECT 'fact_lead_events', count(*) FROM raw_lead_events WHERE customer_id IS NOT NULL AND date_key IS NOT NULL
+UNION ALL SELECT 'fact_orders', count(*) FROM raw_order_lines
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND revenue > 0
+"""
+
+GOLD_BUILD = f"""
+WITH {_CAL}, {_WEB}, {_LEADS}, {_LINES},
+s AS (SELECT date_key, count(DISTINCT session_id) AS sessions FROM web GROUP BY date_key),
+l AS (SELECT date_key, count(DISTINCT lead_id) AS leads FROM leads GROUP BY date_key),
+o AS (SELECT date_key, count(DISTINCT order_id) AS orders, sum(revenue) AS revenue FROM lines GROUP BY date_key)
+SELECT cal.date_key, cal.full_date, CAST(isodow(cal.full_date) AS INTEGER) AS day_of_week,
+       dayname(cal.full_date) AS day_name, cal.week_of_year, cal.month, monthname(cal.full_date) AS month_name,
+       cal.quarter, cal.year, isodow(cal.full_date) >= 6 AS is_weekend,
+       CAST(coalesce(s.sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(l.leads, 0) AS BIGINT) AS leads,
+       CAST(coalesce(o.orders, 0) AS BIGINT) AS orders, CAST(coalesce(o.revenue, 0) AS DECIMAL(22,2)) AS revenue
+FROM cal LEFT JOIN s USING (date_key) LEFT JOIN l USING (date_key) LEFT JOIN o USING (date_key)
+"""
+
+INCREMENTAL_DAILY_REFRESH = (
+    f"SELECT full_date, date_key, sessions, leads, orders, revenue FROM ({DAILY_FUNNEL}) d"
+)
+
+METRIC_TABLES_REFRESH = f"""
+WITH {_CAL}
+SELECT 'gold_running_total' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM cal
+UNION ALL SELECT 'gold_week_over_week', count(*) FROM (SELECT DISTINCT year, week_of_year FROM cal)
+UNION ALL SELECT 'gold_year_over_year', count(*) FROM cal
+"""
