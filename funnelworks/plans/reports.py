@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import cleaning, daily, dashboard, dims, funnel, marts, metrics, trends
+from funnelworks.operators import cleaning, daily, dashboard, dims, funnel, marts, metrics, seasonal, trends
 from funnelworks.operators.calendar import FUNNEL_CALENDAR, Calendar, calendar_dim
 from funnelworks.sources.feeds import Feeds
 
@@ -379,3 +379,34 @@ def slice_star(
         product=product,
         region=region,
     )
+
+
+# --- seasonal analytics ------------------------------------------------------------------
+
+
+def _history_end(daily_df: DataFrame, measure: str) -> dt.date:
+    """The last day with a non-zero value (the calendar pads past the last sale)."""
+    last = daily_df.where(F.col(measure) > 0).agg(F.max("full_date")).first()[0]
+    return last or FUNNEL_CALENDAR.last_event_day
+
+
+def revenue_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and months whose revenue or sessions fall far from the seasonal expectation.
+
+    One row per flagged period and measure: grain (day or month),
+    period_start, measure, actual, expected and a robust z-score.
+    """
+    web, leads, lines = _counted(spark, source_dir)
+    mart = daily.daily_measures(calendar_dim(spark), web=web, lines=lines).cache()
+    start = FUNNEL_CALENDAR.start
+    flagged = [
+        seasonal.flag_anomalies(mart, m, start, _history_end(mart, m)) for m in ("revenue", "sessions")
+    ]
+    return flagged[0].unionByName(flagged[1])
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Daily revenue forecast for the ``horizon_days`` after the last sale, with a 10-90% band."""
+    mart = _daily_revenue(spark, source_dir).cache()
+    end = _history_end(mart, "revenue")
+    return seasonal.forecast(mart, "revenue", FUNNEL_CALENDAR.start, end, horizon_days)
