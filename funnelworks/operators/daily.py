@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from funnelworks.functions.dates import date_from_key
 from funnelworks.operators.calendar import DIM_DATE_COLUMNS
 
-ZERO_MONEY = F.lit(0).cast("decimal(22,2)")
+
+def zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def derive_event_date(fact: DataFrame, key: str = "date_key") -> DataFrame:
@@ -59,7 +61,7 @@ def daily_revenue(calendar: DataFrame, lines: DataFrame) -> DataFrame:
     per_day = lines.groupBy("date_key").agg(F.sum("revenue").alias("revenue"))
     return calendar.join(per_day, "date_key", "left").select(
         *DIM_DATE_COLUMNS,
-        F.coalesce(F.col("revenue"), ZERO_MONEY).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce(F.col("revenue"), zero_money()).cast("decimal(22,2)").alias("revenue"),
     )
 
 
@@ -85,7 +87,7 @@ def daily_measures(
     if lines is not None:
         joined = joined.join(daily_orders(lines), "date_key", "left")
         measures.append(F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
-        measures.append(F.coalesce("revenue", ZERO_MONEY).cast("decimal(22,2)").alias("revenue"))
+        measures.append(F.coalesce("revenue", zero_money()).cast("decimal(22,2)").alias("revenue"))
     return joined.select(*DIM_DATE_COLUMNS, *measures)
 
 
@@ -124,7 +126,7 @@ def daily_funnel_approx(
         F.coalesce("approx_sessions", F.lit(0)).cast("bigint").alias("approx_sessions"),
         F.coalesce("approx_leads", F.lit(0)).cast("bigint").alias("approx_leads"),
         F.coalesce("approx_orders", F.lit(0)).cast("bigint").alias("approx_orders"),
-        F.coalesce("revenue", ZERO_MONEY).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("revenue", zero_money()).cast("decimal(22,2)").alias("revenue"),
     )
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from funnelworks.functions.dates import month_start
 from funnelworks.functions.numbers import pct, ratio
 
-ZERO_MONEY = F.lit(0).cast("decimal(22,2)")
+
+def zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def slice_star(
@@ -106,7 +108,7 @@ def funnel_kpis(web: DataFrame, leads: DataFrame, lines: DataFrame) -> DataFrame
         F.col("sessions").cast("bigint").alias("sessions"),
         F.col("leads").cast("bigint").alias("leads"),
         F.col("orders").cast("bigint").alias("orders"),
-        F.coalesce("revenue", ZERO_MONEY).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("revenue", zero_money()).cast("decimal(22,2)").alias("revenue"),
         ratio(F.col("orders"), F.col("sessions")).alias("conversion_rate"),
     )
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ZERO_MONEY = F.lit(0).cast("decimal(22,2)")
+
+def zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def _measures(
@@ -54,7 +56,7 @@ def funnel_by(
         F.coalesce(s_name, F.lit(0)).cast("bigint").alias(s_name),
         F.coalesce(l_name, F.lit(0)).cast("bigint").alias(l_name),
         F.coalesce(o_name, F.lit(0)).cast("bigint").alias(o_name),
-        F.coalesce(r_name, ZERO_MONEY).cast("decimal(22,2)").alias(r_name),
+        F.coalesce(r_name, zero_money()).cast("decimal(22,2)").alias(r_name),
     )
 
 
@@ -85,7 +87,7 @@ def product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
         "category",
         F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("revenue", ZERO_MONEY).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("revenue", zero_money()).cast("decimal(22,2)").alias("revenue"),
     )
 
 
