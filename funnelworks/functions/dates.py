@@ -15,12 +15,16 @@ def date_from_key(key: Column) -> Column:
     """The date an integer ``yyyyMMdd`` key names, or null.
 
     Null when the key is null, is not eight digits, or names no real day
-    (``20230230``, ``20211301``, ``0``). The parsed date is formatted back and
-    compared with the key, which rejects anything the lenient parser accepts
-    but that is not the canonical spelling of a day.
+    (``20230230``, ``20211301``, ``0``). Pure integer arithmetic: the key is
+    split into year, month and day, the month is range-checked, and the day
+    is checked against that month's length before the date is built, so no
+    string is formatted or parsed per row.
     """
-    parsed = F.try_to_date(key.cast("string"), "yyyyMMdd")
-    return F.when(key_from_date(parsed) == key, parsed)
+    year = (key / 10000).cast("int")
+    month = (key / 100).cast("int") % 100
+    day = key % 100
+    first = F.make_date(F.when(key.between(10000101, 99991231), year), F.when(month.between(1, 12), month), F.lit(1))
+    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, (day - 1).cast("int")))
 
 
 def key_from_date(day: Column) -> Column:
