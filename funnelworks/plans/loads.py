@@ -221,7 +221,8 @@ def read_regrained(
     value prunes the monthly part, so only that month's folders are listed.
     """
     old = spark.read.parquet(daily_path)
-    new = spark.read.parquet(monthly_path)
+    # Declared rather than inferred, so a monthly part without files yet reads as empty.
+    new = spark.read.schema(old.schema.add("event_month", "date")).parquet(monthly_path)
     if month is not None:
         start = month.replace(day=1)
         end = (start + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)

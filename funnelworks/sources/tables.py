@@ -73,14 +73,21 @@ def replace_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it touches.
 
-    The rebalance hint lets adaptive execution split a hot partition value
-    into several right-sized tasks and merge small ones, so a day holding a
-    third of the rows does not become one task and quiet days do not become
-    thousands of tiny files.
+    On a cluster the rebalance hint lets adaptive execution split a hot
+    partition value into several right-sized tasks and merge small ones, so
+    a day holding a third of the rows does not become one task and quiet
+    days do not become thousands of tiny files. A local-mode session holds
+    little data, which adaptive execution would merge into one task that
+    then writes every partition's file one after another; there the rows
+    are hashed by partition value over the local cores instead.
     """
+    sc = df.sparkSession.sparkContext
+    if sc.master.startswith("local"):
+        spread = df.repartition(sc.defaultParallelism * 4, partition_column)
+    else:
+        spread = df.hint("rebalance", partition_column)
     (
-        df.hint("rebalance", partition_column)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
@@ -99,7 +106,13 @@ def counted_write(df: DataFrame, write) -> int:
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     write(observed)
-    return int(obs.get.get("rows", 0) or 0)
+    try:
+        return int(obs.get.get("rows", 0) or 0)
+    except Exception:
+        # An input without rows reports no metrics row; confirm it was empty.
+        if df.isEmpty():
+            return 0
+        raise
 
 
 # --- load audit -----------------------------------------------------------------
