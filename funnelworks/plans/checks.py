@@ -176,9 +176,22 @@ def resolve_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unresolved_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines whose customer, channel or product does not resolve; a load must refuse them."""
-    _resolved, unresolved = resolved_order_lines(Feeds(spark, source_dir))
-    return unresolved
+    """Order lines whose customer, channel or product does not resolve; a load must refuse them.
+
+    Each reference is matched against the distinct keys of its dimension
+    feed; a null reference is a missing value, not an unknown key.
+    """
+    f = Feeds(spark, source_dir)
+    lines = f.raw_order_lines
+    flagged = lines
+    broken = F.lit(False)
+    for column, feed in (("customer_id", "raw_customers"), ("channel_name", "raw_channels"),
+                         ("product_id", "raw_products")):
+        found = f"_found_{column}"
+        keys = f.table(feed).where(F.col(column).isNotNull()).select(column).distinct().withColumn(found, F.lit(True))
+        flagged = flagged.join(keys, column, "left")
+        broken = broken | (F.col(column).isNotNull() & F.col(found).isNull())
+    return flagged.where(broken).select(*lines.columns)
 
 
 def validated_star_load_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -731,3 +731,11 @@ SELECT 'gold_running_total' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM
 UNION ALL SELECT 'gold_week_over_week', count(*) FROM (SELECT DISTINCT year, week_of_year FROM cal)
 UNION ALL SELECT 'gold_year_over_year', count(*) FROM cal
 """
+
+# Order lines whose non-null customer, channel or product is not in its dimension feed.
+UNRESOLVED_ORDER_LINES = """
+SELECT o.* FROM raw_order_lines o
+WHERE (o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL))
+   OR (o.channel_name IS NOT NULL AND o.channel_name NOT IN (SELECT channel_name FROM raw_channels))
+   OR (o.product_id IS NOT NULL AND o.product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL))
+"""
