@@ -10,6 +10,7 @@ row to the warehouse's audit table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +82,17 @@ def backfill_fact(
 def bronze_backfill(
     spark: SparkSession, feeds: Feeds, warehouse: Warehouse, years: list[int] | None = None
 ) -> DataFrame:
-    """Backfill the three bronze facts year by year; ``(table_name, year, rows_loaded)``."""
-    loaded = []
-    for table_name, feed in BRONZE_FACTS.items():
-        loaded += backfill_fact(spark, feeds.table(feed), warehouse, table_name, years)
+    """Backfill the three bronze facts year by year; ``(table_name, year, rows_loaded)``.
+
+    The facts load concurrently, one driver thread each, so their year jobs
+    share the cluster; within a fact the years still commit one by one.
+    """
+    with ThreadPoolExecutor(max_workers=len(BRONZE_FACTS)) as pool:
+        futures = [
+            pool.submit(backfill_fact, spark, feeds.table(feed), warehouse, table_name, years)
+            for table_name, feed in BRONZE_FACTS.items()
+        ]
+        loaded = [row for f in futures for row in f.result()]
     return spark.createDataFrame(loaded, "table_name string, year int, rows_loaded bigint")
 
 

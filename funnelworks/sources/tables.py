@@ -130,6 +130,7 @@ AUDIT_SCHEMA = T.StructType(
 
 _clock_lock = threading.Lock()
 _last_id = [0]
+_audit_lock = threading.Lock()
 
 
 def _next_load_id() -> int:
@@ -143,11 +144,16 @@ def _next_load_id() -> int:
 def record_load(
     spark: SparkSession, warehouse: Warehouse, table_name: str, year: int | None, operation: str, rows: int
 ) -> None:
-    """Append one audit row for a load that has just committed."""
-    load_id = _next_load_id()
-    committed = dt.datetime.fromtimestamp(load_id / 1_000_000, tz=dt.timezone.utc)
-    row = [(table_name, year, load_id, committed, operation, int(rows))]
-    spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.audit_path)
+    """Append one audit row for a load that has just committed.
+
+    Appends are serialised: concurrent appends to one folder would share the
+    committer's temporary folder.
+    """
+    with _audit_lock:
+        load_id = _next_load_id()
+        committed = dt.datetime.fromtimestamp(load_id / 1_000_000, tz=dt.timezone.utc)
+        row = [(table_name, year, load_id, committed, operation, int(rows))]
+        spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.audit_path)
 
 
 def load_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
