@@ -109,24 +109,33 @@ def silver_tables(spark: SparkSession, feeds: Feeds, calendar: Calendar = FUNNEL
     }
 
 
+def _replace_all(spark: SparkSession, warehouse: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Replace several independent tables concurrently; rows written per table.
+
+    Each table is its own write job; running them from a few driver threads
+    lets small tables share the cluster instead of queueing behind each other.
+    """
+
+    def one(name: str, df: DataFrame) -> int:
+        path = warehouse.path(layer, name)
+        rows = tables.counted_write(df, lambda d: tables.replace_table(d, path))
+        tables.record_load(spark, warehouse, f"{layer}_{name}", None, "overwrite", rows)
+        return rows
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(one, name, df) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def silver_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Replace all seven silver tables; ``(table_name, rows)`` as written."""
-    counts = []
-    for name, df in silver_tables(spark, feeds).items():
-        path = warehouse.path("silver", name)
-        rows = tables.counted_write(df, lambda d, p=path: tables.replace_table(d, p))
-        tables.record_load(spark, warehouse, f"silver_{name}", None, "overwrite", rows)
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    counts = _replace_all(spark, warehouse, "silver", silver_tables(spark, feeds))
+    return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 
 def gold_promote(spark: SparkSession, warehouse: Warehouse) -> None:
     """Copy the seven silver tables to gold unchanged."""
-    for name in SILVER_TABLES:
-        df = warehouse.read(spark, "silver", name)
-        path = warehouse.path("gold", name)
-        rows = tables.counted_write(df, lambda d, p=path: tables.replace_table(d, p))
-        tables.record_load(spark, warehouse, f"gold_{name}", None, "overwrite", rows)
+    _replace_all(spark, warehouse, "gold", {name: warehouse.read(spark, "silver", name) for name in SILVER_TABLES})
 
 
 def build_daily_mart(spark: SparkSession, warehouse: Warehouse, layer: str = "gold") -> DataFrame:
@@ -281,10 +290,12 @@ def refresh_daily_mart(
     ``web``, ``leads`` and ``lines`` are all counted rows landed so far (old
     and new); ``new_*`` are the newly landed ones. Distinct counts do not add
     up across loads, so each touched day is recomputed from all its rows.
-    The touched days are at most the calendar's days, so that list is
-    broadcast to select the rows to recompute. Untouched days of a rewritten
-    month are carried over unchanged. Returns the number of days recomputed;
-    running the same refresh twice gives the same mart.
+    The touched days are calendar days, at most a few thousand keys, so they
+    are fetched once and applied as an ``IN`` filter that reaches the
+    Parquet scans (row groups and date partitions without those keys are
+    skipped). Untouched days of a rewritten month are carried over
+    unchanged. Returns the number of days recomputed; running the same
+    refresh twice gives the same mart.
     """
     touched = (
         new_web.select("date_key")
@@ -293,24 +304,22 @@ def refresh_daily_mart(
         .distinct()
         .join(F.broadcast(calendar.select("date_key")), "date_key", "left_semi")
     )
-    days = F.broadcast(touched)
-    touched_cal = calendar.join(days, "date_key", "left_semi")
+    keys = sorted(r[0] for r in touched.collect())
+    if not keys:
+        return 0
+    on_days = F.col("date_key").isin(keys)
+    touched_cal = calendar.where(on_days)
     recomputed = daily.daily_funnel(
-        touched_cal,
-        web.join(days, "date_key", "left_semi"),
-        leads.join(days, "date_key", "left_semi"),
-        lines.join(days, "date_key", "left_semi"),
+        touched_cal, web.where(on_days), leads.where(on_days), lines.where(on_days)
     ).select("full_date", "date_key", "sessions", "leads", "orders", "revenue")
     months = touched_cal.select(F.trunc("full_date", "month").alias(MART_PARTITION)).distinct()
     current = spark.read.parquet(path)
     kept = (
         current.join(F.broadcast(months), MART_PARTITION, "left_semi")
-        .join(days, "date_key", "left_anti")
+        .where(~on_days)
         .select(*recomputed.columns)
     )
     # The rewritten months are read from the same table they replace: materialise them first.
     rewritten = kept.unionByName(recomputed).checkpoint()
-    n_days = recomputed.count()
-    if n_days:
-        write_daily_mart(rewritten, path)
-    return n_days
+    write_daily_mart(rewritten, path)
+    return len(keys)
