@@ -48,17 +48,26 @@ def daily_leads(leads: DataFrame) -> DataFrame:
     return leads.groupBy("date_key").agg(F.count_distinct("lead_id").alias("leads"))
 
 
-def daily_orders(lines: DataFrame) -> DataFrame:
-    """Distinct orders and summed revenue per date key, all statuses."""
-    return lines.groupBy("date_key").agg(
+def with_statuses(lines: DataFrame, statuses: tuple[str, ...] | None) -> DataFrame:
+    """Order lines whose status is one of ``statuses`` (exact match); all lines when None."""
+    return lines if statuses is None else lines.where(F.col("order_status").isin(*statuses))
+
+
+def daily_orders(lines: DataFrame, statuses: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct orders and summed revenue per date key; all statuses unless ``statuses`` narrows them."""
+    return with_statuses(lines, statuses).groupBy("date_key").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
     )
 
 
-def daily_revenue(calendar: DataFrame, lines: DataFrame) -> DataFrame:
-    """Calendar days with the revenue of their counted order lines, 0.00 when quiet."""
-    per_day = lines.groupBy("date_key").agg(F.sum("revenue").alias("revenue"))
+def daily_revenue(calendar: DataFrame, lines: DataFrame, statuses: tuple[str, ...] | None = None) -> DataFrame:
+    """Calendar days with the revenue of their counted order lines, 0.00 when quiet.
+
+    Revenue counts every status by default; ``statuses`` restricts it (for
+    example to completed sales only).
+    """
+    per_day = with_statuses(lines, statuses).groupBy("date_key").agg(F.sum("revenue").alias("revenue"))
     return calendar.join(per_day, "date_key", "left").select(
         *DIM_DATE_COLUMNS,
         F.coalesce(F.col("revenue"), zero_money()).cast("decimal(22,2)").alias("revenue"),
@@ -70,6 +79,7 @@ def daily_measures(
     web: DataFrame | None = None,
     leads: DataFrame | None = None,
     lines: DataFrame | None = None,
+    statuses: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Calendar columns plus the zero-filled measures of the facts given.
 
@@ -85,7 +95,7 @@ def daily_measures(
         joined = joined.join(daily_leads(leads), "date_key", "left")
         measures.append(F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"))
     if lines is not None:
-        joined = joined.join(daily_orders(lines), "date_key", "left")
+        joined = joined.join(daily_orders(lines, statuses), "date_key", "left")
         measures.append(F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
         measures.append(F.coalesce("revenue", zero_money()).cast("decimal(22,2)").alias("revenue"))
     return joined.select(*DIM_DATE_COLUMNS, *measures)
@@ -154,23 +164,30 @@ def fact_with_calendar(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+COMPLETED = ("completed",)
+
+
 def completed_lines(lines: DataFrame) -> DataFrame:
     """Order lines whose status is exactly ``completed``."""
     return lines.where(F.col("order_status") == "completed")
 
 
-def daily_completed_revenue(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Completed revenue per day, only for days with completed sales."""
-    per_day = completed_lines(lines).groupBy("date_key").agg(F.sum("revenue").alias("daily_revenue"))
+def daily_completed_revenue(
+    lines: DataFrame, calendar: DataFrame, statuses: tuple[str, ...] | None = COMPLETED
+) -> DataFrame:
+    """Revenue per day of lines with ``statuses`` (completed by default), only for days with such sales."""
+    per_day = with_statuses(lines, statuses).groupBy("date_key").agg(F.sum("revenue").alias("daily_revenue"))
     cal = calendar.select("date_key", "full_date", "year")
     return per_day.join(F.broadcast(cal), "date_key").select(
         "full_date", "year", F.col("daily_revenue").cast("decimal(22,2)").alias("daily_revenue")
     )
 
 
-def weekly_completed_revenue(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Completed revenue per (calendar year, ISO week number), labelled by its first sale day."""
-    daily = daily_completed_revenue(lines, calendar).withColumn("week_of_year", F.weekofyear("full_date"))
+def weekly_completed_revenue(
+    lines: DataFrame, calendar: DataFrame, statuses: tuple[str, ...] | None = COMPLETED
+) -> DataFrame:
+    """Revenue per (calendar year, ISO week number) of lines with ``statuses``, labelled by its first sale day."""
+    daily = daily_completed_revenue(lines, calendar, statuses).withColumn("week_of_year", F.weekofyear("full_date"))
     return daily.groupBy("year", "week_of_year").agg(
         F.min("full_date").alias("week_start_date"),
         F.sum("daily_revenue").cast("decimal(22,2)").alias("weekly_revenue"),

@@ -188,20 +188,20 @@ def monthly_revenue_comparison(daily: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue by customer region and each region's share of the total.
+def revenue_by_region(lines: DataFrame, customers: DataFrame, attribute: str = "region") -> DataFrame:
+    """Revenue by a customer attribute (region by default, or segment) and each value's share.
 
     Lines are summed per customer before they meet the customer dimension,
     then per region; the total is a one-row aggregate of the region rows.
     """
     per_customer = lines.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-    per_region = per_customer.join(customers.select("customer_id", "region"), "customer_id", "inner").groupBy(
-        "region"
+    per_region = per_customer.join(customers.select("customer_id", attribute), "customer_id", "inner").groupBy(
+        attribute
     ).agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
     # Region rows are few (one per region value); the grand total is a
     # window over them, not a join.
     total = F.sum("revenue").over(Window.partitionBy())
-    return per_region.select("region", "revenue", ratio(F.col("revenue"), total).alias("share"))
+    return per_region.select(attribute, "revenue", ratio(F.col("revenue"), total).alias("share"))
 
 
 def signup_cohort_activity(web: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -156,3 +156,18 @@ def test_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (49, 400), (2, 3)], "a long, b long")
     got = [r[0] for r in df.select(pct_rounded(F.col("a"), F.col("b"))).collect()]
     assert got == [12.5, -12.5, 12.3, 66.7]
+
+
+def test_status_option_narrows_daily_revenue(star):
+    cal, _web, _leads, lines = star
+    everything = daily.daily_revenue(cal, lines)
+    completed = daily.daily_revenue(cal, lines, statuses=("completed",))
+    assert one(everything, full_date=dt.date(2024, 1, 2))["revenue"] == Decimal("120.00")
+    assert one(completed, full_date=dt.date(2024, 1, 2))["revenue"] == Decimal("50.00")
+
+
+def test_results_do_not_depend_on_input_partitioning(star):
+    cal, web, leads, lines = star
+    a = daily.daily_funnel(cal, web, leads, lines).collect()
+    b = daily.daily_funnel(cal, web.repartition(7), leads.repartition(3), lines.repartition(5, "order_id")).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
