@@ -30,3 +30,16 @@ def pct_rounded(numerator: Column, denominator: Column) -> Column:
     tenths = F.call_function("div", F.abs(n) * F.lit(2000) + F.abs(d), F.abs(d) * F.lit(2))
     signed = tenths * F.signum(n) * F.signum(d)
     return F.when(d != 0, (signed / F.lit(10.0)).cast("double"))
+
+
+def ratio_rounded(numerator: Column, denominator: Column, places: int) -> Column:
+    """``numerator / denominator`` for non-negative whole numbers, rounded half up to ``places`` decimals.
+
+    Exact: the rounding is an integer division, so both sides of a rounding
+    tie are decided the same way on any engine. Null on a zero divisor.
+    """
+    scale = 10**places
+    n = numerator.cast("decimal(38,0)")
+    d = denominator.cast("decimal(38,0)")
+    units = F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2))
+    return F.when(d > 0, units.cast("double") / F.lit(float(scale)))

@@ -739,3 +739,47 @@ WHERE (o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FR
    OR (o.channel_name IS NOT NULL AND o.channel_name NOT IN (SELECT channel_name FROM raw_channels))
    OR (o.product_id IS NOT NULL AND o.product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL))
 """
+
+# --- activity and freshness --------------------------------------------------------------
+
+LEAD_STAGE_DURATIONS = f"""
+WITH {_LEADS},
+p AS (SELECT lead_id,
+        min(CASE WHEN lead_status = 'created' THEN event_timestamp END) AS c,
+        min(CASE WHEN lead_status = 'qualified' THEN event_timestamp END) AS q,
+        min(CASE WHEN lead_status = 'opportunity' THEN event_timestamp END) AS o
+      FROM leads WHERE lead_status IN ('created', 'qualified', 'opportunity') GROUP BY lead_id),
+h AS (SELECT *, CASE WHEN epoch_us(q) >= epoch_us(c) THEN epoch_us(q) - epoch_us(c) END AS hq,
+             CASE WHEN epoch_us(o) >= epoch_us(q) THEN epoch_us(o) - epoch_us(q) END AS ho
+      FROM p WHERE c IS NOT NULL)
+SELECT CAST(date_trunc('week', CAST(c AS DATE)) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS leads_created,
+       CAST(count(q) AS BIGINT) AS leads_qualified, CAST(count(o) AS BIGINT) AS leads_opportunity,
+       CASE WHEN count(hq) > 0 THEN ((CAST(sum(hq) AS HUGEINT) * 200 + count(hq) * 3600000000)
+            // (count(hq) * 7200000000)) / 100.0 END AS avg_hours_to_qualified,
+       CASE WHEN count(ho) > 0 THEN ((CAST(sum(ho) AS HUGEINT) * 200 + count(ho) * 3600000000)
+            // (count(ho) * 7200000000)) / 100.0 END AS avg_hours_qualified_to_opportunity
+FROM h GROUP BY 1
+"""
+
+
+def _lag_part(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(date_trunc('month', ed) AS DATE) AS event_month,
+       CASE WHEN lag <= 1 THEN 'same_or_next_day' WHEN lag <= 30 THEN '2_to_30_days' ELSE 'over_30_days' END
+         AS lag_bucket, CAST(count(*) AS BIGINT) AS rows, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT ed, date_diff('day', ed, CAST(loaded_at AS DATE)) AS lag
+      FROM (SELECT *, {_EVENT_DATE} AS ed FROM {table}) WHERE ed IS NOT NULL)
+GROUP BY 1, 2, 3"""
+
+
+LANDING_LAG_PROFILE = "\nUNION ALL\n".join(_lag_part(t) for t in ("raw_web_events", "raw_lead_events", "raw_order_lines"))
+
+SESSION_DEPTH = f"""
+WITH {_CAL}, {_WEB},
+s AS (SELECT date_key, session_id, count(*) AS pages FROM web JOIN cal USING (date_key) GROUP BY 1, 2)
+SELECT date_key, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(pages) AS BIGINT) AS page_views,
+       ((CAST(sum(pages) AS HUGEINT) * 20000 + count(*)) // (count(*) * 2)) / 10000.0 AS pages_per_session,
+       ((CAST(count(*) FILTER (WHERE pages = 1) AS HUGEINT) * 20000 + count(*)) // (count(*) * 2)) / 10000.0
+         AS single_page_share
+FROM s GROUP BY date_key
+"""

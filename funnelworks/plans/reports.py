@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import cleaning, daily, dashboard, dims, funnel, marts, metrics, seasonal, trends
+from funnelworks.operators import activity, cleaning, daily, dashboard, dims, funnel, marts, metrics, seasonal, trends
 from funnelworks.operators.calendar import FUNNEL_CALENDAR, Calendar, calendar_dim
 from funnelworks.sources.feeds import Feeds
 
@@ -410,3 +410,25 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: i
     mart = _daily_revenue(spark, source_dir).cache()
     end = _history_end(mart, "revenue")
     return seasonal.forecast(mart, "revenue", FUNNEL_CALENDAR.start, end, horizon_days)
+
+
+# --- activity and freshness -------------------------------------------------------------
+
+
+def lead_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly lead progression: created, qualified, opportunity counts and average hours between stages."""
+    return activity.lead_stage_durations(cleaning.clean_lead_events(_feeds(spark, source_dir).raw_lead_events))
+
+
+def landing_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per fact feed, event month and landing delay bucket."""
+    f = _feeds(spark, source_dir)
+    return activity.landing_lag_profile(
+        {"raw_web_events": f.raw_web_events, "raw_lead_events": f.raw_lead_events, "raw_order_lines": f.raw_order_lines}
+    )
+
+
+def session_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: sessions, page views, pages per session and single-page share of counted web events."""
+    web = cleaning.counted_web(_feeds(spark, source_dir).raw_web_events)
+    return activity.session_depth(web)
