@@ -41,10 +41,6 @@ SILVER_TABLES = (
 COUNTS_SCHEMA = "table_name string, rows bigint"
 
 
-def _warehouse(spark: SparkSession, warehouse: str | None, purpose: str) -> Warehouse:
-    return Warehouse(warehouse or tables.fresh_folder(spark, purpose))
-
-
 def _year_range(df: DataFrame, year: int) -> DataFrame:
     """Rows of one calendar year: the integer key range reaches the Parquet scan."""
     return df.where(

@@ -63,6 +63,9 @@ def _strict_cast(value: F.Column, dtype: T.DataType) -> F.Column:
     """Cast text to ``dtype``; a non-null value that does not parse raises, whatever the ANSI setting."""
     if isinstance(dtype, T.StringType):
         return value
+    if isinstance(dtype, T.BooleanType):
+        # A flag is true only when it reads "true" in any letter case; any other text is false.
+        return F.when(value.isNotNull(), F.lower(value) == F.lit("true"))
     if isinstance(dtype, T.DateType):
         parsed = F.try_to_date(value, "yyyy-MM-dd")
     else:
