@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelworks.plans import checks, pipeline, reference_sql, reports
+from funnelworks.plans import checks, expected_sql, pipeline, reports
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -48,9 +48,9 @@ WRITING = {
 @pytest.mark.parametrize("name", sorted(READ_ONLY))
 def test_read_only_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    assert diff(READ_ONLY[name](spark, folder), folder, getattr(reference_sql, name.upper())) is None
+    assert diff(READ_ONLY[name](spark, folder), folder, getattr(expected_sql, name.upper())) is None
 
 
 @pytest.mark.parametrize("name", sorted(WRITING))
 def test_writing_job_matches_sql(spark, name, odd):
-    assert diff(WRITING[name](spark, odd), odd, getattr(reference_sql, name.upper())) is None
+    assert diff(WRITING[name](spark, odd), odd, getattr(expected_sql, name.upper())) is None
