@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,9 @@ def test_append_slice_takes_lowest_keys_and_skips_empty_ranges(spark, small):
 
 
 def _files(path):
+    """Every file under a table folder (a ``file:`` URI or a path) with its modification time."""
+    path = urlparse(path).path if path.startswith("file:") else path
+    assert os.path.isdir(path), path
     out = {}
     for root, _dirs, names in os.walk(path):
         for n in names:
@@ -199,3 +203,33 @@ def test_forecast_beats_a_flat_average_on_held_out_months(spark):
     err_flat = sum(abs(float(flat) * 30 - float(r.a)) for r in by_month)
     assert err_model < err_flat
     assert all(abs(float(r.f) - float(r.a)) < 0.25 * float(r.a) for r in by_month)
+
+
+def test_refresh_rewrites_only_touched_months_and_repeats_cleanly(spark, small):
+    from funnelworks.operators import cleaning
+    from funnelworks.operators.calendar import calendar_dim
+
+    wh = _wh(spark, "law-refresh")
+    f = Feeds(spark, small)
+    cal = calendar_dim(spark)
+    web, leads, lines = (cleaning.counted_web(f.raw_web_events), cleaning.counted_leads(f.raw_lead_events),
+                         cleaning.counted_orders(f.raw_order_lines))
+    cutoff = F.col("loaded_at") < F.lit(dt.datetime(2025, 7, 1))
+    path = wh.path("gold", "mart")
+    first = daily.daily_funnel(cal, web.where(cutoff), leads.where(cutoff), lines.where(cutoff))
+    loads.write_daily_mart(first.select("full_date", "date_key", "sessions", "leads", "orders", "revenue"), path)
+    before = _files(path)
+    loads.refresh_daily_mart(spark, path, cal, web, leads, lines, web.where(~cutoff), leads.where(~cutoff),
+                             lines.where(~cutoff))
+    after = _files(path)
+    untouched = [p for p in before if "mart_month=2019" in p and ".parquet" in p]
+    assert untouched and all(after.get(p) == before[p] for p in untouched)
+    once = sorted(map(tuple, spark.read.parquet(path).collect()))
+    loads.refresh_daily_mart(spark, path, cal, web, leads, lines, web.where(~cutoff), leads.where(~cutoff),
+                             lines.where(~cutoff))
+    twice = sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert once == twice
+    full = daily.daily_funnel(cal, web, leads, lines).select("full_date", "date_key", "sessions", "leads", "orders",
+                                                               "revenue")
+    got = spark.read.parquet(path).select(*full.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
