@@ -124,8 +124,10 @@ def flag_anomalies(
     so a halving counts the same at any level. A day's residual is
     ``sqrt(actual) - sqrt(expected)``, which steadies the noise of small
     daily counts so that a quiet day is not mistaken for an outage. Each is
-    scaled by a robust sigma over all periods of its grain. Returns ``grain, period_start, measure,
-    actual, expected, z_score`` for periods beyond the threshold.
+    scaled by a robust sigma over all periods of its grain. Days are judged
+    only when the measure is non-zero on most days. Returns ``grain,
+    period_start, measure, actual, expected, z_score`` for periods beyond
+    the threshold.
     """
     profile = fit_profile(daily, measure, start, end)
     days = _days(daily, measure, start, end)
@@ -146,13 +148,19 @@ def flag_anomalies(
         .select(F.lit("month").alias("grain"), "period_start", "actual", "expected")
         .withColumn("_r", ratio("actual", "expected"))
     )
-    flagged_days = _robust_z(per_day, "_r").where(F.abs("z_score") > day_threshold)
+    # When most days are zero the daily spread is degenerate (any sale would look extreme), so days
+    # are only judged for a measure that is active on most days; months are judged always.
+    typical_day = days.agg(F.median("value")).first()[0] or 0.0
+    if typical_day > 0:
+        flagged_days = _robust_z(per_day, "_r").where(F.abs("z_score") > day_threshold)
+    else:
+        flagged_days = per_day.withColumn("z_score", F.lit(None).cast("double")).limit(0)
     flagged_months = _robust_z(per_month, "_r").where(F.abs("z_score") > month_threshold)
     return flagged_months.unionByName(flagged_days).select(
         "grain",
         "period_start",
         F.lit(measure).alias("measure"),
-        "actual",
+        F.round("actual", 2).alias("actual"),
         F.round("expected", 2).alias("expected"),
         F.round("z_score", 2).alias("z_score"),
     )

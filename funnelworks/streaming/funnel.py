@@ -9,10 +9,16 @@ increments are written to their own ``batch_id`` partition with dynamic
 partition overwrite, so a batch replayed after a failure replaces its own
 increments instead of adding them twice. The mart is the sum of the
 increments per day; it changes whenever late rows arrive for an old day.
+``compact_increments`` folds old batches into a per-day snapshot so reads
+stay small on a long-running stream. At large volumes the de-duplication
+state (ids of the last two lateness windows) belongs in the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``), which keeps it on
+executor disk rather than in memory.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,10 +129,8 @@ def start_daily_funnel(
     return writer.start()
 
 
-def daily_funnel_from_increments(spark: SparkSession, increments_path: str) -> DataFrame:
-    """The current mart: per-day sums of all committed increments (days with counted rows only)."""
-    inc = spark.read.parquet(increments_path)
-    return inc.groupBy("date_key").agg(
+def _sum_per_day(df: DataFrame) -> DataFrame:
+    return df.groupBy("date_key").agg(
         F.sum("sessions").cast("bigint").alias("sessions"),
         F.sum("leads").cast("bigint").alias("leads"),
         F.sum("orders").cast("bigint").alias("orders"),
@@ -134,6 +138,58 @@ def daily_funnel_from_increments(spark: SparkSession, increments_path: str) -> D
     )
 
 
+SNAPSHOT_SCHEMA = "date_key int, sessions bigint, leads bigint, orders bigint, revenue decimal(22,2), through_batch bigint"
+
+
+def daily_funnel_from_increments(spark: SparkSession, increments_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The current mart: per-day sums of all committed increments (days with counted rows only).
+
+    With a ``snapshot_path`` written by :func:`compact_increments`, the
+    snapshot stands in for every batch it covers and only later increments
+    are read, so the read stays small however long the stream has run.
+    """
+    inc = spark.read.parquet(increments_path)
+    if snapshot_path is None:
+        return _sum_per_day(inc)
+    snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
+    through = snap.agg(F.max("through_batch")).first()[0]
+    if through is None:
+        return _sum_per_day(inc)
+    later = inc.where(F.col("batch_id") > F.lit(through))
+    return _sum_per_day(snap.drop("through_batch").unionByName(later.drop("batch_id")))
+
+
+def compact_increments(spark: SparkSession, increments_path: str, snapshot_path: str, through_batch: int) -> None:
+    """Fold the increments of batches up to ``through_batch`` into a per-day snapshot.
+
+    The increments table gains one small partition per micro-batch; the
+    snapshot replaces all of them by one row per day. Batches after
+    ``through_batch`` (possibly still being written) are left alone, and the
+    old increments stay in place, so a reader never sees a day twice or not
+    at all. Compacting again up to the same batch changes nothing.
+    """
+    inc = spark.read.parquet(increments_path).where(F.col("batch_id") <= F.lit(through_batch))
+    parts = inc.drop("batch_id")
+    if _snapshot_exists(spark, snapshot_path):
+        snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
+        done = snap.agg(F.max("through_batch")).first()[0]
+        if done is not None and done >= through_batch:
+            return
+        newer = inc if done is None else inc.where(F.col("batch_id") > F.lit(done))
+        parts = snap.drop("through_batch").unionByName(newer.drop("batch_id"))
+    folded = _sum_per_day(parts).withColumn("through_batch", F.lit(through_batch).cast("bigint"))
+    # The fold reads the snapshot it replaces: materialise it first.
+    folded.checkpoint().write.mode("overwrite").parquet(snapshot_path)
+
+
+def _snapshot_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_feed_stream(spark: SparkSession, schema: T.StructType, landing_dir: str, files_per_batch: int | None = None):
     """A landed feed folder read as a stream of new files, in landing order."""
     reader = spark.readStream.schema(schema)
