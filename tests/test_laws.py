@@ -233,3 +233,10 @@ def test_refresh_rewrites_only_touched_months_and_repeats_cleanly(spark, small):
                                                                "revenue")
     got = spark.read.parquet(path).select(*full.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("job", ["daily_funnel", "customer_funnel", "weekly_stage_counts", "stage_events"])
+def test_fact_work_never_funnels_into_one_partition(spark, small, job):
+    plan = plan_text(getattr(reports, job)(spark, small))
+    assert "SinglePartition" not in plan.split("\n\n")[0]
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
