@@ -7,16 +7,19 @@ from funnelworks.functions.dates import (
     month_start,
     week_monday,
 )
-from funnelworks.functions.numbers import pct_rounded, ratio
-from funnelworks.functions.text import trim_spaces
+from funnelworks.functions.numbers import pct, pct_rounded, ratio, ratio_rounded
+from funnelworks.functions.text import trim_blank, trim_spaces
 
 __all__ = [
     "date_from_key",
     "iso_weekday",
     "key_from_date",
     "month_start",
+    "pct",
     "pct_rounded",
     "ratio",
+    "ratio_rounded",
+    "trim_blank",
     "trim_spaces",
     "week_monday",
 ]
