@@ -1,8 +1,11 @@
-"""Header CSV export and typed CSV import.
+r"""Header CSV export and typed CSV import.
 
 The CSV dialect keeps every value exact: leading and trailing white space is
 written and read as is, quotes are doubled inside quoted values, an empty
-string is written as ``""`` and a null as nothing, so the two stay apart.
+string is written as ``""`` and a null as ``\N`` (the usual bulk-load
+marker), so the two stay apart. A text value that is exactly ``\N`` would
+read back as null.
+
 Reading matches columns by header name, not position, and casts each with
 ANSI semantics, so a value that does not parse fails the read instead of
 silently becoming null.
@@ -24,6 +27,8 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "nullValue": "\\N",
+    "emptyValue": '""',
 }
 
 
@@ -32,8 +37,6 @@ def export_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(**_DIALECT)
-        .option("nullValue", None)
-        .option("emptyValue", '""')
         .option("quoteAll", "false")
         .csv(path)
     )
@@ -48,6 +51,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """
     raw = (
         spark.read.options(**_DIALECT)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("inferSchema", "false")
         .option("multiLine", "true")
