@@ -67,14 +67,18 @@ def star_violations(f: Feeds) -> DataFrame:
     parts = []
     for t in STAR_FEEDS:
         df = frames[t]
-        nn = quality.not_null_counts(t, df, quality.REQUIRED_COLUMNS[t]).select(
-            "table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule"), "violations"
-        )
-        parts += [nn, quality.domain_counts(t, df)]
+        # Row-level rules of one feed share a single scan: required values, value rules, calendar keys.
+        rules = {f"not_null:{c}": F.col(c).isNull() for c in quality.REQUIRED_COLUMNS[t]}
+        rules.update(quality.domain_rules(df.columns))
+        refs = {}
         if t in quality.FACT_REFERENCES:
+            key = F.col("date_key")
+            rules["fk:date_key"] = key.isNotNull() & ~quality.calendar_key_valid(key, FUNNEL_CALENDAR)
             refs = {c: firsts[quality.REFERENCED_FEED[c]].select(c) for c in quality.FACT_REFERENCES[t]
                     if c in quality.REFERENCED_FEED}
-            fk = quality.orphan_counts(t, df, refs, calendar=FUNNEL_CALENDAR).select(
+        parts.append(quality.rule_counts(t, df, rules))
+        if refs:
+            fk = quality.orphan_counts(t, df, refs, check_dates=False).select(
                 "table_name", F.concat(F.lit("fk:"), "column_name").alias("rule"), F.col("orphans").alias("violations")
             )
             parts.append(fk)
