@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.dates import month_start
 from funnelworks.functions.numbers import pct, ratio
+from funnelworks.operators.skew import skew_join
 
 
 def zero_money() -> F.Column:
@@ -66,7 +67,7 @@ def slice_star(
         facts = facts.where((F.col("fact") != "order") | (F.col("product_id") == product))
     if region is not None:
         members = customers.where(F.col("region") == region).select("customer_id")
-        facts = facts.join(members, "customer_id", "left_semi")
+        facts = skew_join(facts, members, "customer_id", "left_semi")
     return facts.select("fact", "date_key", "customer_id", "channel_name", "item_id", "product_id", "revenue")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.text import trim_spaces
+from funnelworks.operators.skew import hot_keys, skew_join
 
 FIRST_SIGHTING_ORDER = ("batch_no", "line_no")
 
@@ -117,9 +118,13 @@ def resolve_fact_keys(
     dropped: a caller that loads the resolved rows must first require the
     unresolved ones to be empty.
     """
+    # A natural key can hold a large share of the fact (one marketplace
+    # customer): each key's hot values are found on the raw fact, split off
+    # and joined by broadcast.
+    hot = {natural: hot_keys(fact, natural) for _dim, natural, _s in dims}
     joined = fact
     for dim, natural, surrogate in dims:
-        joined = joined.join(dim.select(natural, surrogate), natural, "left")
+        joined = skew_join(joined, dim.select(natural, surrogate), natural, "left", hot=hot[natural])
     found = F.lit(True)
     broken = F.lit(False)
     for _dim, natural, surrogate in dims:

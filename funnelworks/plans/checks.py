@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.operators import dims, quality
+from funnelworks.operators.skew import hot_keys, skew_join
 from funnelworks.operators.calendar import FUNNEL_CALENDAR
 from funnelworks.sources import tables
 from funnelworks.sources.feeds import Feeds
@@ -193,7 +194,7 @@ def unresolved_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                          ("product_id", "raw_products")):
         found = f"_found_{column}"
         keys = f.table(feed).where(F.col(column).isNotNull()).select(column).distinct().withColumn(found, F.lit(True))
-        flagged = flagged.join(keys, column, "left")
+        flagged = skew_join(flagged, keys, column, "left", hot=hot_keys(lines, column))
         broken = broken | (F.col(column).isNotNull() & F.col(found).isNull())
     return flagged.where(broken).select(*lines.columns)
 

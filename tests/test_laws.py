@@ -240,3 +240,19 @@ def test_fact_work_never_funnels_into_one_partition(spark, small, job):
     plan = plan_text(getattr(reports, job)(spark, small))
     assert "SinglePartition" not in plan.split("\n\n")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_join_equals_the_plain_join(spark, how):
+    from funnelworks.operators.skew import hot_keys, skew_join
+
+    # Made-up facts: one key holds most rows, some keys are null or unknown to the dimension.
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, 1), ("zz", 2)],
+        "key string, v int",
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(40)], "key string, name string")
+    assert "hot" in hot_keys(facts, "key", fraction=0.2)
+    got = sorted(map(tuple, skew_join(facts, dim, "key", how, fraction=0.2).collect()), key=repr)
+    want = sorted(map(tuple, facts.join(dim, "key", how).collect()), key=repr)
+    assert got == want
