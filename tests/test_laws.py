@@ -256,3 +256,22 @@ def test_split_join_equals_the_plain_join(spark, how):
     got = sorted(map(tuple, skew_join(facts, dim, "key", how, fraction=0.2).collect()), key=repr)
     want = sorted(map(tuple, facts.join(dim, "key", how).collect()), key=repr)
     assert got == want
+
+
+def test_resolved_keys_map_back_to_the_natural_keys(spark, odd):
+    f = Feeds(spark, odd)
+    keyed = checks.keyed_dimensions(f)
+    resolved, unresolved = checks.resolved_order_lines(f)
+    lines = f.raw_order_lines
+    all_known = lines.where(F.col("customer_id").isNotNull() & F.col("channel_name").isNotNull()
+                            & F.col("product_id").isNotNull())
+    for _dim, natural, _s in keyed.values():
+        all_known = all_known.join(_dim.select(natural), natural, "left_semi")
+    assert resolved.count() == all_known.count()
+    back = resolved
+    for dim, natural, surrogate in keyed.values():
+        back = back.join(dim.select(natural, surrogate), surrogate)
+    cols = ["order_id", "date_key", "customer_id", "channel_name", "product_id", "quantity", "revenue", "order_status"]
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, all_known.select(*cols).collect()), key=repr)
+    assert unresolved.count() > 0
