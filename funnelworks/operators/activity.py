@@ -19,7 +19,8 @@ HOUR_MICROS = 3_600_000_000
 
 
 def _micros_between(later: F.Column, earlier: F.Column) -> F.Column:
-    return F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    """Microseconds from ``earlier`` to ``later``; zoneless, so no daylight-saving shift applies."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
 def _avg_hours(micros: F.Column) -> F.Column:

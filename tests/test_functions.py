@@ -45,3 +45,20 @@ def test_trimming_removes_spaces_only_or_spaces_and_tabs(spark):
     rows = df.select(trim_spaces(F.col("v")).alias("s"), trim_blank(F.col("v")).alias("b")).collect()
     assert [r.s for r in rows] == [None if v is None else v.strip(" ") for v in values]
     assert [r.b for r in rows] == [None if v is None else v.strip(" \t") for v in values]
+
+
+def test_lead_stage_hours_ignore_daylight_saving(spark):
+    from funnelworks.operators.activity import lead_stage_durations
+
+    # A made-up lead created the day before the 2024 spring-forward switch in New York.
+    rows = [("L1", 20240309, "C1", "Web", dt.datetime(2024, 3, 9, 12), "created", dt.datetime(2024, 3, 11)),
+            ("L1", 20240310, "C1", "Web", dt.datetime(2024, 3, 10, 12), "qualified", dt.datetime(2024, 3, 11))]
+    schema = ("lead_id string, date_key int, customer_id string, channel_name string, "
+              "event_timestamp timestamp_ntz, lead_status string, loaded_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = lead_stage_durations(spark.createDataFrame(rows, schema)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.avg_hours_to_qualified == 24.0
