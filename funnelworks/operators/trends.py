@@ -136,3 +136,23 @@ def yoy_sums_by_year(yoy_daily: DataFrame, years: list[int] | None = None) -> Da
         F.sum("last_year").cast("decimal(32,2)").alias("last_year"),
         F.sum("yoy_difference").cast("decimal(33,2)").alias("yoy_difference"),
     )
+
+
+def wow_revenue_by(lines_with_calendar: DataFrame, member: str) -> DataFrame:
+    """Per member (a channel, say), revenue per (calendar year, ISO week) against the member's previous row.
+
+    Only weeks in which the member had revenue have a row, so the previous
+    row can lie several weeks back. ``last_week`` is null for a member's
+    first row and ``wow_difference`` is then the revenue itself. The window
+    is partitioned by member over week-grained rows, never over lines.
+    """
+    weeks = lines_with_calendar.groupBy(member, "year", "week_of_year").agg(
+        F.min("full_date").alias("week_start_date"),
+        F.sum("revenue").cast("decimal(32,2)").alias("revenue"),
+    )
+    w = Window.partitionBy(member).orderBy("year", "week_of_year")
+    prior = F.lag("revenue").over(w).cast("decimal(32,2)")
+    out = weeks.select(member, "year", "week_of_year", "week_start_date", "revenue", prior.alias("last_week"))
+    return out.withColumn(
+        "wow_difference", _prior_difference(F.col("revenue"), F.col("last_week")).cast("decimal(33,2)")
+    )

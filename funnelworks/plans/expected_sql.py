@@ -783,3 +783,15 @@ SELECT date_key, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(pages) AS BIGINT
          AS single_page_share
 FROM s GROUP BY date_key
 """
+
+CHANNEL_WOW_REVENUE = f"""
+WITH {_CAL}, {_LINES},
+w AS (SELECT l.channel_name, cal.year, cal.week_of_year, min(cal.full_date) AS week_start_date,
+             sum(l.revenue) AS revenue
+      FROM lines l JOIN cal USING (date_key) GROUP BY 1, 2, 3),
+p AS (SELECT *, lag(revenue) OVER (PARTITION BY channel_name ORDER BY year, week_of_year) AS last_week FROM w)
+SELECT channel_name, year, week_of_year, week_start_date, CAST(revenue AS DECIMAL(32,2)) AS revenue,
+       CAST(last_week AS DECIMAL(32,2)) AS last_week,
+       CAST(coalesce(revenue - last_week, revenue) AS DECIMAL(33,2)) AS wow_difference
+FROM p
+"""

@@ -432,3 +432,10 @@ def session_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: sessions, page views, pages per session and single-page share of counted web events."""
     web = cleaning.counted_web(_feeds(spark, source_dir).raw_web_events)
     return activity.session_depth(web)
+
+
+def channel_wow_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Week-over-week revenue per marketing channel on calendar-year ISO-week groups."""
+    lines = cleaning.counted_orders(_feeds(spark, source_dir).raw_order_lines)
+    with_cal = daily.fact_with_calendar(lines, calendar_dim(spark))
+    return trends.wow_revenue_by(with_cal, "channel_name")

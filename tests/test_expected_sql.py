@@ -18,7 +18,7 @@ READ_ONLY = {
     weekly_conversion_merged_weeks wow_stage_counts wow_stage_counts_gap_filled customer_funnel
     channel_performance product_sales top_customers top_products funnel_kpis funnel_progression
     running_revenue_vs_last_year revenue_yoy_growth monthly_revenue_comparison revenue_by_region
-    signup_cohort_activity slice_star lead_stage_durations landing_lag_profile session_depth""".split()
+    signup_cohort_activity slice_star lead_stage_durations landing_lag_profile session_depth channel_wow_revenue""".split()
 }
 READ_ONLY.update(
     check_not_null=checks.check_not_null,
