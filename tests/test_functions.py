@@ -62,3 +62,19 @@ def test_lead_stage_hours_ignore_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.avg_hours_to_qualified == 24.0
+
+
+def test_metric_names_normalise_to_three_metrics_or_unsupported(spark):
+    from funnelworks.operators.metrics import normalize_metric
+
+    # Made-up request spellings.
+    cases = {
+        None: "running_total", "": "running_total", "   ": "running_total", "\tRunning_Total ": "running_total",
+        "running-total": "running_total", "RUNNING": "running_total", " wow": "wow", "Week_Over_Week": "wow",
+        "week-over-week\t": "wow", "YoY": "yoy", "year_over_year": "yoy", "Year-Over-Year": "yoy",
+        "mtd": "unsupported", "revenue": "unsupported", "yoy%": "unsupported", "week over week": "unsupported",
+        "forecast": "unsupported",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "m string")
+    got = {r.m: r.n for r in df.select("m", normalize_metric(F.col("m")).alias("n")).collect()}
+    assert got == cases
