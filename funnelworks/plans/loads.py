@@ -110,17 +110,20 @@ def _replace_all(spark: SparkSession, warehouse: Warehouse, layer: str, frames:
 
     Each table is its own write job; running them from a few driver threads
     lets small tables share the cluster instead of queueing behind each other.
+    Each table's load is stamped when its write commits, and the step's
+    audit rows are appended together once every table has committed.
     """
 
-    def one(name: str, df: DataFrame) -> int:
+    def one(name: str, df: DataFrame) -> tuple[int, tuple]:
         path = warehouse.path(layer, name)
         rows = tables.counted_write(df, lambda d: tables.replace_table(d, path))
-        tables.record_load(spark, warehouse, f"{layer}_{name}", None, "overwrite", rows)
-        return rows
+        return rows, tables.stamp_load(f"{layer}_{name}", None, "overwrite", rows)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {name: pool.submit(one, name, df) for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    tables.append_audit(spark, warehouse, sorted((stamp for _rows, stamp in done.values()), key=lambda r: r[2]))
+    return {name: rows for name, (rows, _stamp) in done.items()}
 
 
 def silver_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:

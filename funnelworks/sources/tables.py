@@ -141,19 +141,30 @@ def _next_load_id() -> int:
         return _last_id[0]
 
 
-def record_load(
-    spark: SparkSession, warehouse: Warehouse, table_name: str, year: int | None, operation: str, rows: int
-) -> None:
-    """Append one audit row for a load that has just committed.
+def stamp_load(table_name: str, year: int | None, operation: str, rows: int) -> tuple:
+    """An audit row for a load that has just committed: its id and commit time are taken now."""
+    load_id = _next_load_id()
+    committed = dt.datetime.fromtimestamp(load_id / 1_000_000, tz=dt.timezone.utc)
+    return (table_name, year, load_id, committed, operation, int(rows))
+
+
+def append_audit(spark: SparkSession, warehouse: Warehouse, stamped: list[tuple]) -> None:
+    """Append audit rows made by :func:`stamp_load`, in one write.
 
     Appends are serialised: concurrent appends to one folder would share the
     committer's temporary folder.
     """
+    if not stamped:
+        return
     with _audit_lock:
-        load_id = _next_load_id()
-        committed = dt.datetime.fromtimestamp(load_id / 1_000_000, tz=dt.timezone.utc)
-        row = [(table_name, year, load_id, committed, operation, int(rows))]
-        spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.audit_path)
+        spark.createDataFrame(stamped, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.audit_path)
+
+
+def record_load(
+    spark: SparkSession, warehouse: Warehouse, table_name: str, year: int | None, operation: str, rows: int
+) -> None:
+    """Append one audit row for a load that has just committed."""
+    append_audit(spark, warehouse, [stamp_load(table_name, year, operation, rows)])
 
 
 def load_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
