@@ -105,7 +105,9 @@ def silver_tables(spark: SparkSession, feeds: Feeds, calendar: Calendar = FUNNEL
     }
 
 
-def _replace_all(spark: SparkSession, warehouse: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+def _replace_all(
+    spark: SparkSession, warehouse: Warehouse, layer: str, frames: dict[str, DataFrame], audit_prefix: str | None = None
+) -> dict[str, int]:
     """Replace several independent tables concurrently; rows written per table.
 
     Each table is its own write job; running them from a few driver threads
@@ -117,7 +119,8 @@ def _replace_all(spark: SparkSession, warehouse: Warehouse, layer: str, frames:
     def one(name: str, df: DataFrame) -> tuple[int, tuple]:
         path = warehouse.path(layer, name)
         rows = tables.counted_write(df, lambda d: tables.replace_table(d, path))
-        return rows, tables.stamp_load(f"{layer}_{name}", None, "overwrite", rows)
+        prefix = f"{layer}_" if audit_prefix is None else audit_prefix
+        return rows, tables.stamp_load(f"{prefix}{name}", None, "overwrite", rows)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {name: pool.submit(one, name, df) for name, df in frames.items()}
@@ -166,13 +169,8 @@ def metric_tables_refresh(spark: SparkSession, mart: DataFrame, warehouse: Wareh
         "gold_week_over_week": trends.wow_revenue(mart).drop("year", "week_of_year"),
         "gold_year_over_year": trends.yoy_daily_revenue(mart),
     }
-    counts = []
-    for name, df in built.items():
-        path = warehouse.path("gold", name)
-        rows = tables.counted_write(df, lambda d, p=path: tables.replace_table(d, p, rebalance=False))
-        tables.record_load(spark, warehouse, name, None, "overwrite", rows)
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    counts = _replace_all(spark, warehouse, "gold", built, audit_prefix="")
+    return spark.createDataFrame([(n, counts[n]) for n in METRIC_TABLES], COUNTS_SCHEMA)
 
 
 def daily_funnel_mart(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
