@@ -83,7 +83,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> Non
     """
     sc = df.sparkSession.sparkContext
     if sc.master.startswith("local"):
-        spread = df.repartition(sc.defaultParallelism * 4, partition_column)
+        spread = df.repartition(sc.defaultParallelism, partition_column)
     else:
         spread = df.hint("rebalance", partition_column)
     (
