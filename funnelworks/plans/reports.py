@@ -243,7 +243,13 @@ def latest_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_requests(spark: SparkSession, source_dir: str, default_date: dt.date = DEFAULT_ASK_DATE) -> DataFrame:
-    daily_rev = _daily_revenue(spark, source_dir)
+    """Answer every row of the metric-request feed in one plan.
+
+    The daily revenue behind the four lookup tables is one row per calendar
+    day; it is checkpointed once, so the order lines are aggregated once
+    rather than once per lookup.
+    """
+    daily_rev = _daily_revenue(spark, source_dir).checkpoint()
     return metrics.metric_requests(
         _feeds(spark, source_dir).metric_asks,
         trends.running_revenue(daily_rev),
