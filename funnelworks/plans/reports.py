@@ -339,7 +339,8 @@ def funnel_progression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def running_revenue_vs_last_year(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    return dashboard.running_revenue_vs_last_year(_daily_revenue(spark, source_dir), year)
+    """Year-to-date revenue beside last year's; the comparison is a self-join of the checkpointed daily revenue."""
+    return dashboard.running_revenue_vs_last_year(_daily_revenue(spark, source_dir).checkpoint(), year)
 
 
 def revenue_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,7 +348,8 @@ def revenue_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.monthly_revenue_comparison(_daily_revenue(spark, source_dir))
+    """Each month against the same month a year earlier, from the checkpointed daily revenue (one fact scan)."""
+    return dashboard.monthly_revenue_comparison(_daily_revenue(spark, source_dir).checkpoint())
 
 
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
