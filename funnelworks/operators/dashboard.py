@@ -78,14 +78,22 @@ def _totals(web: DataFrame, leads: DataFrame, lines: DataFrame) -> DataFrame:
     single distinct aggregate grouped by kind, then folded into one row.
     """
     none_money = F.lit(None).cast("decimal(12,2)")
+
+    def tagged(kind: str) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col("lead_id").alias("id"))
+
+    # One pass over the leads yields both the lead and the opportunity ids.
+    lead_ids = (
+        leads.select(
+            F.explode(F.array(tagged("leads"), F.when(F.col("lead_status") == "opportunity", tagged("opportunities"))))
+            .alias("x")
+        )
+        .where(F.col("x").isNotNull())
+        .select("x.kind", "x.id", none_money.alias("revenue"))
+    )
     ids = (
         web.select(F.lit("visits").alias("kind"), F.col("session_id").alias("id"), none_money.alias("revenue"))
-        .unionByName(leads.select(F.lit("leads").alias("kind"), F.col("lead_id").alias("id"), none_money.alias("revenue")))
-        .unionByName(
-            leads.where(F.col("lead_status") == "opportunity").select(
-                F.lit("opportunities").alias("kind"), F.col("lead_id").alias("id"), none_money.alias("revenue")
-            )
-        )
+        .unionByName(lead_ids)
         .unionByName(lines.select(F.lit("orders").alias("kind"), F.col("order_id").alias("id"), "revenue"))
     )
     per_kind = ids.groupBy("kind").agg(F.count_distinct("id").alias("n"), F.sum("revenue").alias("revenue"))
