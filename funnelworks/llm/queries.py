@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.llm.bpe import read_vocabulary, round_trip
 from funnelworks.llm.labelled import held_out
 from funnelworks.llm.line_rules import clean_lines
+from funnelworks.llm.near_copies import near_copies
+from funnelworks.llm.packing import pack_documents
 from funnelworks.llm.quality_model import fit_quality, score_quality
+from funnelworks.llm.repeats import remove_repeats
 from funnelworks.llm.shards import number_in_shards, rendezvous_shard
 from funnelworks.llm.toxicity import fit_toxicity, score_toxicity
 from funnelworks.llm.url_filter import judge_urls
@@ -20,6 +27,14 @@ ALLOW = ("com/", "www.example.com/en/")
 BLOCK = ("example.com/en/", "net/es/", "net/fr/")
 
 
+#: File of the folder in TOKENIZER_DIR.
+VOCABULARY = "byte_bpe_50k.json"
+
+
+def _vocabulary_path() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -63,3 +78,26 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judges every page's address by the allow and block rules."""
     return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), ALLOW, BLOCK).drop("url")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document and decodes it again, and returns digests of both."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return round_trip(docs, read_vocabulary(str(_vocabulary_path()))).drop("text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into sequences of at most 1024 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _vocabulary_path().read_text(encoding="utf-8"), with_ids=False)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes all 20-word sequences that occur earlier in the documents, and returns a digest of what is left."""
+    docs = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("kept_text", r"[ \t\n\x0B\f\r]+", " "))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups all documents connected by a similarity of 0.9 on three-word shingles."""
+    return near_copies(_table(spark, folder, "documents"), words=3, threshold=0.9)
