@@ -107,7 +107,7 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000, with_ids: bool = True
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000
 ) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
@@ -118,7 +118,7 @@ def pack_documents(
     fuller. Repeated rows are packed as often as they occur; other columns are
     left out.
     """
-    pieces = cut_documents(docs, tokenizer, key, text, size, end_id, with_ids)
+    pieces = cut_documents(docs, tokenizer, key, text, size, end_id, with_ids=False)
     cells = docs.count() // cell_rows + 1
     schema = StructType([*pieces.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
 

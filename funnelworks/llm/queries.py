@@ -12,6 +12,7 @@ from funnelworks.llm.bpe import read_vocabulary, round_trip
 from funnelworks.llm.labelled import held_out
 from funnelworks.llm.line_rules import clean_lines
 from funnelworks.llm.near_copies import near_copies
+from funnelworks.llm.near_vectors import near_vectors
 from funnelworks.llm.packing import pack_documents
 from funnelworks.llm.quality_model import fit_quality, score_quality
 from funnelworks.llm.repeats import remove_repeats
@@ -31,7 +32,7 @@ BLOCK = ("example.com/en/", "net/es/", "net/fr/")
 VOCABULARY = "byte_bpe_50k.json"
 
 
-def _vocabulary_path() -> Path:
+def vocabulary_path() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
@@ -83,12 +84,12 @@ def page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document and decodes it again, and returns digests of both."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return round_trip(docs, read_vocabulary(str(_vocabulary_path()))).drop("text")
+    return round_trip(docs, read_vocabulary(str(vocabulary_path()))).drop("text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of at most 1024 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), _vocabulary_path().read_text(encoding="utf-8"), with_ids=False)
+    return pack_documents(_table(spark, folder, "documents"), vocabulary_path().read_text(encoding="utf-8"))
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +102,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups all documents connected by a similarity of 0.9 on three-word shingles."""
     return near_copies(_table(spark, folder, "documents"), words=3, threshold=0.9)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links all embeddings of one label from a cosine similarity of 0.98 on."""
+    return near_vectors(_table(spark, folder, "embeddings"))
