@@ -39,7 +39,8 @@ def fit_on_sample(
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(tuple(fit(table["sample"].combine_chunks(), table["target"].to_numpy())))]})
 
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64(key), key).select("sample", "target")
-    return pickle.loads(ordered.mapInArrow(run, "model binary").first()[0])
+    fitted = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted[0]) if fitted else tuple(fit(pa.array([], pa.string()), np.zeros(0)))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
