@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 6 << 20
-PART_BYTES = 32 << 20
+GROUP_BYTES = 4 << 20
+PART_BYTES = 16 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
 

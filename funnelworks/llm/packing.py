@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -25,6 +26,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     fields = StructType([docs.schema[key], *StructType.fromDDL("piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on each core; threads of the tokenizer's own would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(tokenizer)
         encoder.no_truncation()
         encoder.no_padding()
