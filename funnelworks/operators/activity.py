@@ -90,8 +90,12 @@ def landing_lag_profile(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def session_depth(web: DataFrame) -> DataFrame:
-    """Per day: sessions, page views, pages per session and the share of single-page sessions."""
-    per_session = web.groupBy("date_key", "session_id").agg(F.count(F.lit(1)).alias("pages"))
+    """Per day: sessions, page views, pages per session and the share of single-page sessions.
+
+    Rows of a session with the same time are copies of one page view.
+    """
+    views = web.select("date_key", "session_id", "event_timestamp").distinct()
+    per_session = views.groupBy("date_key", "session_id").agg(F.count(F.lit(1)).alias("pages"))
     per_day = per_session.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("pages").alias("page_views"),

@@ -101,12 +101,16 @@ def expected_values(days: DataFrame, profile: Profile, in_sample: bool = True) -
 
 
 def _robust_z(df: DataFrame, residual: str) -> DataFrame:
-    """Add ``z_score``: residual over 1.4826 x its median absolute deviation (a robust sigma)."""
+    """Add ``z_score``: distance from the median residual over 1.2533 x the mean distance.
+
+    For normal residuals that is their standard deviation, and it is above 0 as
+    soon as any two differ, also where most days are quiet.
+    """
     med = df.agg(F.median(residual)).first()[0]
     if med is None:
         return df.withColumn("z_score", F.lit(None).cast("double"))
-    mad = df.agg(F.median(F.abs(F.col(residual) - F.lit(med)))).first()[0]
-    z = F.try_divide(F.col(residual) - F.lit(med), F.lit(1.4826 * (mad or 0.0)))
+    spread = df.agg(F.mean(F.abs(F.col(residual) - F.lit(med)))).first()[0]
+    z = F.try_divide(F.col(residual) - F.lit(med), F.lit(1.2533 * spread))
     return df.withColumn("z_score", z)
 
 
@@ -124,8 +128,7 @@ def flag_anomalies(
     so a halving counts the same at any level. A day's residual is
     ``sqrt(actual) - sqrt(expected)``, which steadies the noise of small
     daily counts so that a quiet day is not mistaken for an outage. Each is
-    scaled by a robust sigma over all periods of its grain. Days are judged
-    only when the measure is non-zero on most days. Returns ``grain,
+    scaled by a robust sigma over all periods of its grain. Returns ``grain,
     period_start, measure, actual, expected, z_score`` for periods beyond
     the threshold.
     """
@@ -148,13 +151,7 @@ def flag_anomalies(
         .select(F.lit("month").alias("grain"), "period_start", "actual", "expected")
         .withColumn("_r", ratio("actual", "expected"))
     )
-    # When most days are zero the daily spread is degenerate (any sale would look extreme), so days
-    # are only judged for a measure that is active on most days; months are judged always.
-    typical_day = days.agg(F.median("value")).first()[0] or 0.0
-    if typical_day > 0:
-        flagged_days = _robust_z(per_day, "_r").where(F.abs("z_score") > day_threshold)
-    else:
-        flagged_days = per_day.withColumn("z_score", F.lit(None).cast("double")).limit(0)
+    flagged_days = _robust_z(per_day, "_r").where(F.abs("z_score") > day_threshold)
     flagged_months = _robust_z(per_month, "_r").where(F.abs("z_score") > month_threshold)
     return flagged_months.unionByName(flagged_days).select(
         "grain",

@@ -169,10 +169,13 @@ def dim_insert_new(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    merged = merged_customer_dim(Feeds(spark, source_dir))
-    return dims.assign_surrogate_keys(None, merged, "customer_id", key_column="customer_key").select(
-        "customer_id", "customer_key", "batch_no"
-    )
+    """Each customer's key, made from the batch and the feed line of the first sighting.
+
+    So keys rise from batch to batch, and customers added later change no other key.
+    """
+    first = dims.first_sighting(Feeds(spark, source_dir).raw_customers, "customer_id")
+    key = F.shiftleft(F.col("batch_no").cast("long"), 40) + F.col("line_no") + 1
+    return first.select("customer_id", key.alias("customer_key"), "batch_no")
 
 
 def resolve_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:

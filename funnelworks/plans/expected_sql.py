@@ -776,7 +776,7 @@ LANDING_LAG_PROFILE = "\nUNION ALL\n".join(_lag_part(t) for t in ("raw_web_event
 
 SESSION_DEPTH = f"""
 WITH {_CAL}, {_WEB},
-s AS (SELECT date_key, session_id, count(*) AS pages FROM web JOIN cal USING (date_key) GROUP BY 1, 2)
+s AS (SELECT date_key, session_id, count(DISTINCT event_timestamp) AS pages FROM web JOIN cal USING (date_key) GROUP BY 1, 2)
 SELECT date_key, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(pages) AS BIGINT) AS page_views,
        ((CAST(sum(pages) AS HUGEINT) * 20000 + count(*)) // (count(*) * 2)) / 10000.0 AS pages_per_session,
        ((CAST(count(*) FILTER (WHERE pages = 1) AS HUGEINT) * 20000 + count(*)) // (count(*) * 2)) / 10000.0

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.functions.text import trim_spaces
 from funnelworks.operators import cleaning, daily, dims, trends
 from funnelworks.operators.calendar import DIM_DATE_COLUMNS, FUNNEL_CALENDAR, Calendar, calendar_dim
 from funnelworks.sources import tables
@@ -97,7 +98,7 @@ def silver_tables(spark: SparkSession, feeds: Feeds, calendar: Calendar = FUNNEL
     return {
         "dim_date": calendar_dim(spark, calendar),
         "dim_customer": dims.customer_dim(feeds.raw_customers),
-        "dim_channel": dims.channel_dim(feeds.raw_channels),
+        "dim_channel": dims.channel_dim(feeds.raw_channels).withColumn("channel_name", trim_spaces(F.col("channel_name"))),
         "dim_product": dims.product_dim(feeds.raw_products),
         "fact_web_events": daily.derive_event_date(cleaning.clean_web_events(feeds.raw_web_events)),
         "fact_lead_events": daily.derive_event_date(cleaning.clean_lead_events(feeds.raw_lead_events)),

@@ -3,8 +3,8 @@ r"""Header CSV export and typed CSV import.
 The CSV dialect keeps every value exact: leading and trailing white space is
 written and read as is, quotes are doubled inside quoted values, an empty
 string is written as ``""`` and a null as ``\N`` (the usual bulk-load
-marker), so the two stay apart. A text value that is exactly ``\N`` would
-read back as null.
+marker), so the two stay apart. A text value that begins with a backslash gets
+another one in front, which reading takes off again.
 
 Reading matches columns by header name, not position, and casts each with
 ANSI semantics, so a value that does not parse fails the read instead of
@@ -34,8 +34,10 @@ _DIALECT = {
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 header CSV files with ISO dates, replacing ``path``."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    marked = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in texts}
     (
-        df.write.mode("overwrite")
+        df.withColumns(marked).write.mode("overwrite")
         .options(**_DIALECT)
         .option("quoteAll", "false")
         .csv(path)
@@ -66,7 +68,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def _strict_cast(value: F.Column, dtype: T.DataType) -> F.Column:
     """Cast text to ``dtype``; a non-null value that does not parse raises, whatever the ANSI setting."""
     if isinstance(dtype, T.StringType):
-        return value
+        return F.when(value.startswith("\\\\"), F.substr(value, F.lit(2))).otherwise(value)
     if isinstance(dtype, T.BooleanType):
         # A flag is true only when it reads "true" in any letter case; any other text is false.
         return F.when(value.isNotNull(), F.lower(value) == F.lit("true"))
