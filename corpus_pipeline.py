@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.llm.bpe import read_vocabulary
 from funnelworks.llm.line_rules import clean_lines
 from funnelworks.llm.near_copies import near_copies
 from funnelworks.llm.packing import pack_documents
@@ -51,7 +52,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lays the documents' tokens out in sequences of at most 1024."""
-    return pack_documents(docs, vocabulary_path().read_text(encoding="utf-8"))
+    return pack_documents(docs, read_vocabulary(str(vocabulary_path())))
 
 
 STAGES = [

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from hashlib import sha256
 from itertools import chain
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import regex
@@ -65,17 +66,20 @@ class TokenAutomaton:
         self._made = {c: (step, a, b) for step, (a, b, c) in enumerate(vocabulary.merges, 1)}
         self._removed = {(a, b): step for step, (a, b, _) in enumerate(vocabulary.merges, 1)}
         self._tables: dict[tuple[int, int], bool] = {}
-        self._starts: dict[int, dict] = {}
+        # A tree of labels by their bytes; -1 leads to the longest label that has ended so far.
+        self._starts: dict[int, Any] = {}
+        self._sizes: dict[int, int] = {}
         self._shorter: dict[int, int | None] = {}
         whole = set(vocabulary.special.values())
         usable = [(label, t) for t, label in vocabulary.labels.items() if t not in whole and (t in merged or len(label) == 1)]
         for label, token in sorted(usable):
             node, before = self._starts, None
             for byte in label:
-                node = node.setdefault(byte, {})
                 before = node.get(-1, before)
+                node = node.setdefault(byte, {-1: before})
             node[-1] = token
             self._shorter[token] = before
+            self._sizes[token] = len(label)
 
     def _has_arc(self, state: int, label: int) -> bool:
         time = len(self._removed)
@@ -98,74 +102,74 @@ class TokenAutomaton:
         Long labels are tried first. Only one path spells each beginning of the
         word, so an end from which the rest can't be spelt is never tried again.
         """
+        arcs, sizes, shorter = self._tables, self._sizes, self._shorter
         path: list[int] = []
         dead: set[int] = set()
-        at, n, label = 0, len(word), None
+        at, n, state = 0, len(word), None
         while at < n:
-            if label is None:
-                node = self._starts
-                for i in range(at, n):
-                    node = node.get(word[i])
-                    if node is None:
-                        break
-                    label = node.get(-1, label)
-            while label is not None:
-                end = at + len(self.labels[label])
-                if end not in dead:
-                    if not path:
-                        break
-                    arc = self._tables.get((path[-1], label))
-                    if arc is None:
-                        arc = self._tables[path[-1], label] = self._has_arc(path[-1], label)
-                    if arc:
-                        break
-                label = self._shorter[label]
-            if label is not None:
-                path.append(label)
-                at, label = end, None
-                continue
-            dead.add(at)
-            label = path.pop()
-            at -= len(self.labels[label])
-            label = self._shorter[label]
-            while label is None:
+            node = self._starts
+            for byte in word[at:]:
+                longer = node.get(byte)
+                if longer is None:
+                    break
+                node = longer
+            label = node[-1]
+            while True:
+                while label is not None:
+                    end = at + sizes[label]
+                    if end not in dead:
+                        if state is None:
+                            break
+                        arc = arcs.get((state, label))
+                        if arc is None:
+                            arc = arcs[state, label] = self._has_arc(state, label)
+                        if arc:
+                            break
+                    label = shorter[label]
+                if label is not None:
+                    break
                 dead.add(at)
                 label = path.pop()
-                at -= len(self.labels[label])
-                label = self._shorter[label]
+                at -= sizes[label]
+                state, label = path[-1] if path else None, shorter[label]
+            path.append(label)
+            at, state = end, label
         return tuple(path)
 
 
 class Codec(dict):
-    """Encodes and decodes texts; remembers the ids of words it has met."""
+    """Encodes and decodes texts; remembers the ids of words it has met, as ``form`` makes them."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, form: Callable[[tuple[int, ...]], Any] = tuple):
         super().__init__()
+        self._form = form
         self._automaton = TokenAutomaton(vocabulary)
         self._any, self._latin = regex.compile(SPLIT), re.compile(LATIN_SPLIT)
         self._special = vocabulary.special
-        self._breaks = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
+        self._breaks = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> Any:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = ids = self._automaton.encode(word.encode())
+        self[word] = ids = self._form((self._special[word],) if word in self._special else self._automaton.encode(word.encode()))
         return ids
 
-    def _words(self, text: str) -> list[str]:
+    def _split(self, text: str) -> list[str]:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
             return self._any.findall(text)
         return self._latin.findall(text)
 
+    def words(self, text: str) -> list[str]:
+        """The text's words in order, special tokens among them."""
+        if not any(word in text for word in self._special):
+            return self._split(text)
+        parts = self._breaks.split(text)
+        return [word for part in parts for word in ([part] if part in self._special else self._split(part))]
+
     def encode(self, text: str) -> list[int]:
-        if self._breaks is None or not any(word in text for word in self._special):
-            return list(chain.from_iterable(map(self.__getitem__, self._words(text))))
-        ids: list[int] = []
-        for part in self._breaks.split(text):
-            ids += [self._special[part]] if part in self._special else chain.from_iterable(map(self.__getitem__, self._words(part)))
-        return ids
+        return list(chain.from_iterable(map(self.__getitem__, self.words(text))))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self._automaton.labels.__getitem__, ids)).decode("utf-8", "replace")

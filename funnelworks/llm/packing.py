@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import pickle
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -11,37 +13,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from funnelworks.llm.bpe import Codec, Vocabulary
 from funnelworks.llm.words import slices
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:
+@lru_cache(maxsize=1)
+def _codec(vocabulary: bytes) -> Codec:
+    """The codec of a pickled vocabulary. A Python worker keeps it, with the words it has met, for its next tasks."""
+    return Codec(pickle.loads(vocabulary), lambda ids: array("I", ids).tobytes())
+
+
+def cut_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:
     """The pieces of every document's token ids, each followed by ``end_id``.
 
-    ``tokenizer`` is the JSON of a ``tokenizers`` file. Only documents longer
-    than ``size`` are cut: what exceeds whole pieces comes first. A null text
-    counts as empty, so it has one piece with the end id.
+    Only documents longer than ``size`` are cut: what exceeds whole pieces
+    comes first. A null text counts as empty, so it has one piece with the end
+    id. A word's ids are kept as bytes, so a text's ids are joined without a
+    Python object for each.
     """
     fields = StructType([docs.schema[key], *StructType.fromDDL("piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids).fields])
 
+    held_vocabulary = pickle.dumps(vocabulary)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs a task on each core; threads of the tokenizer's own would only hold memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.no_truncation()
-        encoder.no_padding()
+        codec = _codec(held_vocabulary)
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             for lo, hi in slices(texts, 256 << 10):
                 rows: list[tuple[int, int, int, int, int]] = []
                 held: list[np.ndarray] = []
-                values = [t or "" for t in texts.slice(lo, hi - lo).to_pylist()]
-                for i, found in enumerate(encoder.encode_batch_fast(values, add_special_tokens=False), lo):
-                    ids = np.array([*found.ids, end_id], "<u4")
+                for i, value in enumerate(texts.slice(lo, hi - lo).to_pylist(), lo):
+                    ids = np.frombuffer(b"".join([*map(codec.__getitem__, codec.words(value or "")), end]), "<u4")
                     cuts = [0, *range(len(ids) % size or size, len(ids), size), len(ids)] if len(ids) > size else [0, len(ids)]
-                    for piece, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                        rows.append((i, piece, start, end - start, crc32(ids[start:end])))
+                    for piece, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                        rows.append((i, piece, start, stop - start, crc32(ids[start:stop])))
                     held.append(ids.view("<i4"))
                 at, piece, start, length, digest = np.array(rows, np.int64).reshape(-1, 5).T
                 columns = [keys.take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, digest))]
@@ -110,7 +117,7 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000
+    docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000
 ) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
@@ -121,7 +128,7 @@ def pack_documents(
     fuller. Repeated rows are packed as often as they occur; other columns are
     left out.
     """
-    pieces = cut_documents(docs, tokenizer, key, text, size, end_id, with_ids=False)
+    pieces = cut_documents(docs, vocabulary, key, text, size, end_id, with_ids=False)
     cells = docs.count() // cell_rows + 1
     schema = StructType([*pieces.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
 

@@ -89,7 +89,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of at most 1024 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), vocabulary_path().read_text(encoding="utf-8"))
+    return pack_documents(_table(spark, folder, "documents"), read_vocabulary(str(vocabulary_path())))
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Text operators against brute force, on small made-up documents with odd rows."""
 
-import json
 import os
 import random
 import re
@@ -107,8 +106,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text():
 
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        held = json.dumps(json.load(file))
+    held = bpe.read_vocabulary(path)
     rows = packing.pack_documents(docs, held).collect()
     library = Tokenizer.from_file(path)
     ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(_texts())}
