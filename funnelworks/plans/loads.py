@@ -113,13 +113,14 @@ def _replace_all(
 
     Each table is its own write job; running them from a few driver threads
     lets small tables share the cluster instead of queueing behind each other.
+    Facts are written where their rows are, without a shuffle.
     Each table's load is stamped when its write commits, and the step's
     audit rows are appended together once every table has committed.
     """
 
     def one(name: str, df: DataFrame) -> tuple[int, tuple]:
         path = warehouse.path(layer, name)
-        rows = tables.counted_write(df, lambda d: tables.replace_table(d, path))
+        rows = tables.counted_write(df, lambda d: tables.replace_table(d, path, rebalance=not name.startswith("fact_")))
         prefix = f"{layer}_" if audit_prefix is None else audit_prefix
         return rows, tables.stamp_load(f"{prefix}{name}", None, "overwrite", rows)
 
