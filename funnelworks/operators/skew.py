@@ -2,10 +2,10 @@
 
 A shuffle join sends every row of a key to one task, so a customer holding
 a third of all events would make one task do a third of the work. Here the
-hot keys are found from a sample of the fact, the fact is split into hot
-and other rows, hot rows are joined to just the hot keys' dimension rows by
-broadcast (no shuffle of the fact side at all), and the other rows take an
-ordinary join. The broadcast side is bounded by construction: a key is hot
+hot keys are found from a sample of the fact, and their dimension rows are
+broadcast. The other keys take a shuffle join, in which rows with a hot key or
+none, which can't match there, are spread over all tasks. The fact is read
+and shuffled once. The broadcast side is bounded by construction: a key is hot
 only if it holds at least ``min_share`` of the sampled rows, so there are at
 most ``1 / min_share`` hot keys.
 """
@@ -52,7 +52,7 @@ def skew_join(
     min_share: float = DEFAULT_MIN_SHARE,
     hot: list | None = None,
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys split off and joined by broadcast.
+    """``fact.join(dim, key, how)`` without a task that holds all rows of a hot key or of none.
 
     ``how`` is one the fact side drives: inner, left, left_semi or left_anti.
     The result has the same rows as the plain join. ``hot`` may be given
@@ -63,9 +63,23 @@ def skew_join(
         raise ValueError(f"unsupported join type for a split join: {how}")
     if hot is None:
         hot = hot_keys(fact, key, fraction, min_share)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    other_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(other_part)
+    exists = how in ("left_semi", "left_anti")
+    members = dim.select(key).distinct() if exists else dim
+    added = [c for c in members.columns if c != key]
+    row = F.struct(F.lit(True).alias("_found"), *added)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+
+    # Where a row goes in the shuffle: with its key, or anywhere if it can't match.
+    place = F.when(F.col(key).isNull() | is_hot, F.xxhash64(*fact.columns)).otherwise(F.xxhash64(key))
+    others = members.where(~is_hot).select(key, F.xxhash64(key).alias("_place"), row.alias("_other"))
+    joined = fact.withColumn("_place", place).join(others, [key, "_place"], "left")
+    match = F.col("_other")
+    if hot:
+        joined = joined.join(F.broadcast(members.where(is_hot).select(key, row.alias("_hot"))), key, "left")
+        match = F.coalesce("_hot", "_other")
+    joined = joined.withColumn("_match", match)
+    if how in ("inner", "left_semi"):
+        joined = joined.where("_match is not null")
+    elif how == "left_anti":
+        joined = joined.where("_match is null")
+    return joined.select(key, *[c for c in fact.columns if c != key], *[F.col("_match").getField(c).alias(c) for c in added])

@@ -8,7 +8,10 @@ the reports are usually run with.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +28,46 @@ def _feeds(spark: SparkSession, source_dir: str) -> Feeds:
     return Feeds(spark, source_dir)
 
 
-def _daily_revenue(spark: SparkSession, source_dir: str, calendar: Calendar = FUNNEL_CALENDAR) -> DataFrame:
-    f = _feeds(spark, source_dir)
-    return daily.daily_revenue(calendar_dim(spark, calendar), cleaning.counted_orders(f.raw_order_lines, calendar))
+DayRange = tuple[dt.date, dt.date]
+
+
+def _on_days(fact: DataFrame, *ranges: DayRange) -> DataFrame:
+    """The fact's rows in any of the day ranges (all without one). The key ranges reach the Parquet scan."""
+    if not ranges:
+        return fact
+    keys = [[d.year * 10000 + d.month * 100 + d.day for d in days] for days in ranges]
+    return fact.where(reduce(or_, (F.col("date_key").between(*k) for k in keys)))
+
+
+def _years(first: int, last: int) -> DayRange:
+    return dt.date(first, 1, 1), dt.date(last, 12, 31)
+
+
+def _with_year_before(day: dt.date) -> list[DayRange]:
+    """The day and the last earlier one of the same month and day; for 29 February that is in the last leap year."""
+    year = day.year - 1
+    while (day.month, day.day) == (2, 29) and not calendar.isleap(year):
+        year -= 1
+    before = day.replace(year=year)
+    return [(day, day), (before, before)]
+
+
+def _year_with_year_before(year: int) -> list[DayRange]:
+    return [_years(year - 1, year), *(_with_year_before(dt.date(year, 2, 29)) if calendar.isleap(year) else [])]
 
 
-def _counted(spark: SparkSession, source_dir: str, calendar: Calendar = FUNNEL_CALENDAR):
+def _daily_revenue(spark: SparkSession, source_dir: str, *ranges: DayRange) -> DataFrame:
+    """Revenue per calendar day. With day ranges, only their order lines are read and other days show zero."""
+    lines = _on_days(_feeds(spark, source_dir).raw_order_lines, *ranges)
+    return daily.daily_revenue(calendar_dim(spark), cleaning.counted_orders(lines))
+
+
+def _counted(spark: SparkSession, source_dir: str, days: Calendar = FUNNEL_CALENDAR):
     f = _feeds(spark, source_dir)
     return (
-        cleaning.counted_web(f.raw_web_events, calendar),
-        cleaning.counted_leads(f.raw_lead_events, calendar),
-        cleaning.counted_orders(f.raw_order_lines, calendar),
+        cleaning.counted_web(f.raw_web_events, days),
+        cleaning.counted_leads(f.raw_lead_events, days),
+        cleaning.counted_orders(f.raw_order_lines, days),
     )
 
 
@@ -137,8 +169,8 @@ def ytd_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.ytd_revenue(daily_completed_revenue(spark, source_dir))
 
 
-def _wow(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.wow_revenue(_daily_revenue(spark, source_dir))
+def _wow(spark: SparkSession, source_dir: str, *ranges: DayRange) -> DataFrame:
+    return trends.wow_revenue(_daily_revenue(spark, source_dir, *ranges))
 
 
 def wow_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,8 +181,12 @@ def wow_revenue_iso_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.wow_revenue_iso_weeks(_daily_revenue(spark, source_dir))
 
 
+def _yoy(spark: SparkSession, source_dir: str, *ranges: DayRange) -> DataFrame:
+    return trends.yoy_daily_revenue(_daily_revenue(spark, source_dir, *ranges))
+
+
 def yoy_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.yoy_daily_revenue(_daily_revenue(spark, source_dir))
+    return _yoy(spark, source_dir)
 
 
 def yoy_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,15 +201,15 @@ def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_for_year(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    return metrics.revenue_for_year(_daily_revenue(spark, source_dir), year)
+    return metrics.revenue_for_year(_daily_revenue(spark, source_dir, _years(year, year)), year)
 
 
 def revenue_on_date(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 11, 29)) -> DataFrame:
-    return metrics.value_on_date(_daily_revenue(spark, source_dir), day, "revenue")
+    return metrics.value_on_date(_daily_revenue(spark, source_dir, (day, day)), day, "revenue")
 
 
 def orders_on_date(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 11, 29)) -> DataFrame:
-    lines = cleaning.counted_orders(_feeds(spark, source_dir).raw_order_lines)
+    lines = cleaning.counted_orders(_on_days(_feeds(spark, source_dir).raw_order_lines, (day, day)))
     per_day = daily.daily_measures(calendar_dim(spark), lines=lines)
     return metrics.value_on_date(per_day, day, "orders")
 
@@ -181,15 +217,17 @@ def orders_on_date(spark: SparkSession, source_dir: str, day: dt.date = dt.date(
 def running_revenue_on_date(
     spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 11, 29)
 ) -> DataFrame:
-    return metrics.value_on_date(running_revenue(spark, source_dir), day, "running_revenue")
+    return metrics.value_on_date(
+        trends.running_revenue(_daily_revenue(spark, source_dir, (FUNNEL_CALENDAR.start, day))), day, "running_revenue"
+    )
 
 
 def wow_for_date(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    return metrics.wow_for_date(_wow(spark, source_dir), day)
+    return metrics.wow_for_date(_wow(spark, source_dir, _years(day.year - 1, day.year)), day)
 
 
 def yoy_on_date(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 2, 29)) -> DataFrame:
-    yoy = yoy_daily_revenue(spark, source_dir)
+    yoy = _yoy(spark, source_dir, *_with_year_before(day))
     return metrics.value_on_date(yoy, day, "revenue", "last_year", "yoy_difference")
 
 
@@ -199,35 +237,40 @@ def yoy_two_dates(
     first: dt.date = dt.date(2024, 11, 29),
     second: dt.date = dt.date(2023, 11, 24),
 ) -> DataFrame:
-    return metrics.yoy_two_dates(yoy_daily_revenue(spark, source_dir), first, second)
+    return metrics.yoy_two_dates(
+        _yoy(spark, source_dir, *_with_year_before(first), *_with_year_before(second)), first, second
+    )
 
 
 def yoy_for_year(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    return trends.yoy_sums_by_year(yoy_daily_revenue(spark, source_dir), [year])
+    return trends.yoy_sums_by_year(_yoy(spark, source_dir, *_year_with_year_before(year)), [year])
 
 
 def yoy_two_years(spark: SparkSession, source_dir: str, years: tuple[int, int] = (2023, 2025)) -> DataFrame:
     """Each requested year against its own previous year, never against the other."""
-    return trends.yoy_sums_by_year(yoy_daily_revenue(spark, source_dir), list(years))
+    ranges = [days for year in years for days in _year_with_year_before(year)]
+    return trends.yoy_sums_by_year(_yoy(spark, source_dir, *ranges), list(years))
 
 
-def _week_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+def _week_inputs(spark: SparkSession, source_dir: str, day: dt.date, align_weekday: bool = False) -> DataFrame:
     f = _feeds(spark, source_dir)
+    start, end, prior_start, prior_end = metrics.week_ranges(day, align_weekday)
+    weeks = [(start, end), (prior_start, prior_end)]
     return daily.daily_measures(
         calendar_dim(spark),
-        leads=cleaning.counted_leads(f.raw_lead_events),
-        lines=cleaning.counted_orders(f.raw_order_lines),
+        leads=cleaning.counted_leads(_on_days(f.raw_lead_events, *weeks)),
+        lines=cleaning.counted_orders(_on_days(f.raw_order_lines, *weeks)),
     )
 
 
 def same_week_last_year(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 11, 27)) -> DataFrame:
-    return metrics.same_week_last_year(_week_inputs(spark, source_dir), day)
+    return metrics.same_week_last_year(_week_inputs(spark, source_dir, day), day)
 
 
 def same_week_last_year_aligned(
     spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 11, 27)
 ) -> DataFrame:
-    return metrics.same_week_last_year(_week_inputs(spark, source_dir), day, align_weekday=True)
+    return metrics.same_week_last_year(_week_inputs(spark, source_dir, day, align_weekday=True), day, align_weekday=True)
 
 
 def latest_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,11 +278,12 @@ def latest_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_wow(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.latest_row(wow_revenue(spark, source_dir))
+    last = FUNNEL_CALENDAR.end.year
+    return metrics.latest_row(_wow(spark, source_dir, _years(last - 1, last)).drop("year", "week_of_year"))
 
 
 def latest_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.latest_row(yoy_daily_revenue(spark, source_dir))
+    return metrics.latest_row(_yoy(spark, source_dir, *_with_year_before(FUNNEL_CALENDAR.end)))
 
 
 def metric_requests(spark: SparkSession, source_dir: str, default_date: dt.date = DEFAULT_ASK_DATE) -> DataFrame:
@@ -340,7 +384,9 @@ def funnel_progression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def running_revenue_vs_last_year(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
     """Year-to-date revenue beside last year's; the comparison is a self-join of the checkpointed daily revenue."""
-    return dashboard.running_revenue_vs_last_year(_daily_revenue(spark, source_dir).checkpoint(), year)
+    return dashboard.running_revenue_vs_last_year(
+        _daily_revenue(spark, source_dir, _years(year - 1, year)).checkpoint(), year
+    )
 
 
 def revenue_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,7 +420,8 @@ def slice_star(
     region: str | None = "Europe",
 ) -> DataFrame:
     f = _feeds(spark, source_dir)
-    web, leads, lines = _counted(spark, source_dir)
+    days = [] if year is None else [_years(year, year)]
+    web, leads, lines = (_on_days(fact, *days) for fact in _counted(spark, source_dir))
     return dashboard.slice_star(
         web,
         leads,

@@ -275,3 +275,18 @@ def test_resolved_keys_map_back_to_the_natural_keys(spark, odd):
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(
         map(tuple, all_known.select(*cols).collect()), key=repr)
     assert unresolved.count() > 0
+
+
+def test_keys_resolve_in_one_scan_of_the_fact(spark, small):
+    plan = plan_text(checks.unresolved_order_lines(spark, small))
+    assert len(re.findall(r"Location: \S+ \[[^\]]*raw_order_lines", plan)) == 1
+
+
+@pytest.mark.parametrize("name", """revenue_for_year revenue_on_date orders_on_date running_revenue_on_date wow_for_date
+    yoy_on_date yoy_two_dates yoy_for_year yoy_two_years same_week_last_year latest_wow latest_yoy slice_star""".split())
+def test_day_lookups_push_their_days_into_the_scan(spark, small, name):
+    plan = plan_text(getattr(reports, name)(spark, small))
+    scans = [part for part in plan.split("\n\n") if "raw_order_lines" in part and "PushedFilters" in part]
+    assert scans
+    for scan in scans:
+        assert re.search(r"PushedFilters: .*(GreaterThanOrEqual|EqualTo)\(date_key,20", scan)
