@@ -1,19 +1,13 @@
 """A daily funnel maintained from the three fact feeds read as streams.
 
-Distinct sessions, leads and orders are not additive, so each (measure,
-day, id) is let through once by a streaming de-duplication whose state is
-bounded by an event-time watermark: an id is remembered for twice the
-allowed lateness, then forgotten. Every id that passes adds one to its day;
-every counted order line adds its revenue. Each micro-batch's per-day
-increments are written to their own ``batch_id`` partition with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
-increments instead of adding them twice. The mart is the sum of the
-increments per day; it changes whenever late rows arrive for an old day.
-``compact_increments`` folds old batches into a per-day snapshot so reads
-stay small on a long-running stream. At large volumes the de-duplication
-state (ids of the last two lateness windows) belongs in the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``), which keeps it on
-executor disk rather than in memory.
+Distinct sessions, leads and orders are not additive, so each micro-batch
+stores the distinct (measure, day, id) it holds, with the revenue of each order.
+The mart counts every id once over all batches, however late its rows land; the
+streams keep no state and need no watermark. A batch is written to its own
+``batch_id`` partition with dynamic partition overwrite, so a batch replayed
+after a failure replaces its own ids instead of adding them twice.
+``compact_increments`` folds old batches into a snapshot with one row per id, so
+reads stay small on a long-running stream.
 """
 
 from __future__ import annotations
@@ -24,77 +18,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelworks.functions.dates import date_from_key
 from funnelworks.operators.calendar import FUNNEL_CALENDAR, Calendar
 from funnelworks.operators.quality import calendar_key_valid
 
-# Rows may land up to this long after their event; state is kept for twice as long.
-DEFAULT_LATENESS = "100 days"
 
+def funnel_increments(web: DataFrame, leads: DataFrame, lines: DataFrame, calendar: Calendar = FUNNEL_CALENDAR) -> DataFrame:
+    """The counted rows of the three feeds as (measure, date_key, item_id, revenue).
 
-def _ids(df: DataFrame, measure: str, id_column: str) -> DataFrame:
-    return df.select(
-        F.lit(measure).alias("measure"),
-        "date_key",
-        F.col(id_column).alias("item_id"),
-        "event_time",
-        F.lit(None).cast("decimal(12,2)").alias("revenue"),
-    )
+    Counted rows have a known customer (order lines also a product and positive
+    revenue) on a calendar day.
+    """
+    counted = F.col("customer_id").isNotNull() & calendar_key_valid(F.col("date_key"), calendar)
+    sold = counted & F.col("product_id").isNotNull() & (F.col("revenue") > 0)
 
+    def items(df: DataFrame, measure: str, item: str, revenue: F.Column) -> DataFrame:
+        return df.select(F.lit(measure).alias("measure"), "date_key", F.col(item).alias("item_id"), revenue.cast("decimal(22,2)").alias("revenue"))
 
-def funnel_increments(
-    web: DataFrame,
-    leads: DataFrame,
-    lines: DataFrame,
-    lateness: str = DEFAULT_LATENESS,
-    calendar: Calendar = FUNNEL_CALENDAR,
-) -> DataFrame:
-    """Per-row increments of the daily funnel from three streaming feeds.
-
-    Counted rows: a known customer (order lines also a product and positive
-    revenue) on a calendar day. Distinct ids pass once per (measure, day);
-    revenue rows always pass. Each feed carries its own watermark and the
-    query follows the slowest one, so a feed that races ahead cannot make
-    another feed's on-time rows look late. Order lines have no timestamp;
-    their event time is the start of their day.
-    """
-    in_cal = calendar_key_valid(F.col("date_key"), calendar)
-
-    def timed(df: DataFrame, event_time: F.Column) -> DataFrame:
-        return df.withColumn("event_time", event_time.cast("timestamp")).withWatermark("event_time", lateness)
-
-    w = timed(web.where(F.col("customer_id").isNotNull() & in_cal), F.col("event_timestamp"))
-    ld = timed(leads.where(F.col("customer_id").isNotNull() & in_cal), F.col("event_timestamp"))
-    ln = timed(
-        lines.where(
-            F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("revenue") > 0) & in_cal
-        ),
-        date_from_key(F.col("date_key")).cast("timestamp_ntz"),
-    )
-    ids = (
-        _ids(w, "sessions", "session_id")
-        .unionByName(_ids(ld, "leads", "lead_id"))
-        .unionByName(_ids(ln, "orders", "order_id"))
-        .dropDuplicatesWithinWatermark(["measure", "date_key", "item_id"])
-    )
-    revenue = ln.select(
-        F.lit("revenue").alias("measure"),
-        "date_key",
-        F.lit(None).cast("string").alias("item_id"),
-        "event_time",
-        F.col("revenue").cast("decimal(12,2)").alias("revenue"),
+    none = F.lit(None)
+    return (
+        items(web.where(counted), "sessions", "session_id", none)
+        .unionByName(items(leads.where(counted), "leads", "lead_id", none))
+        .unionByName(items(lines.where(sold), "orders", "order_id", F.col("revenue")))
     )
-    return ids.unionByName(revenue)
 
 
-def _per_day(increments: DataFrame) -> DataFrame:
-    m = F.col("measure")
-    return increments.groupBy("date_key").agg(
-        F.count_if(m == "sessions").alias("sessions"),
-        F.count_if(m == "leads").alias("leads"),
-        F.count_if(m == "orders").alias("orders"),
-        F.coalesce(F.sum(F.when(m == "revenue", F.col("revenue"))), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
-    )
+def _per_item(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("measure", "date_key", "item_id").agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+
+
+def _per_day(rows: DataFrame) -> DataFrame:
+    def count(measure: str) -> F.Column:
+        return F.count_if((F.col("measure") == measure) & F.col("item_id").isNotNull()).alias(measure)
+
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
+    return _per_item(rows).groupBy("date_key").agg(count("sessions"), count("leads"), count("orders"), revenue)
 
 
 def start_daily_funnel(
@@ -104,14 +61,13 @@ def start_daily_funnel(
     lines: DataFrame,
     increments_path: str,
     checkpoint_path: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining per-day increments under ``increments_path``."""
+    """Start storing each batch's distinct ids under ``increments_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            _per_day(batch)
+            _per_item(batch)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -120,7 +76,7 @@ def start_daily_funnel(
         )
 
     writer = (
-        funnel_increments(web, leads, lines, lateness)
+        funnel_increments(web, leads, lines)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
@@ -129,20 +85,11 @@ def start_daily_funnel(
     return writer.start()
 
 
-def _sum_per_day(df: DataFrame) -> DataFrame:
-    return df.groupBy("date_key").agg(
-        F.sum("sessions").cast("bigint").alias("sessions"),
-        F.sum("leads").cast("bigint").alias("leads"),
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-    )
-
-
-SNAPSHOT_SCHEMA = "date_key int, sessions bigint, leads bigint, orders bigint, revenue decimal(22,2), through_batch bigint"
+SNAPSHOT_SCHEMA = "measure string, date_key int, item_id string, revenue decimal(22,2), through_batch bigint"
 
 
 def daily_funnel_from_increments(spark: SparkSession, increments_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """The current mart: per-day sums of all committed increments (days with counted rows only).
+    """The current mart: counts and revenue of all committed batches (days with counted rows only).
 
     With a ``snapshot_path`` written by :func:`compact_increments`, the
     snapshot stands in for every batch it covers and only later increments
@@ -150,20 +97,20 @@ def daily_funnel_from_increments(spark: SparkSession, increments_path: str, snap
     """
     inc = spark.read.parquet(increments_path)
     if snapshot_path is None:
-        return _sum_per_day(inc)
+        return _per_day(inc)
     snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
     through = snap.agg(F.max("through_batch")).first()[0]
     if through is None:
-        return _sum_per_day(inc)
+        return _per_day(inc)
     later = inc.where(F.col("batch_id") > F.lit(through))
-    return _sum_per_day(snap.drop("through_batch").unionByName(later.drop("batch_id")))
+    return _per_day(snap.drop("through_batch").unionByName(later.drop("batch_id")))
 
 
 def compact_increments(spark: SparkSession, increments_path: str, snapshot_path: str, through_batch: int) -> None:
-    """Fold the increments of batches up to ``through_batch`` into a per-day snapshot.
+    """Fold the increments of batches up to ``through_batch`` into a snapshot.
 
     The increments table gains one small partition per micro-batch; the
-    snapshot replaces all of them by one row per day. Batches after
+    snapshot replaces all of them by one row per id. Batches after
     ``through_batch`` (possibly still being written) are left alone, and the
     old increments stay in place, so a reader never sees a day twice or not
     at all. Compacting again up to the same batch changes nothing.
@@ -177,7 +124,7 @@ def compact_increments(spark: SparkSession, increments_path: str, snapshot_path:
             return
         newer = inc if done is None else inc.where(F.col("batch_id") > F.lit(done))
         parts = snap.drop("through_batch").unionByName(newer.drop("batch_id"))
-    folded = _sum_per_day(parts).withColumn("through_batch", F.lit(through_batch).cast("bigint"))
+    folded = _per_item(parts).withColumn("through_batch", F.lit(through_batch).cast("bigint"))
     # The fold reads the snapshot it replaces: materialise it first.
     folded.checkpoint().write.mode("overwrite").parquet(snapshot_path)
 

@@ -60,7 +60,7 @@ def test_stream_funnel_counts_late_rows_once(spark):
     feeds = {n: os.path.join(root, "landing", n) for n in ("raw_web_events", "raw_lead_events", "raw_order_lines")}
     inc, ckpt = os.path.join(root, "increments"), os.path.join(root, "checkpoint")
     d1, d2 = dt.date(2024, 5, 6), dt.date(2024, 5, 7)
-    l1, l2 = dt.datetime(2024, 5, 8, 2), dt.datetime(2024, 7, 30, 2)
+    l1, l2 = dt.datetime(2024, 5, 8, 2), dt.datetime(2025, 1, 30, 2)
     _land(spark, [web(d1, "CU1", "S1", l1), web(d1, "CU1", "S1", l1), web(d2, "CU2", "S2", l1)],
           FEED_SCHEMAS["raw_web_events"], feeds["raw_web_events"], "w1", 1_700_000_000)
     _land(spark, [("L1", 20240506, "CU1", "Search Ads", T, "created", l1)],
@@ -76,6 +76,10 @@ def test_stream_funnel_counts_late_rows_once(spark):
 
     run()
     # Late rows for the first day: a repeated session (not new) and a new session and order line.
+    # The streams have moved on by more than half a year when they land.
+    _land(spark, [web(dt.date(2025, 1, 29), "CU1", "S7", l2)],
+          FEED_SCHEMAS["raw_web_events"], feeds["raw_web_events"], "w1b", 1_700_000_050)
+    run()
     _land(spark, [web(d1, "CU1", "S1", l2), web(d1, "CU3", "S9", l2)],
           FEED_SCHEMAS["raw_web_events"], feeds["raw_web_events"], "w2", 1_700_000_100)
     _land(spark, [("O2", 20240506, "CU3", "Search Ads", "P1", 2, Decimal("5.00"), Decimal("10.00"), "refunded", l2)],
@@ -84,4 +88,5 @@ def test_stream_funnel_counts_late_rows_once(spark):
     run()
     got = {r.date_key: (r.sessions, r.leads, r.orders, r.revenue)
            for r in funnel.daily_funnel_from_increments(spark, inc).collect()}
-    assert got == {20240506: (2, 1, 2, Decimal("30.00")), 20240507: (1, 0, 0, Decimal("0.00"))}
+    assert got == {20240506: (2, 1, 2, Decimal("30.00")), 20240507: (1, 0, 0, Decimal("0.00")),
+                   20250129: (1, 0, 0, Decimal("0.00"))}
