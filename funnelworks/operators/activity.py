@@ -63,6 +63,43 @@ def lead_stage_durations(leads: DataFrame) -> DataFrame:
     )
 
 
+def duration_summaries(leads: DataFrame, k: int = 400) -> DataFrame:
+    """Per week of lead creation and step between stages: leads, and a quantile sketch of their hours.
+
+    A week is a calendar year and an ISO week number. A lead counts for a step
+    if it was created and reached both of the step's stages in order. The
+    sketches keep about ``k`` values however many leads there are; at 400, ranks
+    are off by less than one percent.
+    """
+    stages = ("created", "qualified", "opportunity")
+    times = [F.min(F.when(F.col("lead_status") == s, F.col("event_timestamp"))).alias(s) for s in stages]
+    per_lead = leads.where(F.col("lead_status").isin(*stages)).groupBy("lead_id").agg(*times)
+    steps = [
+        F.struct(F.lit(f"{a}_to_{b}").alias("step"), (_micros_between(F.col(b), F.col(a)) / F.lit(float(HOUR_MICROS))).alias("hours"))
+        for a, b in zip(stages, stages[1:])
+    ]
+    spans = per_lead.where(F.col("created").isNotNull()).select("created", F.explode(F.array(*steps)).alias("s"))
+    return (
+        spans.where(F.col("s.hours") >= 0)
+        .groupBy(F.year("created").alias("year"), F.weekofyear("created").alias("week_of_year"), F.col("s.step").alias("step"))
+        .agg(F.count(F.lit(1)).alias("leads"), F.kll_sketch_agg_double("s.hours", k).alias("hours"))
+    )
+
+
+def duration_quantiles(summaries: DataFrame, period: list[str]) -> DataFrame:
+    """Leads, median and 90th percentile hours per ``period`` and step, from merged summaries."""
+    merged = summaries.groupBy(*period, "step").agg(
+        F.sum("leads").alias("leads"), F.kll_merge_agg_double("hours").alias("hours")
+    )
+    return merged.select(
+        *period,
+        "step",
+        "leads",
+        F.kll_sketch_get_quantile_double("hours", F.lit(0.5)).alias("median_hours"),
+        F.kll_sketch_get_quantile_double("hours", F.lit(0.9)).alias("p90_hours"),
+    )
+
+
 LAG_BUCKETS = ("same_or_next_day", "2_to_30_days", "over_30_days")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.text import trim_blank
@@ -236,3 +236,32 @@ def metric_requests(
         .alias("difference"),
         pick((is_run, "_r_running")).cast("decimal(32,2)").alias("running_revenue"),
     )
+
+
+def period_totals(mart: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+    """Sessions, leads, orders and revenue of each period ``from_date`` to ``to_date``, both included.
+
+    ``mart`` has one row per calendar day without gaps. A period's total is the
+    running total at its last day minus that before its first, so a long period costs no
+    more than a short one. The calendar bounds the mart's size, so it is
+    broadcast. ``days`` counts the period's days in the mart; without any, it is 0
+    and the totals are null.
+    """
+    names = ("sessions", "leads", "orders", "revenue")
+    so_far = Window.orderBy("full_date")
+    running = mart.select("full_date", *[F.sum(n).over(so_far).alias(f"to_{n}") for n in names],
+                          *[(F.sum(n).over(so_far) - F.col(n)).alias(f"before_{n}") for n in names])
+    start, end = mart.agg(F.min("full_date"), F.max("full_date")).first()
+    inside = periods.select(key, "from_date", "to_date").withColumns(
+        {"first_day": F.greatest("from_date", F.lit(start)), "last_day": F.least("to_date", F.lit(end))}
+    )
+    some = (F.col("first_day") <= F.col("last_day")) & F.col("to_sessions").isNotNull()
+    last = running.select(F.col("full_date").alias("last_day"), *[f"to_{n}" for n in names])
+    first = running.select(F.col("full_date").alias("first_day"), *[f"before_{n}" for n in names])
+    joined = inside.join(F.broadcast(last), "last_day", "left").join(F.broadcast(first), "first_day", "left")
+    kinds = {"revenue": "decimal(32,2)"}
+    return joined.select(
+        key, "from_date", "to_date",
+        F.when(some, F.datediff("last_day", "first_day") + 1).otherwise(0).alias("days"),
+        *[F.when(some, F.col(f"to_{n}") - F.col(f"before_{n}")).cast(kinds.get(n, "bigint")).alias(n) for n in names],
+    )

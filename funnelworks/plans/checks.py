@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators import dims, quality
 from funnelworks.operators.skew import hot_keys, skew_join
-from funnelworks.operators.calendar import FUNNEL_CALENDAR
 from funnelworks.sources import tables
 from funnelworks.sources.feeds import Feeds
 from funnelworks.sources.tables import Warehouse
@@ -64,25 +63,17 @@ def star_violations(f: Feeds) -> DataFrame:
     ``check_domains`` and ``fk:<column>`` (date keys against the calendar).
     """
     firsts = {t: dims.first_sighting(f.table(t), k) for t, k in quality.NATURAL_KEYS.items()}
-    frames = {t: firsts[t] if t in firsts else f.table(t) for t in STAR_FEEDS}
     parts = []
     for t in STAR_FEEDS:
-        df = frames[t]
-        # Row-level rules of one feed share a single scan: required values, value rules, calendar keys.
+        df = firsts[t] if t in firsts else f.table(t)
         rules = {f"not_null:{c}": F.col(c).isNull() for c in quality.REQUIRED_COLUMNS[t]}
         rules.update(quality.domain_rules(df.columns))
-        refs = {}
         if t in quality.FACT_REFERENCES:
-            key = F.col("date_key")
-            rules["fk:date_key"] = key.isNotNull() & ~quality.calendar_key_valid(key, FUNNEL_CALENDAR)
-            refs = {c: firsts[quality.REFERENCED_FEED[c]].select(c) for c in quality.FACT_REFERENCES[t]
-                    if c in quality.REFERENCED_FEED}
-        parts.append(quality.rule_counts(t, df, rules))
-        if refs:
-            fk = quality.orphan_counts(t, df, refs, check_dates=False).select(
-                "table_name", F.concat(F.lit("fk:"), "column_name").alias("rule"), F.col("orphans").alias("violations")
-            )
-            parts.append(fk)
+            rules["fk:date_key"] = quality.broken_date_key()
+            refs = {f"fk:{c}": (c, allowed) for c, allowed in _references(f, t).items()}
+            parts.append(quality.violation_counts(t, df, rules, refs))
+        else:
+            parts.append(quality.rule_counts(t, df, rules))
     return quality.union_all(parts).where(F.col("violations") > 0)
 
 

@@ -795,3 +795,25 @@ SELECT channel_name, year, week_of_year, week_start_date, CAST(revenue AS DECIMA
        CAST(coalesce(revenue - last_week, revenue) AS DECIMAL(33,2)) AS wow_difference
 FROM p
 """
+
+# Rows and revenue of every table that a full rebuild of the three layers stores.
+LAKEHOUSE_REFRESH = f"""
+WITH silver AS ({SILVER_REFRESH}),
+sold AS (SELECT sum(revenue) AS r FROM raw_order_lines
+         WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND revenue > 0),
+bronze AS (
+  SELECT table_name, rows, NULL AS revenue FROM silver WHERE table_name IN ('dim_date', 'dim_customer', 'dim_channel')
+  UNION ALL SELECT 'dim_product', count(DISTINCT product_id), NULL FROM raw_products
+  UNION ALL SELECT 'fact_web_events', count(*), NULL FROM raw_web_events
+  UNION ALL SELECT 'fact_lead_events', count(*), NULL FROM raw_lead_events
+  UNION ALL SELECT 'fact_orders', count(*), sum(revenue) FROM raw_order_lines),
+marts AS (
+  SELECT 'gold_daily_funnel' AS table_name, count(*) AS rows, sum(revenue) AS revenue FROM ({DAILY_FUNNEL}) d
+  UNION ALL SELECT 'gold_customer_funnel', count(*), sum(total_revenue) FROM ({CUSTOMER_FUNNEL}) c
+  UNION ALL SELECT 'gold_channel_performance', count(*), sum(revenue) FROM ({CHANNEL_PERFORMANCE}) h
+  UNION ALL SELECT 'gold_product_sales', count(*), sum(revenue) FROM ({PRODUCT_SALES}) p)
+SELECT 'bronze' AS layer, * FROM bronze
+UNION ALL SELECT layer, table_name, rows, CASE WHEN table_name = 'fact_orders' THEN r END
+  FROM silver, sold, (VALUES ('silver'), ('gold')) l(layer)
+UNION ALL SELECT 'gold', * FROM marts
+"""

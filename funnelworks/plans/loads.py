@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.text import trim_spaces
-from funnelworks.operators import cleaning, daily, dims, trends
+from funnelworks.operators import cleaning, daily, dims, marts, trends
 from funnelworks.operators.calendar import DIM_DATE_COLUMNS, FUNNEL_CALENDAR, Calendar, calendar_dim
+from funnelworks.operators.quality import union_all
 from funnelworks.sources import tables
 from funnelworks.sources.feeds import Feeds
 from funnelworks.sources.tables import Warehouse
@@ -53,12 +55,13 @@ def _year_range(df: DataFrame, year: int) -> DataFrame:
 def backfill_fact(
     spark: SparkSession, raw: DataFrame, warehouse: Warehouse, table_name: str, years: list[int] | None = None
 ) -> list[tuple[str, int, int]]:
-    """Load one fact into ``bronze/<table_name>`` partitioned by ``event_date``, one commit per year.
+    """Load one fact into ``bronze/<table_name>`` by ``event_year`` and ``event_date``, one commit per year.
 
     Every year present in ``event_date`` is loaded unless ``years`` narrows
-    it; rows without a real date are not loaded. A year's load replaces that
-    year's day partitions, so rerunning a year, or the whole job after a
-    stop part-way, never duplicates rows. Returns (table, year, rows).
+    it; rows without a real date are not loaded. A year's load replaces all
+    that the table holds of the year. Rerunning a year, or the whole job after a
+    stop part-way, thus never duplicates rows, and a day that a corrected feed
+    no longer has goes. Returns (table, year, rows).
     """
     dated = daily.derive_event_date(raw).where(F.col("event_date").isNotNull())
     present = sorted(r[0] for r in dated.select(F.year("event_date")).distinct().collect())
@@ -67,7 +70,7 @@ def backfill_fact(
     loaded = []
     for year in wanted:
         rows = tables.counted_write(
-            _year_range(dated, year), lambda d: tables.overwrite_partitions(d, path, "event_date")
+            _year_range(dated, year), lambda d: tables.replace_slice(d, path, "event_year", year, "event_date")
         )
         if rows == 0:
             continue
@@ -154,13 +157,78 @@ def build_daily_mart(spark: SparkSession, warehouse: Warehouse, layer: str = "go
     return spark.read.parquet(path)
 
 
+def build_member_marts(spark: SparkSession, channels: DataFrame, warehouse: Warehouse) -> None:
+    """Write the customer, channel and product marts from the star in gold.
+
+    ``channels`` is the raw channel feed or its stored copy: facts name their
+    channel exactly as it does, while the star's channel names are trimmed.
+    """
+    def read(name: str) -> DataFrame:
+        return warehouse.read(spark, "gold", name)
+
+    web, leads = cleaning.counted_web(read("fact_web_events")), cleaning.counted_leads(read("fact_lead_events"))
+    lines = cleaning.counted_orders(read("fact_orders"))
+    built = {
+        "gold_customer_funnel": marts.customer_funnel(read("dim_customer"), web, leads, lines),
+        "gold_channel_performance": marts.channel_performance(dims.channel_dim(channels), web, leads, lines),
+        "gold_product_sales": marts.product_sales(read("dim_product"), lines),
+    }
+    _replace_all(spark, warehouse, "gold", built, audit_prefix="")
+
+
 def gold_build(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-    """Silver refresh, promotion to gold and the daily funnel mart, which is returned."""
+    """Silver refresh, promotion to gold and all four marts; the daily funnel mart is returned."""
     silver_refresh(spark, feeds, warehouse)
     gold_promote(spark, warehouse)
+    build_member_marts(spark, feeds.raw_channels, warehouse)
     return build_daily_mart(spark, warehouse).select(*DIM_DATE_COLUMNS, "sessions", "leads", "orders", "revenue")
 
 
+MART_TABLES = ("gold_daily_funnel", "gold_customer_funnel", "gold_channel_performance", "gold_product_sales")
+
+
+def bronze_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> None:
+    """Replace the seven bronze tables: dimensions at first sighting, facts row for row, all unchanged."""
+    frames = {
+        "dim_date": calendar_dim(spark),
+        "dim_customer": dims.first_sighting(feeds.raw_customers, "customer_id"),
+        "dim_channel": dims.first_sighting(feeds.raw_channels, "channel_name"),
+        "dim_product": dims.first_sighting(feeds.raw_products, "product_id"),
+        "fact_web_events": feeds.raw_web_events,
+        "fact_lead_events": feeds.raw_lead_events,
+        "fact_orders": feeds.raw_order_lines,
+    }
+    _replace_all(spark, warehouse, "bronze", frames)
+
+
+def bronze_feeds(spark: SparkSession, warehouse: Warehouse) -> SimpleNamespace:
+    """The stored bronze tables under the names of the feeds they hold."""
+    held = {"raw_customers": "dim_customer", "raw_channels": "dim_channel", "raw_products": "dim_product",
+            "raw_web_events": "fact_web_events", "raw_lead_events": "fact_lead_events", "raw_order_lines": "fact_orders"}
+    return SimpleNamespace(**{feed: warehouse.read(spark, "bronze", name) for feed, name in held.items()})
+
+
+def table_report(spark: SparkSession, warehouse: Warehouse, stored: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``(layer, table_name, rows, revenue)`` of stored tables; revenue is null for tables without it."""
+    parts = []
+    for layer, names in stored.items():
+        for name in names:
+            df = warehouse.read(spark, layer, name)
+            money = next((F.sum(c) for c in ("revenue", "total_revenue") if c in df.columns), F.lit(None))
+            counted = df.agg(F.count(F.lit(1)).alias("rows"), money.cast("decimal(32,2)").alias("revenue"))
+            parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows", "revenue"))
+    return union_all(parts)
+
+
+def lakehouse_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Rebuild bronze from the feeds, silver from bronze, gold from silver; a report of every table."""
+    bronze_refresh(spark, feeds, warehouse)
+    gold_build(spark, bronze_feeds(spark, warehouse), warehouse)
+    return table_report(
+        spark, warehouse, {"bronze": SILVER_TABLES, "silver": SILVER_TABLES, "gold": SILVER_TABLES + MART_TABLES}
+    )
+
+
 METRIC_TABLES = ("gold_running_total", "gold_week_over_week", "gold_year_over_year")
 
 

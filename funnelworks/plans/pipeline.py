@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import cleaning, daily, metrics
+from funnelworks.operators import activity, cleaning, daily, metrics
 from funnelworks.operators.calendar import calendar_dim
 from funnelworks.plans import loads
 from funnelworks.sources import files, jdbc, tables
@@ -48,7 +48,7 @@ def latest_load(spark: SparkSession, source_dir: str, warehouse: str | None = No
 def with_provenance(spark: SparkSession, source_dir: str, warehouse: str | None = None, year: int = 2024) -> DataFrame:
     """A year's revenue read from the gold daily mart, stamped with that mart's latest load."""
     wh = _wh(spark, warehouse, "gold")
-    mart = loads.gold_build(spark, Feeds(spark, source_dir), wh)
+    mart = loads.daily_funnel_mart(spark, Feeds(spark, source_dir), wh)
     answer = metrics.revenue_for_year(mart, year).select(
         "year", F.col("revenue").cast("decimal(22,2)").alias("revenue")
     )
@@ -73,6 +73,19 @@ def gold_build(spark: SparkSession, source_dir: str, warehouse: str | None = Non
     return loads.gold_build(spark, Feeds(spark, source_dir), _wh(spark, warehouse, "gold"))
 
 
+def lakehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bronze, silver and gold rebuilt, dimensions and marts included; rows and revenue of each stored table."""
+    return loads.lakehouse_refresh(spark, Feeds(spark, source_dir), _wh(spark, warehouse, "lakehouse"))
+
+
+def lead_stage_duration_quantiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Median and 90th percentile hours between lead stages per week, read from stored summaries."""
+    path = _wh(spark, warehouse, "durations").path("gold", "gold_lead_stage_durations")
+    leads = cleaning.counted_leads(Feeds(spark, source_dir).raw_lead_events)
+    tables.replace_table(activity.duration_summaries(leads), path)
+    return activity.duration_quantiles(spark.read.parquet(path), ["year", "week_of_year"])
+
+
 def metric_tables_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the daily mart, then replace the three metric tables from it; rows per table."""
     wh = _wh(spark, warehouse, "metrics")

@@ -5,9 +5,9 @@ is a shared folder every executor can reach; by default it is a fresh
 folder per run under the session's ``spark.checkpoint.dir``, the place a
 cluster names for durable intermediate data.
 
-Partitioned writes use dynamic partition overwrite, so a write replaces
-exactly the partitions its rows fall in and leaves every other partition
-alone: reloading a day or a year is idempotent.
+Partitioned writes replace exactly the partitions their rows fall in, or one
+whole slice of a table such as a year, and leave all others alone: reloading
+a day or a year is idempotent.
 """
 
 from __future__ import annotations
@@ -73,27 +73,35 @@ def replace_table(df: DataFrame, path: str, rebalance: bool = True) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Write ``df`` partitioned by ``partition_column``, replacing only the partitions it touches.
 
-    On a cluster the rebalance hint lets adaptive execution split a hot
-    partition value into several right-sized tasks and merge small ones, so
-    a day holding a third of the rows does not become one task and quiet
-    days do not become thousands of tiny files. A local-mode session holds
-    little data, which adaptive execution would merge into one task that
-    then writes every partition's file one after another; there the rows
-    are hashed by partition value over the local cores instead.
+    The rebalance hint lets adaptive execution split a hot partition value
+    into several right-sized tasks and merge small ones, so a day holding a
+    third of the rows does not become one task and quiet days do not become
+    thousands of tiny files.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.master.startswith("local"):
-        spread = df.repartition(sc.defaultParallelism, partition_column)
-    else:
-        spread = df.hint("rebalance", partition_column)
     (
-        spread.write.mode("overwrite")
+        df.hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
     )
 
 
+def replace_slice(df: DataFrame, path: str, slice_column: str, value: int, partition_column: str) -> None:
+    """Replace everything a table holds under ``slice_column = value`` by ``df``, partitioned further.
+
+    Unlike :func:`overwrite_partitions`, this also drops the slice's
+    partitions that ``df`` has no rows for.
+    """
+    (
+        df.hint("rebalance", partition_column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_column)
+        .parquet(f"{path}/{slice_column}={value}")
+    )
+
+
 def append_rows(df: DataFrame, path: str, partition_column: str | None = None) -> None:
     w = df.write.mode("append")
     if partition_column:

@@ -38,6 +38,7 @@ WRITING = {
     "bronze_backfill_by_year": pipeline.bronze_backfill_by_year,
     "silver_refresh": pipeline.silver_refresh,
     "gold_build": pipeline.gold_build,
+    "lakehouse_refresh": pipeline.lakehouse_refresh,
     "metric_tables_refresh": pipeline.metric_tables_refresh,
     "partition_regrain": pipeline.partition_regrain,
     "incremental_daily_refresh": pipeline.incremental_daily_refresh,

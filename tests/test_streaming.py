@@ -90,3 +90,20 @@ def test_stream_funnel_counts_late_rows_once(spark):
            for r in funnel.daily_funnel_from_increments(spark, inc).collect()}
     assert got == {20240506: (2, 1, 2, Decimal("30.00")), 20240507: (1, 0, 0, Decimal("0.00")),
                    20250129: (1, 0, 0, Decimal("0.00"))}
+
+
+def test_a_stream_stopped_with_files_waiting_goes_on_from_there(spark):
+    root = _local(tables.fresh_folder(spark, "stopped-test"))
+    landing, bronze, ckpt = (os.path.join(root, d) for d in ("landing", "bronze", "checkpoint"))
+    schema = FEED_SCHEMAS["raw_web_events"]
+    for i in range(6):
+        row = web(dt.date(2024, 5, 6 + i), f"CU{i}", f"S{i}", dt.datetime(2024, 5, 20, 2))
+        _land(spark, [row], schema, landing, f"load-{i}", 1_700_000_000 + i)
+    query = ingest.start_bronze_ingest(spark, schema, landing, bronze, ckpt, files_per_batch=1)
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(0.05)
+    query.stop()
+    waiting = 6 - spark.read.parquet(bronze).count()
+    assert waiting > 0
+    ingest.run_bronze_ingest(spark, schema, landing, bronze, ckpt, files_per_batch=1)
+    assert sorted(r.session_id for r in spark.read.parquet(bronze).collect()) == [f"S{i}" for i in range(6)]
