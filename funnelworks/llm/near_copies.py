@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from funnelworks.llm.census import answer, by_part, grouped, in_order, joined, packed, short_keys, split
 from funnelworks.llm.components import connected_components
 from funnelworks.llm.words import Texts, hash_spans, mix, split_words, texts_of, window_starts, windows
+from funnelworks.operators.skew import skew_join
 from funnelworks.sources.tables import fresh_folder
 
 #: Shingles that one task searches at most; larger candidate groups are searched in pairs of parts.
@@ -146,7 +147,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     links = connected_components(_search(sketches, threshold))
     placed = sketches.select("key", "n_shingles", "node").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("key").alias("component_id"))
-    return placed.join(least, "root", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+    return skew_join(placed, least, "root", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def _search(sketches: DataFrame, threshold: float) -> DataFrame:
