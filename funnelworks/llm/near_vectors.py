@@ -17,6 +17,10 @@ from funnelworks.sources.tables import checkpoint_root
 #: Vectors of one label for each routing centre, and the most centres.
 CELL_VECTORS = 2048
 MOST_CENTRES = 1024
+#: Components of the vectors on each side of a task; larger cells are searched in pairs of sides.
+SIDE_VALUES = 4_000_000
+#: Vectors that are multiplied with as many others at a time.
+BLOCK_VECTORS = 1024
 SLACK = 1e-7
 
 
@@ -105,9 +109,25 @@ def _lists(owner: np.ndarray, n: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(owner[order], np.arange(1, n)))
 
 
-def link_vectors(vectors: np.ndarray, weights: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector the weight of the others linked to it, and a vector that stands for all connected with it."""
+def _blocks(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which rows and columns are linked, in blocks of bounded size; blocks without a link are left out."""
+    for i in range(0, len(rows), BLOCK_VECTORS):
+        left = rows[i : i + BLOCK_VECTORS]
+        for j in range(0, len(columns), BLOCK_VECTORS):
+            right = columns[j : j + BLOCK_VECTORS]
+            near = (vectors[left] @ vectors[right].T >= cosine) & (left[:, None] != right)
+            if near.any():
+                yield left, right, near
+
+
+def link_vectors(vectors: np.ndarray, weights: np.ndarray, seeks: np.ndarray, sought: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links the vectors that seek with those that are sought.
+
+    Returns for each that seeks the weight of the others linked to it, and for
+    each vector one that stands for all connected with it.
+    """
     tree = CoverTree(vectors, finest=sqrt(2 - 2 * cosine) / 2)
+    seeking, wanted = ([m[flag[m]] for m in tree.members] for flag in (seeks, sought))
     linked, parent = np.zeros(len(vectors), np.int64), list(range(len(vectors)))
 
     def root(i: int) -> int:
@@ -116,21 +136,10 @@ def link_vectors(vectors: np.ndarray, weights: np.ndarray, cosine: float) -> tup
             i = parent[i]
         return i
 
-    for a, b in tree.close_leaves(sqrt(2 - 2 * cosine)):
-        left, right = tree.members[a], tree.members[b]
-        if a == b and len(left) == 1:
-            continue
-        near = vectors[left] @ vectors[right].T >= cosine
-        if a == b:
-            np.fill_diagonal(near, False)
-        if not near.any():
-            continue
-        linked[left] += near @ weights[right]
-        if a != b:
-            linked[right] += weights[left] @ near
+    def join(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> None:
         todo = near.any(1)
         while todo.any():
-            # One connected part of this pair of leaves: from a row to its columns, to their rows, and so on.
+            # One connected part of this block: from a row to its columns, to their rows, and so on.
             rows = np.zeros(len(left), bool)
             columns = np.zeros(len(right), bool)
             fresh = np.zeros(len(left), bool)
@@ -144,6 +153,12 @@ def link_vectors(vectors: np.ndarray, weights: np.ndarray, cosine: float) -> tup
             top = root(int(left[rows.argmax()]))
             for i in (*left[rows].tolist(), *right[columns].tolist()):
                 parent[root(i)] = top
+
+    for a, b in tree.close_leaves(sqrt(2 - 2 * cosine)):
+        for x, y in {(a, b), (b, a)}:
+            for left, right, near in _blocks(vectors, seeking[x], wanted[y], cosine):
+                linked[left] += near @ weights[right]
+                join(left, right, near)
     return linked, np.array([root(i) for i in range(len(vectors))])
 
 
@@ -159,7 +174,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Equal vectors are taken as one. A label's vectors are dealt to the nearest
     of a few centres from a bounded sample, one for each ``CELL_VECTORS`` of the
     label. A vector also visits each other centre whose side of the dividing
-    plane is near enough for a link, so each finds all its links at home.
+    plane is near enough for a link, so each finds all its links at home. There,
+    parts of the vectors at home meet parts of all that came, each pair of parts
+    in a task of its own, so a large group of near vectors needs no large task.
     """
     value = F.col("vector")
     finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -182,24 +199,39 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 home = square.argmin(1)
                 least = square[np.arange(len(part)), home]
                 row, cell = np.nonzero(square - least[:, None] <= 2 * reach * _distances(middle, middle)[home] + SLACK)
-                sent = part.take(pa.array(row)).drop_columns("centres")
-                sent = sent.append_column("cell", pa.array(cell.astype(np.int32))).append_column("home", pa.array(home[row] == cell))
-                yield from sent.to_batches()
+                first = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+                part = part.drop_columns("centres").append_column("home", pa.array(home.astype(np.int32)))
+                yield from part.append_column("cells", pa.ListArray.from_arrays(pa.array(first), pa.array(cell.astype(np.int32)))).to_batches()
 
     def link(table: pa.Table) -> pa.Table:
-        node, home = table["node"].to_numpy(), table["home"].to_numpy()
-        weight = table["weight"].to_numpy()
-        linked, top = link_vectors(unit_vectors(table["vector"]), weight, cosine)
-        return pa.table({"node": node, "links": linked + weight - 1, "root": node[top], "home": home})
+        node, weight = table["node"].to_numpy(), table["weight"].to_numpy()
+        seeks, sought = table["seeks"].to_numpy(), table["sought"].to_numpy()
+        linked, top = link_vectors(unit_vectors(table["vector"]), weight, seeks, sought, cosine)
+        linked += np.where(seeks & sought, weight - 1, 0)  # equal vectors, counted in one task only
+        told = seeks | (top != np.arange(len(top)))
+        return pa.table({"node": node[told], "links": linked[told], "root": node[top[told]]})
 
     sizes = classes.groupBy("label", "length").agg((F.floor(F.count("*") / CELL_VECTORS) + 1).alias("centres"))
     routed = classes.join(sizes, ["label", "length"]).select(*classes.columns, "centres")
-    schema = StructType([*classes.schema.fields, *StructType.fromDDL("cell int, home boolean").fields])
-    cells = routed.mapInArrow(route, schema).groupBy("label", "length", "cell")
+    schema = StructType([*classes.schema.fields, *StructType.fromDDL("home int, cells array<int>").fields])
     checkpoint_root(vectors.sparkSession)
-    found = cells.applyInArrow(link, "node long, links long, root long, home boolean").checkpoint()
+    placed = routed.mapInArrow(route, schema).checkpoint()
+    visits = placed.withColumn("cell", F.explode("cells")).withColumn("at_home", F.col("cell") == F.col("home")).drop("cells", "home")
+    cell = ["label", "length", "cell"]
+    sides = lambda n: F.floor(n * F.greatest("length", F.lit(256)) / SIDE_VALUES) + 1
+    parts = visits.groupBy(*cell).agg(F.count("*").alias("all"), F.count_if("at_home").alias("own"))
+    parts = parts.select(*cell, sides(F.col("all")).alias("sides"), sides(F.col("own")).alias("own_sides"))
+    own, side = F.pmod(F.xxhash64("node"), "own_sides"), F.pmod(F.xxhash64("node"), "sides")
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    met = F.transform(numbers("own_sides"), lambda i: F.struct(i.alias("own"), side.alias("side")))
+    meets = F.transform(numbers("sides"), lambda i: F.struct(own.alias("own"), i.alias("side")))
+    pairs = visits.join(parts, cell).withColumn("pair", F.explode(F.when(F.col("at_home"), F.array_union(met, meets)).otherwise(met)))
+    pairs = pairs.select(
+        *cell, "pair", "node", "vector", "weight", (F.col("at_home") & (F.col("pair.own") == own)).alias("seeks"), (F.col("pair.side") == side).alias("sought")
+    )
+    found = pairs.groupBy(*cell, "pair").applyInArrow(link, "node long, links long, root long").checkpoint()
     component = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    result = found.where("home").join(component.withColumnRenamed("root", "least"), "node", "left").select("node", "links", F.coalesce("least", "node").alias("least"))
+    result = found.groupBy("node").agg(F.sum("links").alias("links")).join(component.withColumnRenamed("root", "least"), "node", "left").select("node", "links", F.coalesce("least", "node").alias("least"))
     member = usable.join(classes.select("label", "vector", "node"), ["label", "vector"]).select("key", "node").join(result, "node").select("key", "links", "least")
     alone = rows.join(member.select("key"), "key", "left_anti").select("key", F.lit(0).cast("long").alias("links"), F.col("key").cast("long").alias("least"))
     out = member.union(alone)

@@ -78,3 +78,26 @@ def test_vector_links_are_those_of_brute_force(spark, monkeypatch):
             least[i] = min([least[i], *(least[j] for j in near)])
     assert found == {i: (len(links[i]), least[i], least[i] == i) for i, _, _ in table}
     assert sum(map(len, links.values())) > 200
+
+
+def test_a_large_group_of_near_vectors_is_searched_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SIDE_VALUES", 256 * 500)
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 64)
+    made, multiply = [], near_vectors._blocks
+
+    def watched(*given):
+        for left, right, near in multiply(*given):
+            made.append(near.size)
+            yield left, right, near
+
+    rng = np.random.default_rng(6)
+    group = 1 + rng.normal(size=(1500, 8)) * 0.02
+    flags = np.ones(len(group), bool)
+    monkeypatch.setattr(near_vectors, "_blocks", watched)
+    linked, top = near_vectors.link_vectors(group / np.linalg.norm(group, axis=1, keepdims=True), flags.astype(int), flags, flags, 0.98)
+    assert set(linked) == {1499} and len(set(top)) == 1 and max(made) <= 64 * 64
+
+    monkeypatch.setattr(near_vectors, "_blocks", multiply)
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(group.tolist())], "vec_id long, embedding array<double>, label int")
+    found = near_vectors.near_vectors(rows).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 1499, 0) for i in range(1500)]
