@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelworks.llm.components import connected_components
+from funnelworks.operators.skew import skew_join
 from funnelworks.sources.tables import checkpoint_root
 
 #: Vectors of one label for each routing centre, and the most centres.
@@ -169,7 +170,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     directly), ``component_id`` (the smallest key connected with it, itself
     included) and ``kept`` (whether that is its own). Vectors without a label,
     null or zero ones, and those with null or non-finite components link with
-    nothing, nor do vectors of different lengths. Keys are whole numbers.
+    nothing, nor do vectors of different lengths. Keys are whole numbers. A row
+    without a key is linked like any other; its component is null, and it is
+    kept, only if no row connected with it has a key.
 
     Equal vectors are taken as one. A label's vectors are dealt to the nearest
     of a few centres from a bounded sample, one for each ``CELL_VECTORS`` of the
@@ -181,8 +184,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     value = F.col("vector")
     finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
-    usable = rows.where(F.col("label").isNotNull() & value.isNotNull() & finite & F.exists(value, lambda x: x != 0))
-    classes = usable.groupBy("label", "vector").agg(F.min("key").cast("long").alias("node"), F.count("*").alias("weight")).withColumn("length", F.size("vector"))
+    fit = F.coalesce(F.col("label").isNotNull() & value.isNotNull() & finite & F.exists(value, lambda x: x != 0), F.lit(False))
+    usable = rows.where(fit)
+    classes = usable.groupBy("label", "vector").agg(F.min("key").cast("long").alias("least"), F.count("*").alias("weight")).withColumn("length", F.size("vector"))
     sample = classes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(MOST_CENTRES).toArrow()["vector"]
     lengths = sorted({len(v) for v in sample})
     centres = {n: unit_vectors(sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), n))) for n in lengths}
@@ -215,8 +219,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     routed = classes.join(sizes, ["label", "length"]).select(*classes.columns, "centres")
     schema = StructType([*classes.schema.fields, *StructType.fromDDL("home int, cells array<int>").fields])
     checkpoint_root(vectors.sparkSession)
-    placed = routed.mapInArrow(route, schema).checkpoint()
-    visits = placed.withColumn("cell", F.explode("cells")).withColumn("at_home", F.col("cell") == F.col("home")).drop("cells", "home")
+    placed = routed.mapInArrow(route, schema).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    visits = placed.drop("least").withColumn("cell", F.explode("cells")).withColumn("at_home", F.col("cell") == F.col("home")).drop("cells", "home")
     cell = ["label", "length", "cell"]
     sides = lambda n: F.floor(n * F.greatest("length", F.lit(256)) / SIDE_VALUES) + 1
     parts = visits.groupBy(*cell).agg(F.count("*").alias("all"), F.count_if("at_home").alias("own"))
@@ -230,9 +234,13 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         *cell, "pair", "node", "vector", "weight", (F.col("at_home") & (F.col("pair.own") == own)).alias("seeks"), (F.col("pair.side") == side).alias("sought")
     )
     found = pairs.groupBy(*cell, "pair").applyInArrow(link, "node long, links long, root long").checkpoint()
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    result = found.groupBy("node").agg(F.sum("links").alias("links")).join(component.withColumnRenamed("root", "least"), "node", "left").select("node", "links", F.coalesce("least", "node").alias("least"))
-    member = usable.join(classes.select("label", "vector", "node"), ["label", "vector"]).select("key", "node").join(result, "node").select("key", "links", "least")
-    alone = rows.join(member.select("key"), "key", "left_anti").select("key", F.lit(0).cast("long").alias("links"), F.col("key").cast("long").alias("least"))
+    classes = placed.select("label", "vector", "node", "least").join(links, "node").join(component, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = classes.groupBy("root").agg(F.min("least").alias("least"))
+    classes = skew_join(classes.drop("least"), least, "root").select("label", "vector", "links", "least")
+    member = usable.join(classes, ["label", "vector"]).select("key", "links", "least")
+    alone = rows.where(~fit).select("key", F.lit(0).cast("long").alias("links"), F.col("key").cast("long").alias("least"))
     out = member.union(alone)
-    return out.select(F.col("key").alias(key), F.col("links").alias("n_links"), F.col("least").alias("component_id"), (F.col("key") == F.col("least")).alias("kept"))
+    kept = F.col("key").eqNullSafe(F.col("least"))
+    return out.select(F.col("key").alias(key), F.col("links").alias("n_links"), F.col("least").alias("component_id"), kept.alias("kept"))

@@ -101,3 +101,11 @@ def test_a_large_group_of_near_vectors_is_searched_in_small_blocks(spark, monkey
     rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(group.tolist())], "vec_id long, embedding array<double>, label int")
     found = near_vectors.near_vectors(rows).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 1499, 0) for i in range(1500)]
+
+
+def test_vectors_without_a_key_or_with_a_shared_one_keep_their_rows(spark):
+    near, far, lone = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    table = [(None, near, 1), (5, [1.0, 0.0, 0.11], 1), (None, far, 1), (None, lone, None), (7, lone, 1), (7, far, 2), (7, None, 1), (None, far, 1)]
+    found = near_vectors.near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")).collect()
+    expected = [(None, 1, 5, False), (5, 1, 5, True), (None, 1, None, True), (None, 0, None, True), (7, 0, 7, True), (7, 0, 7, True), (7, 0, 7, True), (None, 1, None, True)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
