@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Every stage reads what the one before wrote. The last returns the layout of the
-training sequences, one row per piece of a document.
+Every stage reads what the one before wrote. The last returns the training
+sequences, one row per piece of a document with its token ids and its place.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lays the documents' tokens out in sequences of at most 1024."""
+    """Packs the documents' tokens into sequences of at most 1024."""
     return pack_documents(docs, read_vocabulary(str(vocabulary_path())))
 
 

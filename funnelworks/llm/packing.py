@@ -117,18 +117,20 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000
+    docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", size: int = 1024, end_id: int = 2, cell_rows: int = 50_000,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
-    Returns one row per piece (see ``cut_documents``) with its ``sequence_id``
-    and its ``offset`` there; a sequence's pieces follow each other without gaps.
+    Returns one row per piece (see ``cut_documents``) with its token ``ids``, its
+    ``sequence_id`` and its ``offset`` there; a sequence's pieces follow each other
+    without gaps. Without ``with_ids``, only the layout is returned.
     Pieces are dealt by hash to cells of about ``cell_rows`` documents, which are
     packed side by side, so a cell costs at most one sequence that could be
     fuller. Repeated rows are packed as often as they occur; other columns are
     left out.
     """
-    pieces = cut_documents(docs, vocabulary, key, text, size, end_id, with_ids=False)
+    pieces = cut_documents(docs, vocabulary, key, text, size, end_id, with_ids)
     cells = docs.count() // cell_rows + 1
     schema = StructType([*pieces.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
 

@@ -88,8 +88,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Packs all documents into sequences of at most 1024 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), read_vocabulary(str(vocabulary_path())))
+    """Lays all documents out in sequences of at most 1024 tokens, with a digest of each piece's ids."""
+    return pack_documents(_table(spark, folder, "documents"), read_vocabulary(str(vocabulary_path())), with_ids=False)
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:

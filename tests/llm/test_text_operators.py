@@ -114,6 +114,7 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     for r in rows:
         part = ids[r.doc_id][r.start : r.start + r.length]
         assert len(part) == r.length <= 1024
+        assert r.ids == part
         assert r.ids_crc32 == crc32(b"".join(x.to_bytes(4, "little") for x in part))
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
         covered[r.doc_id] += r.length
@@ -126,6 +127,8 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
         assert ends[-1] <= 1024
     assert len(places) <= sum(map(len, ids.values())) // 1024 + 2
     assert packing.pack_documents(empty, held).count() == 0
+    layout = packing.pack_documents(docs, held, with_ids=False)
+    assert sorted(layout.collect()) == sorted(packing.pack_documents(docs, held).drop("ids").collect())
 
 
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
