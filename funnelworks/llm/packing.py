@@ -125,13 +125,15 @@ def pack_documents(
     Returns one row per piece (see ``cut_documents``) with its token ``ids``, its
     ``sequence_id`` and its ``offset`` there; a sequence's pieces follow each other
     without gaps. Without ``with_ids``, only the layout is returned.
-    Pieces are dealt by hash to cells of about ``cell_rows`` documents, which are
-    packed side by side, so a cell costs at most one sequence that could be
+    Pieces are dealt by hash to cells of at most about ``cell_rows`` pieces, which
+    are packed side by side, so a cell costs at most one sequence that could be
     fuller. Repeated rows are packed as often as they occur; other columns are
     left out.
     """
     pieces = cut_documents(docs, vocabulary, key, text, size, end_id, with_ids)
-    cells = docs.count() // cell_rows + 1
+    # A text has at most one id for each byte, and the end id.
+    most = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) / size).first()[0]
+    cells = int(most // cell_rows) + 1
     schema = StructType([*pieces.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
 
     def pack(table: pa.Table) -> pa.Table:

@@ -131,6 +131,13 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     assert sorted(layout.collect()) == sorted(packing.pack_documents(docs, held).drop("ids").collect())
 
 
+def test_pieces_of_one_long_document_are_packed_in_several_cells(docs):
+    held = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.pack_documents(docs.where("doc_id = 7"), held, cell_rows=20).collect()
+    cells = [r.sequence_id >> 40 for r in rows]
+    assert len(rows) > 60 and max(map(cells.count, cells)) <= 40
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_models_judge_held_out_texts(spark, docs, empty, kind):
     """Invented insults mark the toxic texts, and strings of marks the poor ones."""
