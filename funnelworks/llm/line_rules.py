@@ -72,13 +72,14 @@ def _judge(column: pa.Array, min_words: int, max_repeat: int, max_noise: float,
     spans = np.append(starts, len(data))
     navigation = np.bincount(line, weights=(words.ends - words.starts <= 2) & _SEPARATORS[data[words.starts]], minlength=len(starts)) * 5 > line_words
     punctuation = text_totals(_NOISE[data], spans) > max_noise * text_totals(visible, spans)
-    boilerplate = repeated.copy()
+    phrase_words = np.zeros(len(starts), np.int64)
     lower = data.tobytes().lower()
     for phrase in BOILERPLATE:
         found = lower.find(phrase.encode())
         while found >= 0:
-            boilerplate[np.searchsorted(starts, found, "right") - 1] = True
+            phrase_words[np.searchsorted(starts, found, "right") - 1] += len(phrase.split())
             found = lower.find(phrase.encode(), found + 1)
+    boilerplate = repeated | (phrase_words * 5 > line_words)
     echoes = np.flatnonzero((hashes[1:] == hashes[:-1]) & (line[1:] == line[:-1])) + 1
     stutter = np.bincount(line[echoes], minlength=len(starts)) * 5 > line_words
     failed = (navigation | punctuation | boilerplate | stutter) & (line_words > 0)
@@ -108,8 +109,9 @@ def clean_lines(
 
     A line fails if over a fifth of its words are separators (navigation), if
     over ``max_noise`` of its visible characters are marks that prose seldom
-    uses (punctuation), if over a fifth of its words repeat the word before, or if
-    it equals an earlier line of the text or holds a boilerplate phrase. ``kept`` is false for texts with fewer than
+    uses (punctuation), if over a fifth of its words repeat the word before or
+    belong to boilerplate phrases, or if it equals an earlier line of the text.
+    ``kept`` is false for texts with fewer than
     ``min_words`` words, with over ``max_repeat`` percent of the words in repeated
     five-word windows (both: ``base_failed``), or with over ``max_lost`` percent
     of the words in failed lines. ``clean_text`` is the text without those lines.

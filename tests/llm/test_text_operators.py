@@ -93,6 +93,13 @@ def test_line_rules_count_as_stated(docs, empty):
     assert line_rules.clean_lines(empty).count() == 0
 
 
+def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
+    """The article is made up for the test."""
+    article = "The council published its new privacy policy on Monday, and residents may read all nine pages of it in the town library."
+    found = line_rules.clean_lines(spark.createDataFrame([(article + "\nSee our privacy policy here\n",)], "text string")).first()
+    assert (found.clean_text, found.n_lost_words, found.kept) == (article + "\n", 5, True)
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     codec, library, rng = bpe.Codec(bpe.read_vocabulary(path)), Tokenizer.from_file(path), random.Random(3)
