@@ -37,12 +37,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies.
+    """Keeps one document of each group of near copies, that with the smallest id.
 
-    Rows with one id stay or go together; those without an id stay.
+    Ids may be missing or shared, so a row is known by its place in the stored
+    files. Among rows with one id the place decides; those without come last.
     """
-    copies = near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    placed = docs.withColumns(place)
+    rows = placed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *place).alias("place"), "text")
+    copies = near_copies(rows, "place").where("component_id <> place").select("place._file", "place._row")
+    return placed.join(copies, [*place], "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
