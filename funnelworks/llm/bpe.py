@@ -51,13 +51,14 @@ def read_vocabulary(path: str) -> Vocabulary:
 class TokenAutomaton:
     """A deterministic automaton whose paths are the correct encodings, one for each byte string.
 
-    It begins as one state with an arc for each byte. Each merge of a and b into
-    c then adds a gadget: arcs labelled a lead to a copy of their state that has
-    no arc b, and every state with an arc a gets an arc c to where b led. So
-    all arcs with one label lead to one state, and a state is named by the
-    label that was read last. An arc's presence follows from the gadgets that
+    It is never built whole, as it has an arc for nearly each pair of tokens. In
+    full, it would begin as one state with an arc for each byte. Each merge of a
+    and b into c would then add a gadget: arcs labelled a lead to a copy of their
+    state that has no arc b, and every state with an arc a gets an arc c to where
+    b led. So all arcs with one label lead to one state, and a state is named by
+    the label that was read last. An arc's presence follows from the gadgets that
     made its label and its state; it is worked out when a word first needs it and
-    then stands in the transition table.
+    is then remembered.
     """
 
     def __init__(self, vocabulary: Vocabulary):
