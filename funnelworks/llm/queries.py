@@ -15,10 +15,14 @@ from funnelworks.llm.near_copies import near_copies
 from funnelworks.llm.near_vectors import near_vectors
 from funnelworks.llm.packing import pack_documents
 from funnelworks.llm.quality_model import fit_quality, score_quality
+from funnelworks.llm.rank_encoding import decode_ranked, encode_ranked, read_ranks
 from funnelworks.llm.repeats import remove_repeats
 from funnelworks.llm.shards import number_in_shards, rendezvous_shard
+from funnelworks.llm.token_alignment import align_tokens, count_links, score_links
 from funnelworks.llm.toxicity import fit_toxicity, score_toxicity
 from funnelworks.llm.url_filter import judge_urls
+from funnelworks.llm.word_runs import collapse_runs
+from funnelworks.sources.tables import fresh_folder
 
 N_SHARDS = 40
 #: Bytes that a stored document takes beside its text.
@@ -28,12 +32,14 @@ ALLOW = ("com/", "www.example.com/en/")
 BLOCK = ("example.com/en/", "net/es/", "net/fr/")
 
 
-#: File of the folder in TOKENIZER_DIR.
+#: Files of the folder in TOKENIZER_DIR.
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +113,50 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links all embeddings of one label from a cosine similarity of 0.98 on."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_ranked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document by ranks and decodes it again, and returns digests of both."""
+    ranks = read_ranks(str(vocabulary_path(RANKS)))
+    docs = encode_ranked(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_ranked(docs, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligns the tokens of two tokenizers in every document, and scores the links against the corpus.
+
+    The links are stored once, so that no text is encoded again for the scores.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, str(vocabulary_path()), str(vocabulary_path(PIECES))).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    path = fresh_folder(spark, "token-links")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    links = spark.read.parquet(path)
+    return score_links(links, count_links(links)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Finds periodic runs in every document, and returns the strongest one with digests of all runs and of what is left."""
+    found = collapse_runs(docs)
+    stronger = lambda best, r: F.when(best.isNull() | (r.length * best.period > best.length * r.period), r).otherwise(best)
+    run = "struct<start:long,length:long,period:long>"
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    words = F.trim(F.regexp_replace("collapsed_text", r"[ \t\n\x0B\f\r]+", " "))
+    return found.withColumn("best", F.aggregate("runs", F.lit(None).cast(run), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(words.cast("binary"), 256).alias("collapsed_sha256"),
+    )
