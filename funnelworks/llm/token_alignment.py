@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -18,6 +19,12 @@ from tokenizers import Tokenizer
 from funnelworks.llm.bpe import read_vocabulary
 from funnelworks.llm.words import text_totals, with_text_columns
 
+#: A space and what follows it, up to the next space after something visible (a last single space belongs to the segment before).
+#: Both tokenizers begin a new word there and merge nothing across, so segments can be encoded alone.
+SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
+#: Segments encoded at once, and those that a task remembers at most.
+AT_ONCE, REMEMBERED = 20_000, 200_000
+
 
 class Tokens(NamedTuple):
     """One tokenizer's tokens of several texts: text i has those at ``first[i]:first[i + 1]``.
@@ -55,6 +62,8 @@ class Aligner:
         self._a_labels = pa.array([labels.get(i, b"") for i in range(max(labels) + 1)], pa.large_binary())
         names = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
         self._b_labels = pa.array([bytes([int(n[3:5], 16)]) if self._b.is_byte(i) else n.replace("\u2581", " ").encode() for i, n in enumerate(names)], pa.large_binary())
+        if any(re.search("[^\u2581]\u2581", name) for name in names):
+            raise ValueError("the sentencepiece model has pieces that reach over the beginning of a word")
         # Each id as written inside a group and at its end, for both sides in turn.
         written = [f"{i}{mark}" for n, last in ((len(self._a_labels), "|"), (len(names), ";")) for i in range(n) for mark in (",", last)]
         self._written = pa.array(written, pa.large_string())
@@ -86,7 +95,7 @@ class Aligner:
         return _place(np.fromiter(chain.from_iterable(ids), np.int32, n), first, ends, spans[:, 0] == spans[:, 1], self._b_labels, held)
 
     def align(self, texts: list[str | None]) -> dict[str, object]:
-        """The columns that :func:`align_tokens` adds."""
+        """The columns that :func:`align_tokens` adds, for whole texts."""
         used = [f" {t}" for t in texts if t]
         held = [t.encode() for t in used]
         sides = [self._by_characters(used, held), self._by_bytes(used, held)]
@@ -115,6 +124,42 @@ class Aligner:
         return {"n_a": sizes[0], "n_b": sizes[1], "n_groups": n_groups, "groups": groups} | links
 
 
+class AlignedTexts(dict):
+    """Puts the alignment of texts together from that of their segments, and remembers those it has met."""
+
+    def __init__(self, aligner: Aligner):
+        super().__init__()
+        self._aligner = aligner
+
+    def _learn(self, segments: list[str]) -> None:
+        made = self._aligner.align([s[1:] for s in segments])
+        links = np.stack([made[c].values for c in ("a_links", "b_links")], 1).tobytes()
+        ends = (8 * np.cumsum(made["n_groups"])).tolist()
+        parts = zip(made["groups"].to_pylist(), made["n_a"].tolist(), made["n_b"].tolist(), [0, *ends], ends, strict=False)
+        self.update(zip(segments, ((groups, a, b, links[lo:hi]) if a else None for groups, a, b, lo, hi in parts), strict=True))
+
+    def align(self, texts: list[str | None]) -> dict[str, object]:
+        """The columns that :func:`align_tokens` adds."""
+        split = [SEGMENT.findall(f" {t}") if t else [] for t in texts]
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = list(set().union(*split) - self.keys())
+        for lo in range(0, len(new), AT_ONCE):
+            self._learn(new[lo : lo + AT_ONCE])
+        groups, n_a, n_b, links = [], [], [], []
+        for segments in split:
+            parts = list(map(self.__getitem__, segments))
+            g, a, b, held = zip(*parts, strict=True) if parts and None not in parts else ((), (), (), ())
+            groups.append(";".join(g))
+            n_a.append(sum(a))
+            n_b.append(sum(b))
+            links.append(b"".join(held))
+        n_groups = np.array([len(x) // 8 for x in links], np.int64)
+        ids, offsets = np.frombuffer(b"".join(links), np.int32), np.cumsum([0, *n_groups]).astype(np.int32)
+        arrays = {name: pa.ListArray.from_arrays(offsets, ids[i::2]) for i, name in enumerate(("a_links", "b_links"))}
+        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups": groups} | arrays
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
     """Encodes each whole text by two tokenizers and groups the tokens that cover the same bytes.
 
@@ -131,10 +176,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
         tokenizer = json.dumps(json.load(file) | {"truncation": None, "padding": None})
     with open(pieces, "rb") as file:
         model = file.read()
-    labels, held = read_vocabulary(byte_level).labels, []
+    labels = read_vocabulary(byte_level).labels
+    held: list[AlignedTexts] = []
 
     def make(column: pa.Array) -> dict[str, object]:
-        aligner = held[0] if held else held.append(Aligner(tokenizer, labels, model)) or held[0]
+        aligner = held[0] if held else held.append(AlignedTexts(Aligner(tokenizer, labels, model))) or held[0]
         return aligner.align(column.to_pylist())
 
     return with_text_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, a_links array<int>, b_links array<int>", make)
