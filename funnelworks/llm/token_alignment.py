@@ -22,8 +22,10 @@ from funnelworks.llm.words import text_totals, with_text_columns
 #: A space and what follows it, up to the next space after something visible (a last single space belongs to the segment before).
 #: Both tokenizers begin a new word there and merge nothing across, so segments can be encoded alone.
 SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
-#: Segments encoded at once, and those that a task remembers at most.
-AT_ONCE, REMEMBERED = 20_000, 200_000
+#: Segments aligned at once, those of them that are encoded as one text, and those that a task remembers at most.
+AT_ONCE, TOGETHER, REMEMBERED = 20_000, 100, 400_000
+#: Links scored at once; a longer text's are scored alone.
+LINKS_AT_ONCE = 1 << 20
 
 
 class Tokens(NamedTuple):
@@ -94,20 +96,21 @@ class Aligner:
         ends = spans[:, 1] + 1 + np.repeat(np.cumsum([0, *map(len, held)])[:-1], np.diff(first))
         return _place(np.fromiter(chain.from_iterable(ids), np.int32, n), first, ends, spans[:, 0] == spans[:, 1], self._b_labels, held)
 
-    def align(self, texts: list[str | None]) -> dict[str, object]:
-        """The columns that :func:`align_tokens` adds, for whole texts."""
-        used = [f" {t}" for t in texts if t]
-        held = [t.encode() for t in used]
-        sides = [self._by_characters(used, held), self._by_bytes(used, held)]
-        right = sides[0].right & sides[1].right
-        at, n = np.flatnonzero([bool(t) for t in texts])[right], len(texts)
-        kept = [np.repeat(right, np.diff(s.first)) for s in sides]
+    def align(self, segments: list[str], together: int) -> dict[str, object]:
+        """The columns that :func:`align_tokens` adds, for each segment; so many at a time are encoded as one text.
+
+        Segments of a text that the tokens of one side don't spell have no tokens.
+        """
+        texts = ["".join(segments[i : i + together]) for i in range(0, len(segments), together)]
+        held, n = [t.encode() for t in texts], len(segments)
+        sides = [self._by_characters(texts, held), self._by_bytes(texts, held)]
+        kept = [np.repeat(sides[0].right & sides[1].right, np.diff(s.first)) for s in sides]
         ids, ends = ([x[k] for x, k in zip(part, kept, strict=True)] for part in zip(*((s.ids, s.ends) for s in sides), strict=True))
-        cut = np.zeros((2, sum(map(len, held)) + 1), bool)
+        segment_ends = np.cumsum([len(s.encode()) for s in segments])
+        cut = np.zeros((2, int(segment_ends[-1]) + 1), bool)
         cut[0, ends[0]] = cut[1, ends[1]] = True
         last = [cut.all(0)[e] for e in ends]  # tokens that end where one of the other side does
-        sizes = np.zeros((2, n), np.int64)
-        sizes[:, at] = [np.diff(s.first)[right] for s in sides]
+        sizes = np.array([np.bincount(np.searchsorted(segment_ends, e), minlength=n) for e in ends])
         places = [np.concatenate([[0], np.cumsum(x)]) for x in sizes]
         n_groups = text_totals(last[0], places[0])
         offsets = np.concatenate([[0], np.cumsum(n_groups)]).astype(np.int32)
@@ -131,21 +134,27 @@ class AlignedTexts(dict):
         super().__init__()
         self._aligner = aligner
 
-    def _learn(self, segments: list[str]) -> None:
-        made = self._aligner.align([s[1:] for s in segments])
+    def _learn(self, segments: list[str], together: int) -> None:
+        made = self._aligner.align(segments, together)
         links = np.stack([made[c].values for c in ("a_links", "b_links")], 1).tobytes()
         ends = (8 * np.cumsum(made["n_groups"])).tolist()
         parts = zip(made["groups"].to_pylist(), made["n_a"].tolist(), made["n_b"].tolist(), [0, *ends], ends, strict=False)
         self.update(zip(segments, ((groups, a, b, links[lo:hi]) if a else None for groups, a, b, lo, hi in parts), strict=True))
+        wrong = [s for s in segments if self[s] is None] if together > 1 else []
+        if wrong:
+            self._learn(wrong, 1)
 
     def align(self, texts: list[str | None]) -> dict[str, object]:
         """The columns that :func:`align_tokens` adds."""
         split = [SEGMENT.findall(f" {t}") if t else [] for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        for lo in range(0, len(new), AT_ONCE):
-            self._learn(new[lo : lo + AT_ONCE])
+        new = set().union(*split) - self.keys()
+        closing = {s for s in new if s[-1].isspace()}  # the end of a text: nothing may follow it
+        for part, together in ((closing, 1), (new - closing, TOGETHER)):
+            part = list(part)
+            for lo in range(0, len(part), AT_ONCE):
+                self._learn(part[lo : lo + AT_ONCE], together)
         groups, n_a, n_b, links = [], [], [], []
         for segments in split:
             parts = list(map(self.__getitem__, segments))
@@ -217,11 +226,15 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = {c: batch.column(batch.schema.get_field_index(c)) for c in ("a_links", "b_links")}
-            ids = {c: x.flatten().to_numpy().astype(np.int64) for c, x in column.items()}
-            at = np.searchsorted(codes, ids["a_links"] << 32 | ids["b_links"])
-            first = np.concatenate([[0], np.cumsum(column["a_links"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[first] for x in (best, times)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(np.diff(s)) for s in sums)], [*batch.schema.names, "n_best", "count_sum"])
+            a_links, b_links = (batch.column(batch.schema.get_field_index(c)) for c in ("a_links", "b_links"))
+            first = np.concatenate([[0], np.cumsum(a_links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+            lo = 0
+            while lo < len(batch):  # as many rows at once as have LINKS_AT_ONCE links, or one
+                hi = max(lo + 1, int(np.searchsorted(first, first[lo] + LINKS_AT_ONCE, "right")) - 1)
+                a, b = (x.slice(lo, hi - lo).flatten().to_numpy().astype(np.int64) for x in (a_links, b_links))
+                at = np.searchsorted(codes, a << 32 | b)
+                sums = [text_totals(x[at], first[lo : hi + 1] - first[lo]) for x in (best, times)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, *map(pa.array, sums)], [*batch.schema.names, "n_best", "count_sum"])
+                lo = hi
 
     return aligned.mapInArrow(run, StructType([*aligned.schema.fields, *StructType.fromDDL("n_best long, count_sum long").fields]))

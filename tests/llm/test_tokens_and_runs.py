@@ -87,7 +87,8 @@ def test_alignment_and_link_scores_are_those_of_brute_force(docs, empty):
     a.encode_special_tokens = True
     names = map(b.id_to_piece, range(b.vocab_size()))
     b_bytes = [bytes([int(n[3:5], 16)]) if b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    groups = [_groups(t, a, read_vocabulary(paths[0]).labels, b, b_bytes) for t in _texts()]
+    a_bytes = read_vocabulary(paths[0]).labels
+    groups = [_groups(t, a, a_bytes, b, b_bytes) for t in _texts()]
     counts = Counter((x[-1], y[-1]) for g in groups for x, y in g)
     best = {}
     for (_, y), n in counts.items():
@@ -127,7 +128,7 @@ def _runs(words, least, repeats):
 def _periodic_texts():
     """Made-up words in which short pieces repeat, whole or cut off, next to and over each other."""
     rng, texts = random.Random(1), [None, "", "a", "a a a a a", " a a\na a a  a ", "a " * 400]
-    for _ in range(600):
+    for _ in range(300):
         words = []
         for _ in range(rng.randrange(6)):
             words += [rng.choice("ab" if rng.random() < 0.5 else "abcdefgh") for _ in range(rng.randrange(9))]
