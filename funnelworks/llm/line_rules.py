@@ -77,7 +77,9 @@ def _judge(column: pa.Array, min_words: int, max_repeat: int, max_noise: float,
     for phrase in BOILERPLATE:
         found = lower.find(phrase.encode())
         while found >= 0:
-            phrase_words[np.searchsorted(starts, found, "right") - 1] += len(phrase.split())
+            at = np.searchsorted(starts, found, "right") - 1
+            if found + len(phrase) <= ends[at]:  # the texts lie next to each other, so a hit can reach into the next line
+                phrase_words[at] += len(phrase.split())
             found = lower.find(phrase.encode(), found + 1)
     boilerplate = repeated | (phrase_words * 5 > line_words)
     echoes = np.flatnonzero((hashes[1:] == hashes[:-1]) & (line[1:] == line[:-1])) + 1

@@ -100,6 +100,22 @@ def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
     assert (found.clean_text, found.n_lost_words, found.kept) == (article + "\n", 5, True)
 
 
+def test_a_text_is_judged_alike_whatever_lies_next_to_it(spark):
+    """Made-up texts whose ends and beginnings would form boilerplate phrases together, dealt in several ways."""
+    line = "The council met on Monday to talk about roads.\n"
+    texts = [line + "read about our privacy", " policy and more\n" + line, line + "click", " here to\n" + line, "terms of", " use\n" + line] * 2 + _texts()[:12]
+    rows = list(enumerate(texts))
+    judged = []
+    for seed in range(4):
+        random.Random(seed).shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1 + 2 * seed)
+        judged.append(sorted(map(tuple, line_rules.clean_lines(docs).drop("text").collect())))
+    alone = [tuple(line_rules.clean_lines(spark.createDataFrame([row], "doc_id long, text string")).drop("text").first()) for row in rows[:6]]
+    assert judged[0] == judged[1] == judged[2] == judged[3]
+    assert set(alone) <= set(judged[0])
+    assert {row[8] for row in judged[0] if row[0] == 0} == {True}
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     codec, library, rng = bpe.Codec(bpe.read_vocabulary(path)), Tokenizer.from_file(path), random.Random(3)
