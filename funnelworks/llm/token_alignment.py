@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -12,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -24,8 +22,6 @@ from funnelworks.llm.words import text_totals, with_text_columns
 SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
 #: Segments aligned at once, those of them that are encoded as one text, and those that a task remembers at most.
 AT_ONCE, TOGETHER, REMEMBERED = 4_000, 100, 200_000
-#: Links scored at once; a longer text's are scored alone.
-LINKS_AT_ONCE = 1 << 20
 
 
 class Tokens(NamedTuple):
@@ -207,34 +203,20 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Adds how well each text's links agree with those of the whole corpus.
+    """Says how well each text's links agree with those of the whole corpus.
 
     ``n_best`` is the number of links to the token ``a`` that ``b`` is most often linked with
     (each of several, if they tie), and ``count_sum`` the sum of all links' counts. ``counts`` must
-    hold every pair of ``aligned``, as :func:`count_links` gives them. They reach all tasks whole; their number is bounded
-    by the vocabularies. Columns of these names are replaced.
+    hold every pair of ``aligned``, as :func:`count_links` gives them. They are broadcast, as the
+    vocabularies bound their number. Returns every row, without its links; columns of the two names are replaced.
     """
-    table = counts.where("links > 0").toArrow()
-    codes = table["a"].to_numpy().astype(np.int64) << 32 | table["b"].to_numpy()
-    order = np.argsort(codes)
-    codes, times = codes[order], table["links"].to_numpy()[order]
-    b = codes & 0xFFFFFFFF
-    most = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, b, times)
-    best = times == most[b]
-    aligned = aligned.drop("n_best", "count_sum")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a_links, b_links = (batch.column(batch.schema.get_field_index(c)) for c in ("a_links", "b_links"))
-            first = np.concatenate([[0], np.cumsum(a_links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            lo = 0
-            while lo < len(batch):  # as many rows at once as have LINKS_AT_ONCE links, or one
-                hi = max(lo + 1, int(np.searchsorted(first, first[lo] + LINKS_AT_ONCE, "right")) - 1)
-                a, b = (x.slice(lo, hi - lo).flatten().to_numpy().astype(np.int64) for x in (a_links, b_links))
-                at = np.searchsorted(codes, a << 32 | b)
-                sums = [text_totals(x[at], first[lo : hi + 1] - first[lo]) for x in (best, times)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, *map(pa.array, sums)], [*batch.schema.names, "n_best", "count_sum"])
-                lo = hi
-
-    return aligned.mapInArrow(run, StructType([*aligned.schema.fields, *StructType.fromDDL("n_best long, count_sum long").fields]))
+    most = counts.groupBy("b").agg(F.max("links").alias("most"))
+    known = counts.join(most, "b").select("a", "b", F.col("links").alias("_times"), (F.col("links") == F.col("most")).cast("long").alias("_best"))
+    others = [c for c in aligned.columns if c not in ("a_links", "b_links", "n_best", "count_sum")]
+    # A row's links stay in its task, which sums them up before anything is shuffled.
+    rows = aligned.withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.select(*others, "_row", F.explode_outer(F.arrays_zip("a_links", "b_links")).alias("_link"))
+    links = rows.select(*others, "_row", F.col("_link.a_links").alias("a"), F.col("_link.b_links").alias("b"))
+    sums = {"n_best": F.coalesce(F.sum("_best"), F.lit(0)), "count_sum": F.coalesce(F.sum("_times"), F.lit(0))}
+    scored = links.join(F.broadcast(known), ["a", "b"], "left").groupBy("_row", *others)
+    return scored.agg(*(total.alias(name) for name, total in sums.items())).drop("_row")
