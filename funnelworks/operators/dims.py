@@ -33,6 +33,15 @@ def first_sighting(df: DataFrame, key: str, order: tuple[str, ...] = FIRST_SIGHT
     )
 
 
+def sighting_key() -> F.Column:
+    """The 64-bit surrogate key of a member, made from the batch and the feed line of its first sighting.
+
+    A line is never delivered under two batches or keys, so members have distinct keys. They rise from batch to batch, and a
+    member that is added later changes no other key. No table of keys handed out is needed.
+    """
+    return F.shiftleft(F.col("batch_no").cast("long"), 40) + F.col("line_no") + 1
+
+
 def customer_dim(customers: DataFrame) -> DataFrame:
     """Customers at first sighting with name, segment and region trimmed of spaces."""
     first = first_sighting(customers, "customer_id")

@@ -109,8 +109,7 @@ def keyed_dimensions(feeds: Feeds) -> dict[str, tuple[DataFrame, str, str]]:
         ("dim_product", "raw_products", "product_id", "product_key"),
     ):
         first = dims.first_sighting(feeds.table(feed), natural)
-        keys = dims.assign_surrogate_keys(None, first, natural, key_column=surrogate)
-        out[name] = (first.join(keys.select(natural, surrogate), natural), natural, surrogate)
+        out[name] = (first.withColumn(surrogate, dims.sighting_key()), natural, surrogate)
     return out
 
 
@@ -137,8 +136,7 @@ def load_keyed_star(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) ->
     for name, (feed, used) in refs.items():
         dims_used = [(stored[d], k[d][1], k[d][2]) for d in used]
         resolved, unresolved = dims.resolve_fact_keys(feeds.table(feed), dims_used)
-        if not unresolved.isEmpty():
-            raise dims.UnresolvedKeysError(f"{feed} has rows with unknown natural keys")
+        reject_unresolved(unresolved, warehouse, feed.removeprefix("raw_"))
         tables.replace_table(resolved.drop("loaded_at"), warehouse.path("star", name))
 
 
@@ -160,20 +158,34 @@ def dim_insert_new(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer's key, made from the batch and the feed line of the first sighting.
-
-    So keys rise from batch to batch, and customers added later change no other key.
-    """
+    """Each customer's surrogate key, the one that all stored stars use."""
     first = dims.first_sighting(Feeds(spark, source_dir).raw_customers, "customer_id")
-    key = F.shiftleft(F.col("batch_no").cast("long"), 40) + F.col("line_no") + 1
-    return first.select("customer_id", key.alias("customer_key"), "batch_no")
+    return first.select("customer_id", dims.sighting_key().alias("customer_key"), "batch_no")
 
 
-def resolve_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    resolved, _unresolved = resolved_order_lines(Feeds(spark, source_dir))
+def resolve_fact_keys(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, fail_on_unknown: bool = False
+) -> DataFrame:
+    """Order lines with surrogate keys; lines that name an unknown member are listed in a reject table.
+
+    The reject table is ``star/rejected_order_lines`` of the warehouse. A load must set ``fail_on_unknown``:
+    it then ends with an error that names the table, so that no such line goes missing unseen.
+    """
+    wh = Warehouse(warehouse or tables.fresh_folder(spark, "keys"))
+    resolved, unresolved = resolved_order_lines(Feeds(spark, source_dir))
+    reject_unresolved(unresolved, wh, "order_lines", fail_on_unknown)
     return resolved
 
 
+def reject_unresolved(unresolved: DataFrame, warehouse: Warehouse, name: str, fail: bool = True) -> int:
+    """Lists fact rows with unknown members in ``star/rejected_<name>``; raises if there are any, unless told not to."""
+    path = warehouse.path("star", f"rejected_{name}")
+    rows = tables.counted_write(unresolved, lambda df: tables.replace_table(df, path))
+    if rows and fail:
+        raise dims.UnresolvedKeysError(f"{rows} rows of {name} name unknown members; they are listed in {path}")
+    return rows
+
+
 def unresolved_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines whose customer, channel or product does not resolve; a load must refuse them.
 

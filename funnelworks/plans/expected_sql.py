@@ -817,3 +817,63 @@ UNION ALL SELECT layer, table_name, rows, CASE WHEN table_name = 'fact_orders' T
   FROM silver, sold, (VALUES ('silver'), ('gold')) l(layer)
 UNION ALL SELECT 'gold', * FROM marts
 """
+
+CHANNEL_ATTRIBUTION = f"""
+WITH {_CAL}, {_LINES},
+sales AS (SELECT row_number() OVER () AS sale, customer_id, channel_name, full_date AS day, revenue
+          FROM lines JOIN cal USING (date_key) WHERE order_status = 'completed'),
+t AS (SELECT customer_id, session_id, channel_name, min(event_timestamp) AS at FROM raw_web_events
+      WHERE customer_id IS NOT NULL AND channel_name IS NOT NULL AND date_key IS NOT NULL GROUP BY ALL),
+m AS (SELECT s.sale, s.revenue, t.channel_name, count(*) OVER (PARTITION BY s.sale) AS n,
+             row_number() OVER (PARTITION BY s.sale ORDER BY t.at, t.session_id, t.channel_name) AS i
+      FROM sales s JOIN t ON t.customer_id = s.customer_id AND CAST(t.at AS DATE) BETWEEN s.day - 30 AND s.day),
+c AS (SELECT coalesce(channel_name, '(none)') AS channel_name, revenue AS r, 0 AS f, 0 AS l, 0.0::DOUBLE AS s FROM sales
+      UNION ALL SELECT channel_name, 0, CASE WHEN i = 1 THEN revenue ELSE 0 END, CASE WHEN i = n THEN revenue ELSE 0 END,
+                       revenue::DOUBLE / n FROM m
+      UNION ALL SELECT '(none)', 0, revenue, revenue, revenue::DOUBLE FROM sales WHERE sale NOT IN (SELECT sale FROM m))
+SELECT channel_name, CAST(sum(r) AS DECIMAL(22,2)) AS recorded_revenue, CAST(sum(f) AS DECIMAL(22,2)) AS first_touch_revenue,
+       CAST(sum(l) AS DECIMAL(22,2)) AS last_touch_revenue, sum(s) AS linear_revenue FROM c GROUP BY channel_name
+"""
+
+CUSTOMER_PATH_CONVERSION = f"""
+WITH {_CAL}, {_WEB}, {_LEADS}, {_LINES},
+v AS (SELECT customer_id, min(full_date) AS d1 FROM web JOIN cal USING (date_key) GROUP BY 1),
+l AS (SELECT v.*, (SELECT min(full_date) FROM leads JOIN cal USING (date_key)
+                   WHERE leads.customer_id = v.customer_id AND lead_status = 'created' AND full_date >= d1) AS d2 FROM v),
+o AS (SELECT l.*, (SELECT min(full_date) FROM leads JOIN cal USING (date_key)
+                   WHERE leads.customer_id = l.customer_id AND lead_status = 'opportunity' AND full_date >= d2) AS d3 FROM l),
+p AS (SELECT o.*, (SELECT min(full_date) FROM lines JOIN cal USING (date_key)
+                   WHERE lines.customer_id = o.customer_id AND order_status = 'completed' AND full_date >= d3) AS d4 FROM o)
+SELECT CAST(date_trunc('month', d1) AS DATE) AS first_visit_month, count(*) AS visitors, count(d2) AS with_lead,
+       count(d3) AS with_opportunity, count(d4) AS with_order, avg(d4 - d1) AS avg_days_to_order FROM p GROUP BY 1
+"""
+
+# Both loads of the growing star. A fact row is added by the first load after which all its references resolve.
+_STAR_FACTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, CASE WHEN loaded_at < TIMESTAMP '2025-07-01' THEN 1 ELSE 2 END AS came,
+        greatest(CASE WHEN loaded_at < TIMESTAMP '2025-07-01' THEN 1 ELSE 2 END, cu.load_no, ch.load_no{', pr.load_no' if lines else ''}) AS at_load,
+        cal.date_key IS NOT NULL AND cu.load_no IS NOT NULL AND ch.load_no IS NOT NULL{' AND pr.load_no IS NOT NULL' if lines else ''} AS resolves
+        FROM {feed} f LEFT JOIN cal USING (date_key) LEFT JOIN cu USING (customer_id) LEFT JOIN ch USING (channel_name)
+        {'LEFT JOIN pr USING (product_id)' if lines else ''}"""
+    for table, feed, lines in (
+        ("fact_web_events", "raw_web_events", False), ("fact_lead_events", "raw_lead_events", False), ("fact_orders", "raw_order_lines", True)
+    )
+)
+KEYED_STAR_INCREMENTS = f"""
+WITH {_CAL},
+cu AS (SELECT customer_id, CASE WHEN min(batch_no) <= 1 THEN 1 ELSE 2 END AS load_no FROM raw_customers WHERE customer_id IS NOT NULL GROUP BY 1),
+ch AS (SELECT channel_name, CASE WHEN min(batch_no) <= 1 THEN 1 ELSE 2 END AS load_no FROM raw_channels WHERE channel_name IS NOT NULL GROUP BY 1),
+pr AS (SELECT product_id, CASE WHEN min(batch_no) <= 1 THEN 1 ELSE 2 END AS load_no FROM raw_products WHERE product_id IS NOT NULL GROUP BY 1),
+f AS ({_STAR_FACTS}),
+loads AS (SELECT unnest([1, 2]) AS load_no),
+d AS (SELECT 'dim_customer' AS table_name, load_no FROM cu UNION ALL SELECT 'dim_channel', load_no FROM ch
+      UNION ALL SELECT 'dim_product', load_no FROM pr)
+SELECT CAST(l.load_no AS INTEGER) AS load_no, t AS table_name, (SELECT count(*) FROM d WHERE d.table_name = t AND d.load_no = l.load_no) AS rows_added,
+       0 AS rows_released, 0 AS rows_quarantined
+FROM loads l, unnest(['dim_customer', 'dim_channel', 'dim_product']) u(t)
+UNION ALL
+SELECT l.load_no, t, (SELECT count(*) FROM f WHERE f.table_name = t AND resolves AND at_load = l.load_no),
+       (SELECT count(*) FROM f WHERE f.table_name = t AND resolves AND at_load = l.load_no AND came < l.load_no),
+       (SELECT count(*) FROM f WHERE f.table_name = t AND came = l.load_no AND (NOT resolves OR at_load > l.load_no))
+FROM loads l, unnest(['fact_web_events', 'fact_lead_events', 'fact_orders']) u(t)
+"""

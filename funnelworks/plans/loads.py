@@ -333,17 +333,24 @@ def table_preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 
 # --- incremental refresh of the daily mart ------------------------------------------------
 
-MART_PARTITION = "mart_month"
+MART_COLUMNS = ("full_date", "date_key", "sessions", "leads", "orders", "revenue")
 
 
-def write_daily_mart(mart: DataFrame, path: str) -> None:
-    """Store the daily mart partitioned by month, so a refresh rewrites only the months it touches."""
-    tables.overwrite_partitions(mart.withColumn(MART_PARTITION, F.trunc("full_date", "month")), path, MART_PARTITION)
+def write_daily_mart(mart: DataFrame, path: str, refresh_no: int = 0) -> None:
+    """Store days of the mart as one refresh; 0 is the first build with every day. Earlier refreshes stay as they are."""
+    tables.replace_table(mart.select(*MART_COLUMNS), f"{path}/refresh_no={refresh_no}")
+
+
+def read_daily_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Every day of the mart as its latest refresh left it."""
+    latest = F.max_by(F.struct(*MART_COLUMNS), "refresh_no").alias("day")
+    return spark.read.parquet(path).groupBy("full_date").agg(latest).select("day.*")
 
 
 def refresh_daily_mart(
     spark: SparkSession,
     path: str,
+    refresh_no: int,
     calendar: DataFrame,
     web: DataFrame,
     leads: DataFrame,
@@ -352,7 +359,7 @@ def refresh_daily_mart(
     new_leads: DataFrame,
     new_lines: DataFrame,
 ) -> int:
-    """Recompute only the days that newly landed rows touch and rewrite their month partitions.
+    """Recompute and store only the days that newly landed rows touch.
 
     ``web``, ``leads`` and ``lines`` are all counted rows landed so far (old
     and new); ``new_*`` are the newly landed ones. Distinct counts do not add
@@ -360,9 +367,8 @@ def refresh_daily_mart(
     The touched days are calendar days, at most a few thousand keys, so they
     are fetched once and applied as an ``IN`` filter that reaches the
     Parquet scans (row groups and date partitions without those keys are
-    skipped). Untouched days of a rewritten month are carried over
-    unchanged. Returns the number of days recomputed; running the same
-    refresh twice gives the same mart.
+    skipped). Returns the number of days recomputed. Refreshes are numbered from 1 on;
+    repeating one replaces its own days by the same rows.
     """
     touched = (
         new_web.select("date_key")
@@ -375,18 +381,6 @@ def refresh_daily_mart(
     if not keys:
         return 0
     on_days = F.col("date_key").isin(keys)
-    touched_cal = calendar.where(on_days)
-    recomputed = daily.daily_funnel(
-        touched_cal, web.where(on_days), leads.where(on_days), lines.where(on_days)
-    ).select("full_date", "date_key", "sessions", "leads", "orders", "revenue")
-    months = touched_cal.select(F.trunc("full_date", "month").alias(MART_PARTITION)).distinct()
-    current = spark.read.parquet(path)
-    kept = (
-        current.join(F.broadcast(months), MART_PARTITION, "left_semi")
-        .where(~on_days)
-        .select(*recomputed.columns)
-    )
-    # The rewritten months are read from the same table they replace: materialise them first.
-    rewritten = kept.unionByName(recomputed).checkpoint()
-    write_daily_mart(rewritten, path)
+    recomputed = daily.daily_funnel(calendar.where(on_days), web.where(on_days), leads.where(on_days), lines.where(on_days))
+    write_daily_mart(recomputed, path, refresh_no)
     return len(keys)

@@ -191,7 +191,7 @@ def incremental_daily_refresh(
     before = F.col("loaded_at") < F.lit(cutoff)
     path = wh.path("gold", "gold_daily_funnel")
     first = daily.daily_funnel(cal, web.where(before), leads.where(before), lines.where(before))
-    loads.write_daily_mart(first.select("full_date", "date_key", "sessions", "leads", "orders", "revenue"), path)
-    loads.refresh_daily_mart(spark, path, cal, web, leads, lines, web.where(~before), leads.where(~before),
+    loads.write_daily_mart(first, path)
+    loads.refresh_daily_mart(spark, path, 1, cal, web, leads, lines, web.where(~before), leads.where(~before),
                              lines.where(~before))
-    return spark.read.parquet(path).select("full_date", "date_key", "sessions", "leads", "orders", "revenue")
+    return loads.read_daily_mart(spark, path)

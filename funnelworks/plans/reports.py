@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import activity, cleaning, daily, dashboard, dims, funnel, marts, metrics, seasonal, trends
+from funnelworks.operators import activity, attribution, cleaning, daily, dashboard, dims, funnel, marts, metrics, paths, seasonal, trends
 from funnelworks.operators.calendar import FUNNEL_CALENDAR, Calendar, calendar_dim
 from funnelworks.sources.feeds import Feeds
 
@@ -494,3 +494,14 @@ def channel_wow_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = cleaning.counted_orders(_feeds(spark, source_dir).raw_order_lines)
     with_cal = daily.fact_with_calendar(lines, calendar_dim(spark))
     return trends.wow_revenue_by(with_cal, "channel_name")
+
+
+def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed revenue per channel that brought the customer in the 30 days before: first touch, last touch, equal shares."""
+    sales = daily.completed_lines(cleaning.counted_orders(_feeds(spark, source_dir).raw_order_lines))
+    return attribution.channel_attribution(_feeds(spark, source_dir).raw_web_events, sales)
+
+
+def customer_path_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first visit, how many customers went on to a lead, an opportunity and an order, in that order."""
+    return paths.path_conversion(paths.customer_paths(funnel.stage_events(*_counted(spark, source_dir))))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelworks.plans import checks, expected_sql, pipeline, reports
+from funnelworks.plans import checks, expected_sql, pipeline, reports, star
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -18,7 +18,8 @@ READ_ONLY = {
     weekly_conversion_merged_weeks wow_stage_counts wow_stage_counts_gap_filled customer_funnel
     channel_performance product_sales top_customers top_products funnel_kpis funnel_progression
     running_revenue_vs_last_year revenue_yoy_growth monthly_revenue_comparison revenue_by_region
-    signup_cohort_activity slice_star lead_stage_durations landing_lag_profile session_depth channel_wow_revenue""".split()
+    signup_cohort_activity slice_star lead_stage_durations landing_lag_profile session_depth channel_wow_revenue
+    channel_attribution customer_path_conversion""".split()
 }
 READ_ONLY.update(
     check_not_null=checks.check_not_null,
@@ -42,6 +43,7 @@ WRITING = {
     "metric_tables_refresh": pipeline.metric_tables_refresh,
     "partition_regrain": pipeline.partition_regrain,
     "incremental_daily_refresh": pipeline.incremental_daily_refresh,
+    "keyed_star_increments": star.keyed_star_increments,
 }
 
 

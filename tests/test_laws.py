@@ -205,7 +205,7 @@ def test_forecast_beats_a_flat_average_on_held_out_months(spark):
     assert all(abs(float(r.f) - float(r.a)) < 0.25 * float(r.a) for r in by_month)
 
 
-def test_refresh_rewrites_only_touched_months_and_repeats_cleanly(spark, small):
+def test_refresh_writes_only_touched_days_and_repeats_cleanly(spark, small):
     from funnelworks.operators import cleaning
     from funnelworks.operators.calendar import calendar_dim
 
@@ -216,23 +216,19 @@ def test_refresh_rewrites_only_touched_months_and_repeats_cleanly(spark, small):
                          cleaning.counted_orders(f.raw_order_lines))
     cutoff = F.col("loaded_at") < F.lit(dt.datetime(2025, 7, 1))
     path = wh.path("gold", "mart")
-    first = daily.daily_funnel(cal, web.where(cutoff), leads.where(cutoff), lines.where(cutoff))
-    loads.write_daily_mart(first.select("full_date", "date_key", "sessions", "leads", "orders", "revenue"), path)
+    loads.write_daily_mart(daily.daily_funnel(cal, web.where(cutoff), leads.where(cutoff), lines.where(cutoff)), path)
     before = _files(path)
-    loads.refresh_daily_mart(spark, path, cal, web, leads, lines, web.where(~cutoff), leads.where(~cutoff),
-                             lines.where(~cutoff))
-    after = _files(path)
-    untouched = [p for p in before if "mart_month=2019" in p and ".parquet" in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    once = sorted(map(tuple, spark.read.parquet(path).collect()))
-    loads.refresh_daily_mart(spark, path, cal, web, leads, lines, web.where(~cutoff), leads.where(~cutoff),
-                             lines.where(~cutoff))
-    twice = sorted(map(tuple, spark.read.parquet(path).collect()))
-    assert once == twice
-    full = daily.daily_funnel(cal, web, leads, lines).select("full_date", "date_key", "sessions", "leads", "orders",
-                                                               "revenue")
-    got = spark.read.parquet(path).select(*full.columns)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    new = [df.where(~cutoff) for df in (web, leads, lines)]
+    touched = {r.date_key for df in new for r in df.select("date_key").distinct().collect()}
+    results = []
+    for _ in range(2):
+        assert loads.refresh_daily_mart(spark, path, 1, cal, web, leads, lines, *new) == len(touched)
+        after = _files(path)
+        assert all(after.get(p) == before[p] for p in before if "refresh_no=0" in p)
+        assert {r.date_key for r in spark.read.parquet(path).where("refresh_no = 1").collect()} == touched
+        results.append(sorted(map(tuple, loads.read_daily_mart(spark, path).collect())))
+    full = daily.daily_funnel(cal, web, leads, lines).select(*loads.MART_COLUMNS)
+    assert results[0] == results[1] == sorted(map(tuple, full.collect()))
 
 
 @pytest.mark.parametrize("job", ["daily_funnel", "customer_funnel", "weekly_stage_counts", "stage_events"])

@@ -7,9 +7,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from funnelworks.plans import checks
+from funnelworks.operators import dims
+from funnelworks.plans import checks, star
 from funnelworks.sources import tables
 from funnelworks.sources.feeds import FEED_SCHEMAS, Feeds
 from funnelworks.sources.tables import Warehouse
@@ -70,3 +72,50 @@ def test_one_unknown_customer_blocks_every_write(spark, tmp_path):
     found = {(r.table_name, r.rule): r.violations for r in checks.validated_star_load(spark, Feeds(spark, source), wh).collect()}
     assert found == {("raw_web_events", "fk:customer_id"): 1}
     assert not os.path.exists(wh.path("star", "dim_customer"))
+
+
+def test_unknown_keys_are_listed_and_fail_the_load(spark, tmp_path):
+    source = str(tmp_path / "feeds")
+    line = ("O2", 20240302, "CU9", "Search Ads", "P1", 1, Decimal("5.00"), Decimal("5.00"), "completed", L)
+    missing = ("O3", 20240302, None, "Search Ads", "P1", 1, Decimal("5.00"), Decimal("5.00"), "completed", L)
+    _write_feeds(spark, source, CLEAN | {"raw_order_lines": [*CLEAN["raw_order_lines"], line, line, missing]})
+    wh = Warehouse(tables.fresh_folder(spark, "star-test"))
+    assert checks.resolve_fact_keys(spark, source, wh.root).count() == 2
+    with pytest.raises(dims.UnresolvedKeysError, match="2 rows of order_lines"):
+        checks.resolve_fact_keys(spark, source, wh.root, fail_on_unknown=True)
+    assert [r.order_id for r in wh.read(spark, "star", "rejected_order_lines").collect()] == ["O2", "O2"]
+
+
+def _stored(spark, wh):
+    """All that the growing star holds, by table."""
+    found = {name: star._members(spark, wh, name, 9) for name in star.DIMENSIONS} | {name: star._fact_rows(spark, wh, name) for name in star.FACTS}
+    return {name: sorted(map(str, df.collect())) for name, df in found.items()}
+
+
+def test_growing_star_keeps_its_keys_and_releases_what_resolves(spark):
+    """A customer arrives a load after its first visit; one visit never resolves, and one has no customer."""
+    wh = Warehouse(tables.fresh_folder(spark, "growing-test"))
+    frame = lambda name, rows: spark.createDataFrame(rows, FEED_SCHEMAS[name])
+    members = {name: frame(d.feed, [r for r in CLEAN[d.feed] if r[-2] == 1]) for name, d in star.DIMENSIONS.items()}
+    facts = {name: frame(feed, CLEAN[feed]) for name, feed in star.FACTS.items()}
+    visit = lambda customer, day=20240302: (day, customer, "Search Ads", T, "S4", None, L)
+    facts["fact_web_events"] = frame("raw_web_events", [*CLEAN["raw_web_events"], visit("CU3"), visit("CU3"), visit(None), visit("CU1", 20240230)])
+    star.load_increment(spark, wh, 1, members, facts)
+    first = _stored(spark, wh)
+    assert star.read_quarantine(spark, wh, "fact_web_events", 1).count() == 4
+
+    later = [("CU1", "Other Name", "SMB", "Europe", None, 2, 3), ("CU3", "New Member", "SMB", "Europe", None, 2, 4)]
+    members = {name: df.limit(0) for name, df in members.items()} | {"dim_customer": frame("raw_customers", later)}
+    facts = {name: df.limit(0) for name, df in facts.items()}
+    star.load_increment(spark, wh, 2, members, facts)
+    second = _stored(spark, wh)
+    assert all(set(first[name]) <= set(rows) for name, rows in second.items())
+    assert len(second["dim_customer"]) == 3
+    assert star.read_fact(spark, wh, "fact_web_events").where("customer_key is not null").count() == 4
+    assert sorted(str(r.customer_id) for r in star.read_quarantine(spark, wh, "fact_web_events", 2).collect()) == ["CU1", "None"]
+    report = {(r.load_no, r.table_name): tuple(r)[2:] for r in star.load_report(spark, wh, [1, 2]).collect()}
+    assert report[1, "fact_web_events"] == (2, 0, 4)
+    assert report[2, "fact_web_events"] == (2, 2, 0)
+
+    star.load_increment(spark, wh, 2, members, facts)
+    assert _stored(spark, wh) == second
