@@ -7,6 +7,8 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
+
 from funnelworks.plans.pipeline import DERBY_DRIVER
 from funnelworks.sources import files, jdbc, tables
 from funnelworks.sources.feeds import FEED_SCHEMAS
@@ -57,3 +59,33 @@ def test_relational_round_trip_keeps_every_value(spark):
     assert back.rdd.getNumPartitions() == 3
     got = sorted(tuple(r) for r in back.select(*[c.upper() if c.upper() in back.columns else c for c in df.columns]).collect())
     assert got == sorted(map(tuple, df.collect()))
+
+
+def test_tables_are_exported_together_and_rows_sent_twice_arrive_once(spark, tmp_path, monkeypatch):
+    """Made-up rows, two of them equal. Half of the staged rows are sent again, as by a task that is repeated after its commit."""
+    url, props = "jdbc:derby:memory:together;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    stored = {}
+    for name, rows in {"part_a": [(1, "x"), (1, "x"), (2, None)], "part_b": [(7, "y" * 40_000)]}.items():
+        spark.createDataFrame(rows, "id int, note string").coalesce(1).write.parquet(str(tmp_path / name))
+        stored[name] = spark.read.parquet(str(tmp_path / name))
+    plain = jdbc.run_together
+
+    def repeating(session, at, properties, statements, check=None):
+        if statements[0].startswith("CREATE INDEX"):
+            staging = statements[0].split(" ON ")[1].split(" ")[0]
+            again = f'INSERT INTO {staging} SELECT "id", "note", "row_id", "copy_id" + 1 FROM {staging} WHERE "row_id" <> 1'
+            plain(session, at, properties, [again])
+        return plain(session, at, properties, statements, check)
+
+    monkeypatch.setattr(jdbc, "run_together", repeating)
+    held = lambda: [sorted((r.id, len(r.note or "")) for r in spark.read.jdbc(url, name, properties=props).collect()) for name in stored]
+
+    def refuse(changed):
+        assert changed == [3, 1]
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        jdbc.export_together(spark, stored, url, props, refuse)
+    assert held() == [[], []]
+    jdbc.export_together(spark, stored, url, props)
+    assert held() == [[(1, 1), (1, 1), (2, 0)], [(7, 40_000)]]
