@@ -21,7 +21,7 @@ from funnelworks.llm.words import text_totals, with_text_columns
 #: Both tokenizers begin a new word there and merge nothing across, so segments can be encoded alone.
 SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
 #: Segments aligned at once, those of them that are encoded as one text, and those that a task remembers at most.
-AT_ONCE, TOGETHER, REMEMBERED = 4_000, 100, 200_000
+AT_ONCE, TOGETHER, REMEMBERED = 2_000, 100, 80_000
 
 
 class Tokens(NamedTuple):
