@@ -23,7 +23,7 @@ LATIN_SPLIT = (
     f" ?[{_LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_NUMBER}]+| ?[^{_BLANK}{_LETTER}{_NUMBER}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 )
 #: Words whose ids a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class Vocabulary(NamedTuple):
@@ -144,15 +144,21 @@ class Codec(dict):
     def __init__(self, vocabulary: Vocabulary, form: Callable[[tuple[int, ...]], Any] = tuple):
         super().__init__()
         self._form = form
+        # Words met before the last clearing. Those met again come back from here, so frequent words are never forgotten.
+        self._before: dict[str, Any] = {}
         self._automaton = TokenAutomaton(vocabulary)
         self._any, self._latin = regex.compile(SPLIT), re.compile(LATIN_SPLIT)
         self._special = vocabulary.special
         self._breaks = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
 
     def __missing__(self, word: str) -> Any:
-        if len(self) >= REMEMBERED:
+        ids = self._before.get(word)
+        if ids is None:
+            ids = self._form((self._special[word],) if word in self._special else self._automaton.encode(word.encode()))
+        if 2 * len(self) >= REMEMBERED:
+            self._before = dict(self)
             self.clear()
-        self[word] = ids = self._form((self._special[word],) if word in self._special else self._automaton.encode(word.encode()))
+        self[word] = ids
         return ids
 
     def _split(self, text: str) -> list[str]:
