@@ -18,11 +18,19 @@ from funnelworks.sources.tables import checkpoint_root
 #: Vectors of one label for each routing centre, and the most centres.
 CELL_VECTORS = 2048
 MOST_CENTRES = 1024
+#: Cells that a vector may visit on average.
+MOST_VISITS = 4
 #: Components of the vectors on each side of a task; larger cells are searched in pairs of sides.
-SIDE_VALUES = 4_000_000
+SIDE_VALUES = 8_000_000
 #: Vectors that are multiplied with as many others at a time.
 BLOCK_VECTORS = 1024
+#: Vectors below each finest centre of a tree, on average, at least.
+LEAF_VECTORS = 256
+#: Coordinates of a vector's sketch.
+SKETCH_VALUES = 16
 SLACK = 1e-7
+#: Rounding that a sketch's single precision may cause.
+SKETCH_SLACK = 1e-5
 
 
 def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -44,14 +52,17 @@ class CoverTree:
     centre of all finer levels too. Vectors hang from the nearest centre of the
     finest level, and each centre from the nearest one of the level above.
     ``reach`` is the true distance from a centre to the furthest vector below it.
+    A level with a centre for fewer than ``LEAF_VECTORS`` vectors is left out, with
+    all finer ones: comparing so many centres costs more than it saves.
     """
 
     def __init__(self, vectors: np.ndarray, finest: float):
         self.vectors = vectors
         centres, nearest, whose = [0], _distances(vectors, vectors[:1])[:, 0], np.zeros(len(vectors), np.int64)
         levels, radius = [(1, whose.copy())], 1.0
+        most = max(1, len(vectors) // LEAF_VECTORS)
         while radius >= finest:
-            while len(open_ := np.flatnonzero(nearest > radius)[:256]):
+            while len(centres) <= most and len(open_ := np.flatnonzero(nearest > radius)[:64]):
                 apart, chosen = _distances(vectors[open_], vectors[open_]) > radius, []
                 free = np.ones(len(open_), bool)
                 for i in range(len(open_)):
@@ -66,8 +77,11 @@ class CoverTree:
                 whose[closer] = best[closer] + len(centres)
                 nearest[open_[chosen]], whose[open_[chosen]] = 0, np.arange(len(chosen)) + len(centres)
                 centres += open_[chosen].tolist()
+            if len(centres) > most:
+                break
             levels.append((len(centres), whose.copy()))
             radius /= 2
+        centres = centres[: levels[-1][0]]
         self.centres = np.array(centres)
         self.members = _lists(levels[-1][1], len(centres))
         self.children: list[list[np.ndarray]] = []
@@ -110,15 +124,36 @@ def _lists(owner: np.ndarray, n: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(owner[order], np.arange(1, n)))
 
 
-def _blocks(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Which rows and columns are linked, in blocks of bounded size; blocks without a link are left out."""
+def sketched(vectors: np.ndarray) -> np.ndarray:
+    """Short vectors whose products are never less than those of the unit vectors, but for rounding.
+
+    They hold the coordinates along the main axes and the length of the rest.
+    """
+    some = vectors[:: len(vectors) // 4096 + 1]
+    axes = np.linalg.eigh(some.T @ some)[1][:, : -SKETCH_VALUES : -1]
+    main = vectors @ axes
+    rest = np.sqrt(np.maximum(1 - (main * main).sum(1), 0))
+    return np.column_stack([main, rest]).astype(np.float32)
+
+
+def _blocks(
+    vectors: np.ndarray, sketches: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which rows and columns are linked, in blocks of bounded size; those without a link are left out.
+
+    Only rows and columns whose sketches allow a link are multiplied in full.
+    """
+    across = sketches[columns].T
     for i in range(0, len(rows), BLOCK_VECTORS):
-        left = rows[i : i + BLOCK_VECTORS]
+        part = sketches[rows[i : i + BLOCK_VECTORS]]
         for j in range(0, len(columns), BLOCK_VECTORS):
-            right = columns[j : j + BLOCK_VECTORS]
-            near = (vectors[left] @ vectors[right].T >= cosine) & (left[:, None] != right)
-            if near.any():
-                yield left, right, near
+            maybe = part @ across[:, j : j + BLOCK_VECTORS] >= cosine - SKETCH_SLACK
+            left = rows[i : i + BLOCK_VECTORS][maybe.any(1)]
+            if len(left):
+                right = columns[j : j + BLOCK_VECTORS][maybe.any(0)]
+                near = (vectors[left] @ vectors[right].T >= cosine) & (left[:, None] != right)
+                if near.any():
+                    yield left, right, near
 
 
 def link_vectors(vectors: np.ndarray, weights: np.ndarray, seeks: np.ndarray, sought: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -129,38 +164,48 @@ def link_vectors(vectors: np.ndarray, weights: np.ndarray, seeks: np.ndarray, so
     """
     tree = CoverTree(vectors, finest=sqrt(2 - 2 * cosine) / 2)
     seeking, wanted = ([m[flag[m]] for m in tree.members] for flag in (seeks, sought))
-    linked, parent = np.zeros(len(vectors), np.int64), list(range(len(vectors)))
+    linked, parent, sketches = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), sketched(vectors)
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
+    def root(at: np.ndarray) -> np.ndarray:
+        top = parent[at]
+        while (parent[top] != top).any():
+            top = parent[top]
+        parent[at] = top
+        return top
 
     def join(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> None:
-        todo = near.any(1)
-        while todo.any():
-            # One connected part of this block: from a row to its columns, to their rows, and so on.
-            rows = np.zeros(len(left), bool)
-            columns = np.zeros(len(right), bool)
-            fresh = np.zeros(len(left), bool)
-            fresh[todo.argmax()] = True
-            while fresh.any():
-                rows |= fresh
-                found = near[fresh].any(0) & ~columns
-                columns |= found
-                fresh = near[:, found].any(1) & ~rows
-            todo &= ~rows
-            top = root(int(left[rows.argmax()]))
-            for i in (*left[rows].tolist(), *right[columns].tolist()):
-                parent[root(i)] = top
+        """Each row and column joins one that it is linked to, until all linked ones are together."""
+        while True:
+            a, b = root(left), root(right)
+            apart = near & (a[:, None] != b)
+            rows, columns = np.flatnonzero(apart.any(1)), np.flatnonzero(apart.any(0))
+            if not len(rows):
+                return
+            one = np.concatenate([a[rows], a[apart[:, columns].argmax(0)]])
+            other = np.concatenate([b[apart[rows].argmax(1)], b[columns]])
+            np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
 
     for a, b in tree.close_leaves(sqrt(2 - 2 * cosine)):
         for x, y in {(a, b), (b, a)}:
-            for left, right, near in _blocks(vectors, seeking[x], wanted[y], cosine):
+            for left, right, near in _blocks(vectors, sketches, seeking[x], wanted[y], cosine):
                 linked[left] += near @ weights[right]
                 join(left, right, near)
-    return linked, np.array([root(i) for i in range(len(vectors))])
+    return linked, root(np.arange(len(vectors)))
+
+
+def useful_centres(centres: np.ndarray, reach: float) -> np.ndarray:
+    """As many of the centres as pay, judged by where the others would go.
+
+    Among n centres, a vector should visit the cells of at most the root of n, and of at most ``MOST_VISITS``.
+    """
+    far, useful, n = _distances(centres, centres), 1, 2
+    while n <= len(centres) // 2:
+        square = far[n:, :n] ** 2
+        visited = square - square.min(1, keepdims=True) <= 2 * reach * far[square.argmin(1), :n] + SLACK
+        if visited.sum(1).mean() <= min(sqrt(n), MOST_VISITS):
+            useful = n
+        n *= 2
+    return centres[:useful]
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = 0.98) -> DataFrame:
@@ -175,8 +220,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     kept, only if no row connected with it has a key.
 
     Equal vectors are taken as one. A label's vectors are dealt to the nearest
-    of a few centres from a bounded sample, one for each ``CELL_VECTORS`` of the
-    label. A vector also visits each other centre whose side of the dividing
+    of a few centres from a bounded sample, at most one for each ``CELL_VECTORS`` of
+    the label, and only as many as keep most vectors in few cells. A vector also visits each other centre whose side of the dividing
     plane is near enough for a link, so each finds all its links at home. There,
     parts of the vectors at home meet parts of all that came, each pair of parts
     in a task of its own, so a large group of near vectors needs no large task.
@@ -189,8 +234,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     classes = usable.groupBy("label", "vector").agg(F.min("key").cast("long").alias("least"), F.count("*").alias("weight")).withColumn("length", F.size("vector"))
     sample = classes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(MOST_CENTRES).toArrow()["vector"]
     lengths = sorted({len(v) for v in sample})
-    centres = {n: unit_vectors(sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), n))) for n in lengths}
     reach = sqrt(2 - 2 * cosine)
+    centres = {n: useful_centres(unit_vectors(sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), n))), reach) for n in lengths}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

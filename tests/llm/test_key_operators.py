@@ -109,3 +109,28 @@ def test_vectors_without_a_key_or_with_a_shared_one_keep_their_rows(spark):
     found = near_vectors.near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")).collect()
     expected = [(None, 1, 5, False), (5, 1, 5, True), (None, 1, None, True), (None, 0, None, True), (7, 0, 7, True), (7, 0, 7, True), (7, 0, 7, True), (None, 1, None, True)]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_vectors_without_structure_take_few_comparisons_beyond_their_pairs(monkeypatch):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1000, 64))
+    vectors = np.repeat(base, 3, axis=0) + rng.normal(size=(3000, 64)) * 0.08
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    weights, every = np.ones(len(vectors), int), np.ones(len(vectors), bool)
+    near = (vectors @ vectors.T >= 0.98) & ~np.eye(len(vectors), dtype=bool)
+    assert near.sum() > 3000
+
+    pairs = list(near_vectors.CoverTree(vectors, 0.1).close_leaves(0.2))
+    assert len(pairs) <= (len(vectors) // near_vectors.LEAF_VECTORS) ** 2
+    assert len(near_vectors.useful_centres(vectors[::3], 0.2)) == 1
+    for leaf in (near_vectors.LEAF_VECTORS, 1):
+        monkeypatch.setattr(near_vectors, "LEAF_VECTORS", leaf)
+        linked, top = near_vectors.link_vectors(vectors, weights, every, every, 0.98)
+        assert (linked == near.sum(1)).all()
+        assert (top[near.nonzero()[0]] == top[near.nonzero()[1]]).all() and len(set(top)) >= 1000
+
+
+def test_separate_groups_of_vectors_are_dealt_to_many_centres():
+    rng = np.random.default_rng(9)
+    groups = np.eye(16)[np.arange(800) % 16] + rng.normal(size=(800, 16)) * 0.01
+    assert len(near_vectors.useful_centres(groups / np.linalg.norm(groups, axis=1, keepdims=True), 0.2)) > 1
