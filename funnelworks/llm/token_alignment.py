@@ -68,7 +68,8 @@ class Aligner:
 
     def _by_characters(self, texts: list[str], held: list[bytes]) -> Tokens:
         """The first tokenizer's spans count characters. A token ends inside one if the next begins before its end."""
-        found = self._a.encode_batch(texts, add_special_tokens=False)
+        # One by one, as a batch would start threads of its own in every task, each with its own memory.
+        found = [self._a.encode(t, add_special_tokens=False) for t in texts]
         ids = [e.ids for e in found]
         first = np.cumsum([0, *map(len, ids)])
         n = int(first[-1])

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -107,6 +109,24 @@ def test_alignment_and_link_scores_are_those_of_brute_force(docs, empty):
     assert token_alignment.score_links(none, token_alignment.count_links(none)).count() == 0
 
 
+def test_alignment_starts_no_threads_that_stay():
+    """In a process of its own, as other tests may have started some."""
+    code = """
+import os, sys
+from funnelworks.llm import token_alignment
+from funnelworks.llm.bpe import read_vocabulary
+paths = sys.argv[1:]
+with open(paths[0], encoding="utf-8") as a, open(paths[1], "rb") as b:
+    aligner = token_alignment.Aligner(a.read(), read_vocabulary(paths[0]).labels, b.read())
+before = len(os.listdir("/proc/self/task"))
+aligner.align([f" word{i}" for i in range(2000)], 100)
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    ran = subprocess.run([sys.executable, "-c", code, _file("byte_bpe_50k.json"), _file("piece_bpe_32k.model")], cwd=root, capture_output=True, text=True, check=True)
+    assert ran.stdout.strip() == "0"
+
+
 def _runs(words, least, repeats):
     """Every maximal stretch in which words a period apart are equal, unless a smaller period does."""
     out = []
