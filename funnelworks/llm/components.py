@@ -15,9 +15,12 @@ def connected_components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
     then all smaller ones, which shortens paths until every component is a star. A
     node's smallest neighbour is found by partial aggregation, so a node with
     very many edges needs no large task. Nulls and loops don't count.
+
+    The edges are stored first. Tasks may choose other edges for the same components each
+    time they run, and rounds that saw different choices would lose nodes.
     """
     checkpoint_root(edges.sparkSession)
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     seen = None
     for _ in range(most_rounds):
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -172,6 +172,7 @@ def _search(sketches: DataFrame, threshold: float) -> DataFrame:
     )
 
     def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")  # rows arrive in any order, but a repeated task must give the same edges
         node = table["node"].to_numpy()
         across = table["low"][0].as_py() != table["high"][0].as_py()
         label = similar_in_cell([np.frombuffer(s.as_buffer(), "<u8") for s in table["shingles"]], threshold, table["side"].to_numpy() if across else None)

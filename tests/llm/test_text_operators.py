@@ -5,10 +5,12 @@ import random
 import re
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from funnelworks.llm import bpe, line_rules, near_copies, packing, quality_model, repeats, toxicity
+from funnelworks.llm import bpe, components, line_rules, near_copies, packing, quality_model, repeats, toxicity
 from funnelworks.llm.labelled import held_out
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -78,6 +80,18 @@ def test_split_groups_give_the_same_components(docs, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(docs).collect()} == whole
 
 
+def test_components_hold_when_edges_are_chosen_anew(spark):
+    """Each time the edges are worked out, they lead to another node of the same component."""
+
+    def star(batches):
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            yield pa.record_batch({"a": nodes, "b": np.full(len(nodes), np.random.default_rng().choice(nodes))})
+
+    found = components.connected_components(spark.range(0, 500, 1, 1).mapInArrow(star, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(500)]
+
+
 def test_line_rules_count_as_stated(docs, empty):
     junk = ["menu | home | news | shop | help | more", "BUY!! NOW!! ALL!! OF!! IT!! FAST!!"]
     spark = docs.sparkSession
