@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -21,7 +21,7 @@ from funnelworks.llm.words import text_totals, with_text_columns
 #: Both tokenizers begin a new word there and merge nothing across, so segments can be encoded alone.
 SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
 #: Segments aligned at once, those of them that are encoded as one text, and those that a task remembers at most.
-AT_ONCE, TOGETHER, REMEMBERED = 2_000, 100, 80_000
+AT_ONCE, TOGETHER, REMEMBERED = 2_000, 100, 115_000
 
 
 class Tokens(NamedTuple):
@@ -130,6 +130,14 @@ class AlignedTexts(dict):
     def __init__(self, aligner: Aligner):
         super().__init__()
         self._aligner = aligner
+        self._again: set[str] = set()  # those met again since room was last made
+
+    def _make_room(self) -> None:
+        """Forgets the segments that did not come again, or all if too many did."""
+        kept = {s: self[s] for s in self._again} if len(self._again) <= REMEMBERED * 3 // 4 else {}
+        self.clear()
+        self.update(kept)
+        self._again = set()
 
     def _learn(self, segments: list[str], together: int) -> None:
         made = self._aligner.align(segments, together)
@@ -144,9 +152,12 @@ class AlignedTexts(dict):
     def align(self, texts: list[str | None]) -> dict[str, object]:
         """The columns that :func:`align_tokens` adds."""
         split = [SEGMENT.findall(f" {t}") if t else [] for t in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = set().union(*split) - self.keys()
+        met = set().union(*split)
+        new = met - self.keys()
+        self._again |= met - new
+        if len(self) + len(new) > REMEMBERED:
+            self._make_room()
+            new = met - self.keys()
         closing = {s for s in new if s[-1].isspace()}  # the end of a text: nothing may follow it
         for part, together in ((closing, 1), (new - closing, TOGETHER)):
             part = list(part)
@@ -211,8 +222,8 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     hold every pair of ``aligned``, as :func:`count_links` gives them. They are broadcast, as the
     vocabularies bound their number. Returns every row, without its links; columns of the two names are replaced.
     """
-    most = counts.groupBy("b").agg(F.max("links").alias("most"))
-    known = counts.join(most, "b").select("a", "b", F.col("links").alias("_times"), (F.col("links") == F.col("most")).cast("long").alias("_best"))
+    most = F.max("links").over(Window.partitionBy("b"))
+    known = counts.select("a", "b", F.col("links").alias("_times"), (F.col("links") == most).cast("long").alias("_best"))
     others = [c for c in aligned.columns if c not in ("a_links", "b_links", "n_best", "count_sum")]
     # A row's links stay in its task, which sums them up before anything is shuffled.
     rows = aligned.withColumn("_row", F.monotonically_increasing_id())

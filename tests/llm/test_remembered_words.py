@@ -1,4 +1,7 @@
-from funnelworks.llm import bpe
+import numpy as np
+import pyarrow as pa
+
+from funnelworks.llm import bpe, token_alignment
 
 
 def test_frequent_words_stay_remembered_among_many_new_ones(monkeypatch):
@@ -10,3 +13,20 @@ def test_frequent_words_stay_remembered_among_many_new_ones(monkeypatch):
         assert codec.encode("the") == list(b"the")
         codec.encode(f"{i}")
     assert met.count(b"the") == 1 and len(codec) + len(codec._before) <= 8
+
+
+def test_frequent_segments_are_aligned_once_among_many_new_ones(monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 8)
+    met = []
+
+    class OneToken:
+        def align(self, segments, together):
+            met.extend(segments)
+            n = len(segments)
+            one, links = np.ones(n, np.int64), pa.ListArray.from_arrays(pa.array(range(n + 1), pa.int32()), pa.array([1] * n, pa.int32()))
+            return {"n_a": one, "n_b": one, "n_groups": one, "groups": pa.array(["1|1"] * n), "a_links": links, "b_links": links}
+
+    held = token_alignment.AlignedTexts(OneToken())
+    for i in range(50):
+        assert held.align([f"the {i}"])["groups"] == ["1|1;1|1"]
+    assert met.count(" the") == 1 and len(held) <= 8
