@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -20,8 +21,10 @@ from funnelworks.llm.words import text_totals, with_text_columns
 #: A space and what follows it, up to the next space after something visible (a last single space belongs to the segment before).
 #: Both tokenizers begin a new word there and merge nothing across, so segments can be encoded alone.
 SEGMENT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
-#: Segments aligned at once, those of them that are encoded as one text, and those that a task remembers at most.
-AT_ONCE, TOGETHER, REMEMBERED = 2_000, 100, 115_000
+#: Segments aligned at once, those of them that are encoded as one text, and those that a Python worker remembers at most.
+AT_ONCE, TOGETHER, REMEMBERED = 2_000, 100, 300_000
+#: Characters of the longest segment that is remembered. Longer ones rarely come again, and would take much memory.
+LONGEST = 40
 
 
 class Tokens(NamedTuple):
@@ -93,8 +96,8 @@ class Aligner:
         ends = spans[:, 1] + 1 + np.repeat(np.cumsum([0, *map(len, held)])[:-1], np.diff(first))
         return _place(np.fromiter(chain.from_iterable(ids), np.int32, n), first, ends, spans[:, 0] == spans[:, 1], self._b_labels, held)
 
-    def align(self, segments: list[str], together: int) -> dict[str, object]:
-        """The columns that :func:`align_tokens` adds, for each segment; so many at a time are encoded as one text.
+    def align(self, segments: list[str], together: int) -> dict[str, pa.Array]:
+        """The ``groups`` that :func:`align_tokens` adds, for each segment; so many at a time are encoded as one text.
 
         Segments of a text that the tokens of one side don't spell have no tokens.
         """
@@ -109,8 +112,6 @@ class Aligner:
         last = [cut.all(0)[e] for e in ends]  # tokens that end where one of the other side does
         sizes = np.array([np.bincount(np.searchsorted(segment_ends, e), minlength=n) for e in ends])
         places = [np.concatenate([[0], np.cumsum(x)]) for x in sizes]
-        n_groups = text_totals(last[0], places[0])
-        offsets = np.concatenate([[0], np.cumsum(n_groups)]).astype(np.int32)
 
         order = np.argsort(np.concatenate([2 * (np.cumsum(x) - x) + side for side, x in enumerate(last)]), kind="stable")
         codes = np.concatenate([2 * ids[0] + last[0], 2 * (len(self._a_labels) + ids[1]) + last[1]])[order]
@@ -119,13 +120,28 @@ class Aligner:
         some = sizes[0] > 0
         data = np.delete(np.frombuffer(data, np.uint8)[: until[-1]], until[1:][some] - 1)  # no mark after a text's last group
         until = until - np.concatenate([[0], np.cumsum(some)])
-        groups = pa.LargeStringArray.from_buffers(n, pa.py_buffer(until), pa.py_buffer(data)).cast(pa.string())
-        links = {name: pa.ListArray.from_arrays(offsets, x[e]) for name, x, e in zip(("a_links", "b_links"), ids, last, strict=True)}
-        return {"n_a": sizes[0], "n_b": sizes[1], "n_groups": n_groups, "groups": groups} | links
+        return {"groups": pa.LargeStringArray.from_buffers(n, pa.py_buffer(until), pa.py_buffer(data))}
+
+
+def read_groups(groups: list[str]) -> dict[str, object]:
+    """The numbers of tokens and groups, and the links, of texts whose groups are written out."""
+    written = "".join([f"{g};" for g in groups if g]).encode()
+    data = np.frombuffer(written, np.uint8)
+    ends = np.flatnonzero((data < ord("0")) | (data > ord("9")))  # a mark follows each id
+    ids = np.fromstring(written.translate(bytes.maketrans(b"|;", b",,")), np.int32, sep=",")
+    last_a, last_b = (np.flatnonzero(data[ends] == ord(mark)) for mark in "|;")
+    text_ends = np.cumsum([0, *(len(g) + 1 if g else 0 for g in groups)])
+    offsets = np.searchsorted(ends[last_b], text_ends)
+    n_b = text_totals(last_b - last_a, offsets)
+    links = {name: pa.ListArray.from_arrays(offsets.astype(np.int32), ids[x]) for name, x in (("a_links", last_a), ("b_links", last_b))}
+    return {"n_a": np.diff(np.searchsorted(ends, text_ends)) - n_b, "n_b": n_b, "n_groups": np.diff(offsets)} | links
 
 
 class AlignedTexts(dict):
-    """Puts the alignment of texts together from that of their segments, and remembers those it has met."""
+    """Puts the groups of texts together from those of their segments, and remembers those it has met.
+
+    Only the written groups are held, as all else can be read from them. They are empty if the tokens of one side don't spell the segment.
+    """
 
     def __init__(self, aligner: Aligner):
         super().__init__()
@@ -140,12 +156,8 @@ class AlignedTexts(dict):
         self._again = set()
 
     def _learn(self, segments: list[str], together: int) -> None:
-        made = self._aligner.align(segments, together)
-        links = np.stack([made[c].values for c in ("a_links", "b_links")], 1).tobytes()
-        ends = (8 * np.cumsum(made["n_groups"])).tolist()
-        parts = zip(made["groups"].to_pylist(), made["n_a"].tolist(), made["n_b"].tolist(), [0, *ends], ends, strict=False)
-        self.update(zip(segments, ((groups, a, b, links[lo:hi]) if a else None for groups, a, b, lo, hi in parts), strict=True))
-        wrong = [s for s in segments if self[s] is None] if together > 1 else []
+        self.update(zip(segments, self._aligner.align(segments, together)["groups"].to_pylist(), strict=True))
+        wrong = [s for s in segments if not self[s]] if together > 1 else []
         if wrong:
             self._learn(wrong, 1)
 
@@ -163,18 +175,19 @@ class AlignedTexts(dict):
             part = list(part)
             for lo in range(0, len(part), AT_ONCE):
                 self._learn(part[lo : lo + AT_ONCE], together)
-        groups, n_a, n_b, links = [], [], [], []
+        groups = []
         for segments in split:
             parts = list(map(self.__getitem__, segments))
-            g, a, b, held = zip(*parts, strict=True) if parts and None not in parts else ((), (), (), ())
-            groups.append(";".join(g))
-            n_a.append(sum(a))
-            n_b.append(sum(b))
-            links.append(b"".join(held))
-        n_groups = np.array([len(x) // 8 for x in links], np.int64)
-        ids, offsets = np.frombuffer(b"".join(links), np.int32), np.cumsum([0, *n_groups]).astype(np.int32)
-        arrays = {name: pa.ListArray.from_arrays(offsets, ids[i::2]) for i, name in enumerate(("a_links", "b_links"))}
-        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups": groups} | arrays
+            groups.append(";".join(parts) if all(parts) else "")
+        for segment in [s for s in new if len(s) > LONGEST]:
+            del self[segment]
+        return {"groups": groups} | read_groups(groups)
+
+
+@lru_cache(maxsize=1)
+def _aligned_texts(tokenizer: str, labels: tuple[tuple[int, bytes], ...], model: bytes) -> AlignedTexts:
+    """A Python worker keeps it, so that its next task has the tokenizers and the segments met so far."""
+    return AlignedTexts(Aligner(tokenizer, dict(labels), model))
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
@@ -193,11 +206,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
         tokenizer = json.dumps(json.load(file) | {"truncation": None, "padding": None})
     with open(pieces, "rb") as file:
         model = file.read()
-    labels = read_vocabulary(byte_level).labels
+    labels = tuple(read_vocabulary(byte_level).labels.items())
     held: list[AlignedTexts] = []
 
     def make(column: pa.Array) -> dict[str, object]:
-        aligner = held[0] if held else held.append(AlignedTexts(Aligner(tokenizer, labels, model))) or held[0]
+        aligner = held[0] if held else held.append(_aligned_texts(tokenizer, labels, model)) or held[0]
         return aligner.align(column.to_pylist())
 
     return with_text_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, a_links array<int>, b_links array<int>", make)
