keyed_star_increments: hot members are found in one scan, before the joins

Symptom: Each load read every fact feed five to seven times and made the customer join again for each further dimension.
Evidence: The hot keys of each dimension were sampled from the rows already joined to the one before, with one job for the total and one for the counts. Over 0.1 GB, 46,120,515 rows were read for 3,855,077 delivered ones.
Fix: One aggregate over the delivered rows counts the sampled rows and the values of all keys together. The joins are given what it finds; which rows match, and how they are spread over tasks, stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1219 -> 754 s, shuffle 7.27 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 2.49 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4590 -> 2583 s, shuffle 43.59 -> 33.65 GB, spill 0.00 -> 0.00 GB, read 41.35 -> 14.94 GB, longest task 80 -> 48 s, peak JVM execution memory of a task 478 -> 403 MB; with hot keys, at 1 GB of input CPU 1264 -> 762 s, shuffle 7.54 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 2.55 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,8 @@ most ``1 / min_share`` hot keys.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,24 @@ DEFAULT_MIN_SHARE = 0.01
 def hot_keys(
     fact: DataFrame, key: str, fraction: float = DEFAULT_SAMPLE_FRACTION, min_share: float = DEFAULT_MIN_SHARE
 ) -> list:
-    """Non-null key values holding at least ``min_share`` of a sample of ``fact``'s rows.
+    """Non-null key values holding at least ``min_share`` of a sample of ``fact``'s rows."""
+    return hot_keys_of(fact, [key], fraction, min_share)[key]
+
+
+def hot_keys_of(
+    fact: DataFrame, keys: list[str], fraction: float = DEFAULT_SAMPLE_FRACTION, min_share: float = DEFAULT_MIN_SHARE
+) -> dict[str, list]:
+    """The hot values of several keys, from one scan of ``fact``.
 
-    The sample is counted per key with a partial aggregate; only the few
-    keys over the share (at most ``1 / min_share``) come back to the driver.
+    One aggregate counts the sampled rows, which make its largest count, and the rows of each value.
+    Fewer than ``2 / min_share`` values of a key can be hot, so only the largest counts come back to the driver.
     """
-    sample = fact.select(key).sample(fraction=fraction, seed=7)
-    total = sample.count()
-    if total == 0:
-        return []
-    floor = max(1, int(total * min_share))
-    rows = (
-        sample.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= floor)
-        .select(key)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    sample = fact.select(*keys).sample(fraction=fraction, seed=7)
+    counts = sample.groupingSets([[], *([k] for k in keys)], *keys).agg(F.count(F.lit(1)).alias("_n"))
+    most = 1 + len(keys) * (1 + math.ceil(2 / min_share))  # the total, and the rows without each key
+    top = counts.orderBy(F.desc("_n")).limit(most).collect()
+    floor = max(1, int(top[0]["_n"] * min_share)) if top else 1
+    return {k: [r[k] for r in top if r[k] is not None and r["_n"] >= floor] for k in keys}
 
 
 def skew_join(
