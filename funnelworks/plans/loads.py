@@ -116,14 +116,16 @@ def _replace_all(
 
     Each table is its own write job; running them from a few driver threads
     lets small tables share the cluster instead of queueing behind each other.
-    Facts are written where their rows are, without a shuffle.
+    Facts are written where their rows are, without a shuffle. Rows are counted in
+    the tasks that write them: before a shuffle, a task that is repeated would count its rows twice.
     Each table's load is stamped when its write commits, and the step's
     audit rows are appended together once every table has committed.
     """
 
     def one(name: str, df: DataFrame) -> tuple[int, tuple]:
         path = warehouse.path(layer, name)
-        rows = tables.counted_write(df, lambda d: tables.replace_table(d, path, rebalance=not name.startswith("fact_")))
+        placed = df if name.startswith("fact_") else df.hint("rebalance")
+        rows = tables.counted_write(placed, lambda d: tables.replace_table(d, path, rebalance=False))
         prefix = f"{layer}_" if audit_prefix is None else audit_prefix
         return rows, tables.stamp_load(f"{prefix}{name}", None, "overwrite", rows)
 
@@ -152,7 +154,7 @@ def build_daily_mart(spark: SparkSession, warehouse: Warehouse, layer: str = "go
 
     mart = daily.daily_funnel(read("dim_date"), read("fact_web_events"), read("fact_lead_events"), read("fact_orders"))
     path = warehouse.path("gold", "gold_daily_funnel")
-    rows = tables.counted_write(mart, lambda d: tables.replace_table(d, path))
+    rows = tables.counted_write(mart.hint("rebalance"), lambda d: tables.replace_table(d, path, rebalance=False))
     tables.record_load(spark, warehouse, "gold_daily_funnel", None, "overwrite", rows)
     return spark.read.parquet(path)
 
@@ -208,16 +210,32 @@ def bronze_feeds(spark: SparkSession, warehouse: Warehouse) -> SimpleNamespace:
     return SimpleNamespace(**{feed: warehouse.read(spark, "bronze", name) for feed, name in held.items()})
 
 
+# Stored tables with revenue, and the column that holds it.
+REVENUE_COLUMNS = {
+    "fact_orders": "revenue",
+    "gold_daily_funnel": "revenue",
+    "gold_customer_funnel": "total_revenue",
+    "gold_channel_performance": "revenue",
+    "gold_product_sales": "revenue",
+}
+
+
 def table_report(spark: SparkSession, warehouse: Warehouse, stored: dict[str, tuple[str, ...]]) -> DataFrame:
-    """``(layer, table_name, rows, revenue)`` of stored tables; revenue is null for tables without it."""
-    parts = []
-    for layer, names in stored.items():
-        for name in names:
-            df = warehouse.read(spark, layer, name)
-            money = next((F.sum(c) for c in ("revenue", "total_revenue") if c in df.columns), F.lit(None))
-            counted = df.agg(F.count(F.lit(1)).alias("rows"), money.cast("decimal(32,2)").alias("revenue"))
-            parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows", "revenue"))
-    return union_all(parts)
+    """``(layer, table_name, rows, revenue)`` of stored tables; revenue is null for tables without it.
+
+    Rows were counted when each table was written, so only revenue columns are read.
+    """
+    written = tables.latest_rows(spark, warehouse)
+    plain, parts = [], []
+    for layer, name in ((layer, name) for layer, names in stored.items() for name in names):
+        rows = written[name if name.startswith(f"{layer}_") else f"{layer}_{name}"]
+        if name not in REVENUE_COLUMNS:
+            plain.append((layer, name, rows, None))
+            continue
+        total = warehouse.read(spark, layer, name).agg(F.sum(REVENUE_COLUMNS[name]).cast("decimal(32,2)").alias("revenue"))
+        parts.append(total.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(rows).cast("bigint").alias("rows"), "revenue"))
+    schema = "layer string, table_name string, rows bigint, revenue decimal(32,2)"
+    return union_all([spark.createDataFrame(plain, schema), *parts])
 
 
 def lakehouse_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:

@@ -49,6 +49,27 @@ def test_stored_marts_hold_what_their_queries_return(spark, odd):
     assert _rows(pipeline.lakehouse_refresh(spark, odd, root)) == first
 
 
+@pytest.mark.parametrize("feeds", ["odd", "empty"])
+def test_the_table_report_states_what_is_stored_and_reads_only_revenue(spark, odd, tmp_path, feeds):
+    if feeds == "empty":
+        odd = str(tmp_path)
+        for name, schema in FEED_SCHEMAS.items():
+            spark.createDataFrame([], schema).write.parquet(f"{odd}/{name}.parquet")
+    root = tables.fresh_folder(spark, "report")
+    pipeline.lakehouse_refresh(spark, odd, root)
+    report = pipeline.lakehouse_refresh(spark, odd, root)
+    money = {"fact_orders": "revenue", "gold_customer_funnel": "total_revenue"}
+    money |= dict.fromkeys(("gold_daily_funnel", "gold_channel_performance", "gold_product_sales"), "revenue")
+    for r in report.collect():
+        stored = Warehouse(root).read(spark, r.layer, r.table_name)
+        revenue = stored.agg(F.sum(money[r.table_name])).first()[0] if r.table_name in money else None
+        assert (r.rows, r.revenue) == (stored.count(), revenue), r
+        assert (r.table_name in money) == bool({"revenue", "total_revenue"} & {*stored.columns})
+    assert report.count() == 25
+    scans = re.findall(r"Location: \S+ \[[^\]]*/(\w+)\]", plan_text(report))
+    assert sorted(scans) == sorted(["fact_orders"] * 3 + [name for name in money if name != "fact_orders"])
+
+
 def test_summaries_merge_into_longer_periods(spark):
     # Made-up leads: created through 2024, qualified after known hours; every tenth lead goes backwards.
     rng = np.random.default_rng(5)
